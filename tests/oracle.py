@@ -1,0 +1,49 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+
+import duckdb
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, (dt.datetime, dt.date)):
+        return v.isoformat()
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+def normalise(rows):
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def duckdb_rows(tables_dir: str, sql: str):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.splitext(os.path.basename(path))[0]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def assert_matches(df, tables_dir: str, sql: str):
+    cols, expected = duckdb_rows(tables_dir, sql)
+    assert df.columns == cols, (df.columns, cols)
+    got = normalise(tuple(r) for r in df.collect())
+    exp = normalise(expected)
+    assert len(got) == len(exp), (len(got), len(exp))
+    assert got == exp
