@@ -17,4 +17,26 @@ _HERE = os.path.dirname(__file__)
 def reference_sql(name: str, **params) -> str:
     """Text of ``<name>.sql`` with its ``$parameters`` filled in."""
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as fh:
-        return string.Template(fh.read()).substitute({k: str(v) for k, v in params.items()})
+        text = "\n".join(line for line in fh.read().splitlines() if not line.startswith("--"))
+    return string.Template(text).substitute({k: str(v) for k, v in params.items()})
+
+
+def company_sql(name: str, as_of: str | None = None) -> str:
+    """Reference statement of a company job, with the master list (and the
+    snapshots it builds on) inlined."""
+    import datetime as dt
+
+    master = reference_sql("company_master")
+    if as_of is None:
+        return reference_sql(name, company_master=master)
+    day = dt.date.fromisoformat(as_of)
+    prev_day = day.replace(day=1) - dt.timedelta(days=1)
+
+    def snapshot(d):
+        return reference_sql("market_cap_snapshot", company_master=master, as_of=d.isoformat(),
+                             month=f"{d.year:04d}-{d.month:02d}")
+
+    return reference_sql(name, company_master=master, as_of=day.isoformat(),
+                         month=f"{day.year:04d}-{day.month:02d}", prev_day=prev_day.isoformat(),
+                         prev_month=f"{prev_day.year:04d}-{prev_day.month:02d}",
+                         snapshot=snapshot(day), prev_snapshot=snapshot(prev_day))
