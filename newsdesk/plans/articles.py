@@ -32,12 +32,12 @@ PORTAL_LIST_URL = "https://news.portal.test/main/list"
 
 # ---------------------------------------------------------------- typing and ingest
 
-def type_articles(raw: DataFrame) -> DataFrame:
+def type_articles(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Scraped rows with ``issue_date`` parsed strictly as ``yyyy.MM.dd`` and
-    the URL's ``section``; text columns unchanged."""
+    the URL's ``section``; text columns unchanged, ``keep`` passed through."""
     return raw.select("article_title", "url", "article_text", "press",
                       parse_dotted_day("issue_date").alias("issue_date"),
-                      url_section("url").alias("section"), "scraped_at")
+                      url_section("url").alias("section"), "scraped_at", *keep)
 
 
 def file_day_key(day: dt.date) -> str:
