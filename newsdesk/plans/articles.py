@@ -177,11 +177,13 @@ def label_articles(news_articles: DataFrame, tags: DataFrame, master: DataFrame)
     """Article bodies labelled with the industry class of the company they name.
 
     A tag matches master rows by exact stock name (the smallest class wins);
-    the body is the URL's earliest scraped non-null text.
+    an empty tag never matches.  The body is the URL's earliest scraped
+    non-null text.
     """
     classes = (master.where(F.col("stock_name").isNotNull())
                .groupBy("stock_name").agg(F.min("main_indus_code").alias("induty_code")))
-    labelled = tags.join(classes, tags["company"] == classes["stock_name"], "inner").select(
+    named = tags.where(F.col("company") != "")
+    labelled = named.join(classes, named["company"] == classes["stock_name"], "inner").select(
         "url", "induty_code")
     texts = (news_articles.select("url", "article_text", "scraped_at")
              .where(F.col("article_text").isNotNull())

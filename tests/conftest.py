@@ -25,3 +25,13 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+def table_sets() -> list[str]:
+    """Table sets the SQL comparisons run on: sf0.01 and, when present, the
+    small set with nulls, repeated rows and repeated keys."""
+    out = [os.path.join(data_root(), "sf0.01")]
+    odd = os.path.join(data_root(), "odd")
+    if os.path.isdir(odd):
+        out.append(odd)
+    return out
