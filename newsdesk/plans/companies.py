@@ -133,10 +133,14 @@ def _snapshots(master: DataFrame, quotes: DataFrame, session_by_month: DataFrame
     row per month, so it is broadcast and the quote scan is filtered by it.
     """
     filing = bounded_broadcast(session_by_month.where(F.col("last_session").isNotNull()))
+    # Keep only filing-session quotes before removing repeats, so the shuffle
+    # carries month-end days only, not the whole quote history.
+    session_days = filing.select(F.col("last_session").alias("trade_date")).distinct()
     day_quotes = (quotes.select("trade_date", pad_code("stock_code").alias("stock_code"), "market_cap")
+                  .join(F.broadcast(session_days), "trade_date", "left_semi")
                   .dropDuplicates(["stock_code", "trade_date"])
                   .join(filing, F.col("trade_date") == F.col("last_session"), "inner"))
-    return (day_quotes.join(_unique_master(master), "stock_code", "inner")
+    return (day_quotes.join(bounded_broadcast(_unique_master(master)), "stock_code", "inner")
             .select(*SNAPSHOT_COLUMNS))
 
 
