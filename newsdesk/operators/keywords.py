@@ -41,9 +41,9 @@ def keyword_candidates(articles: DataFrame, stop_words: Sequence[str], key: str
     stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     kept = F.filter(tokens(text_col), lambda t: ~F.array_contains(stops, t))
     words = F.filter(F.transform(kept, lambda t: F.lower(t)), lambda t: F.length(t) >= min_chars)
-    per_row = rows.select(key, F.array_distinct(words).alias("words"))
-    found = per_row.select(key, F.explode("words").alias("candidate")).distinct()
-    empty = (per_row.select(key).distinct().join(found.select(key), key, "left_anti")
+    found = rows.select(key, F.explode(F.array_distinct(words)).alias("candidate")).distinct()
+    # Keys without any candidate: only the key column is scanned again.
+    empty = (rows.select(key).distinct().join(found.select(key), key, "left_anti")
              .select(key, F.lit(NO_KEYWORD).alias("candidate")))
     return found.unionByName(empty)
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdesk.operators.joins import bounded_broadcast
+
 
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                 rank_col: str = "rank") -> DataFrame:
@@ -55,7 +57,7 @@ def rank_of_selected(selected: DataFrame, population: DataFrame, keys: Sequence[
         F.col("_s_name").isNull() & F.col("_p_name").isNotNull())
     first = (F.col("_p_count") > F.col("_s_count")) | (
         (F.col("_p_count") == F.col("_s_count")) & name_first)
-    ahead = (p.join(s, same_group & first, "inner")
+    ahead = (p.join(bounded_broadcast(s), same_group & first, "inner")
               .groupBy(*[f"_s_{k}" for k in keys], "_s_name").agg(F.count(F.lit(1)).alias("_ahead")))
     out = s.join(ahead, [*[f"_s_{k}" for k in keys], "_s_name"], "left")
     return out.select(*[F.col(f"_s_{k}").alias(k) for k in keys], F.col("_s_name").alias(name_col),

@@ -26,6 +26,7 @@ from newsdesk.operators.ranking import top_k_per_group
 from newsdesk.schemas import PROFILE_PAYLOAD
 from newsdesk.sources.tables import read_table
 
+CORP_CODE_WIDTH = 8
 MASTER_COLUMNS = ["corp_code", "stock_name", "stock_code", "induty_code_short", "main_indus_code",
                   "main_indus_name"]
 SNAPSHOT_COLUMNS = ["stock_code", "corp_name", "industry_name", "market_cap", "reg_month"]
@@ -81,7 +82,8 @@ def company_master(registry: DataFrame, profiles: DataFrame,
                                             "corp_code", "left_semi")
     if excluded:
         spark = profiles.sparkSession
-        drop = spark.createDataFrame([(c,) for c in excluded], "corp_code string")
+        drop = spark.createDataFrame([(c,) for c in excluded], "corp_code string").select(
+            pad_code("corp_code", CORP_CODE_WIDTH).alias("corp_code"))
         latest = latest.join(F.broadcast(drop), "corp_code", "left_anti")
     cls = industry_class("induty_code")
     return latest.select(

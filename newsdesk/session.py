@@ -15,8 +15,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 
     Adaptive query execution stays on so that Spark coalesces small shuffle
     partitions, converts joins to broadcast joins from runtime sizes and
-    splits skewed join partitions.  ``master`` and ``shuffle_partitions`` are
-    left to the cluster configuration when not given.
+    splits skewed join partitions.  Streaming state lives in RocksDB so that
+    large dedup and aggregation state spills to local disk instead of the
+    heap.  ``master`` and ``shuffle_partitions`` are left to the cluster
+    configuration when not given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +32,8 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
     return builder.getOrCreate()
 

@@ -63,3 +63,9 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """Read back a partitioned table with an explicit schema (partition
     columns included), so partition values are never re-typed."""
     return spark.read.schema(schema).parquet(path)
+
+
+def read_period(spark: SparkSession, root: str, schema: T.StructType, period_col: str, value) -> DataFrame:
+    """One period (a day or a month) of a table partitioned by ``period_col``;
+    the equality filter prunes every other partition directory."""
+    return read_partitioned(spark, root, schema).where(F.col(period_col) == F.lit(value))

@@ -88,3 +88,14 @@ def test_history_month_equals_snapshot(spark, sf001):
     one = co.market_cap_snapshot_job(spark, sf001, "2022-03-31")
     hist = co.market_cap_history_job(spark, sf001).where(F.col("reg_month") == "2022-03")
     assert one.exceptAll(hist).count() == 0 and hist.exceptAll(one).count() == 0
+
+
+def test_excluded_codes_are_padded(spark):
+    reg = spark.createDataFrame([("00000123", "a", "000020", "x"), ("00000124", "b", "000030", "x")],
+                                "corp_code string, corp_name string, stock_code string, modify_date string")
+    prof = spark.createDataFrame(
+        [("00000123", dt.datetime(2022, 1, 1), '{"status": "000", "stock_name": "A", "stock_code": "20"}'),
+         ("00000124", dt.datetime(2022, 1, 1), '{"status": "000", "stock_name": "B", "stock_code": "30"}')],
+        "corp_code string, fetched_at timestamp_ntz, payload string")
+    got = [r.corp_code for r in co.company_master(reg, prof, excluded=["123"]).collect()]
+    assert got == ["00000124"]

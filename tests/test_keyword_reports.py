@@ -121,3 +121,18 @@ def test_plan_prunes_columns_pushes_dates_and_limits_early(spark, sf001):
     assert "article_text" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "WindowGroupLimit" in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_missing_months_and_keyword_lists(spark):
+    from newsdesk.operators.periods import keywords_by_industry, missing_months, month_grid
+
+    keys = spark.createDataFrame([("a", dt.date(2022, 1, 15), dt.date(2022, 4, 2))],
+                                 "k string, first date, last date")
+    grid = month_grid(keys, "first", "last")
+    observed = spark.createDataFrame([(dt.date(2022, 2, 1),), (dt.date(2022, 9, 1),)], "month date")
+    assert sorted(r.month for r in missing_months(grid, observed).collect()) == [
+        dt.date(2022, 1, 1), dt.date(2022, 3, 1), dt.date(2022, 4, 1)]
+    trend = spark.createDataFrame([("금융업", "b"), ("금융업", "a"), ("건설업", "c")],
+                                  "industry_name string, keyword string")
+    got = {r.industry_name: r.keywords for r in keywords_by_industry(trend).collect()}
+    assert got == {"금융업": ["a", "b"], "건설업": ["c"]}

@@ -41,3 +41,12 @@ def test_partition_rerun_replaces_only_its_partition(spark, tmp_path):
     files.write_partitioned(spark.createDataFrame([(3, "a")], schema), path, ["day"])
     got = sorted(tuple(r) for r in files.read_partitioned(spark, path, schema).collect())
     assert got == [(2, "b"), (3, "a")]
+
+
+def test_read_period_prunes_to_one_partition(spark, tmp_path):
+    path = str(tmp_path / "monthly")
+    schema = T.StructType([T.StructField("v", T.LongType()), T.StructField("reg_month", T.StringType())])
+    files.write_partitioned(spark.createDataFrame([(1, "2022-05"), (2, "2022-06")], schema), path, ["reg_month"])
+    df = files.read_period(spark, path, schema, "reg_month", "2022-06")
+    assert [tuple(r) for r in df.collect()] == [(2, "2022-06")]
+    assert "PartitionFilters: [isnotnull(reg_month" in df._jdf.queryExecution().executedPlan().toString()
