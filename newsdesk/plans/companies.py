@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk import config
-from newsdesk.functions.codes import (OTHER_INDUSTRY, code_prefix, industry_class, industry_name,
-                                      pad_code)
+from newsdesk.functions.codes import code_prefix, industry_class, industry_name, pad_code
 from newsdesk.functions.dates import (add_months, day_lit, month_end, month_key, month_start,
-                                      month_start_of_key, month_text, to_date_value)
+                                      month_of_text, month_start_of_key, month_text, to_date_value)
 from newsdesk.functions.numeric import growth_rate
 from newsdesk.operators.filters import exclude_other
 from newsdesk.operators.joins import bounded_broadcast, latest_on_or_before
@@ -120,7 +119,7 @@ def month_end_sessions(sessions: DataFrame, first_month=dt.date(2021, 1, 1),
 
 # ---------------------------------------------------------------- market-cap snapshots
 
-def _unique_master(master: DataFrame) -> DataFrame:
+def unique_master(master: DataFrame) -> DataFrame:
     """One master row per stock code: the smallest corp code wins."""
     best = master.groupBy("stock_code").agg(
         F.min(F.struct("corp_code", "stock_name", "main_indus_name")).alias("m"))
@@ -140,9 +139,9 @@ def _snapshots(master: DataFrame, quotes: DataFrame, session_by_month: DataFrame
     session_days = filing.select(F.col("last_session").alias("trade_date")).distinct()
     day_quotes = (quotes.select("trade_date", pad_code("stock_code").alias("stock_code"), "market_cap")
                   .join(F.broadcast(session_days), "trade_date", "left_semi")
-                  .dropDuplicates(["stock_code", "trade_date"])
+                  .distinct()
                   .join(filing, F.col("trade_date") == F.col("last_session"), "inner"))
-    return (day_quotes.join(bounded_broadcast(_unique_master(master)), "stock_code", "inner")
+    return (day_quotes.join(bounded_broadcast(unique_master(master)), "stock_code", "inner")
             .select(*SNAPSHOT_COLUMNS))
 
 
@@ -225,7 +224,7 @@ def growth_companies(monthly_caps: DataFrame, as_of, k: int = 10) -> DataFrame:
 def growth_backfill(monthly_caps: DataFrame, first_month="2021-02", last_month="2022-12",
                     k: int = 10) -> DataFrame:
     """The growth report for every month of the range, in one job."""
-    first = month_of(first_month)
+    first = month_of_text(first_month)
     filed = _filed(monthly_caps.where(F.col("reg_month").between(month_text(add_months(first, -1)),
                                                                  last_month)))
     cur = filed.where(F.col("reg_month") >= first_month)
@@ -233,11 +232,6 @@ def growth_backfill(monthly_caps: DataFrame, first_month="2021-02", last_month="
     return _growth(cur, prev, k)
 
 
-def month_of(text: str) -> dt.date:
-    year, month = text.split("-")
-    return dt.date(int(year), int(month), 1)
-
-
 def largest_from_quotes(master: DataFrame, quotes: DataFrame, sessions: DataFrame, as_of,
                         k: int = 10) -> DataFrame:
     """The largest-companies rule applied to the quote snapshot of ``as_of``."""

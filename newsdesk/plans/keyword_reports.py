@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from newsdesk import config
 from newsdesk.functions.dates import (add_months, day_key, day_lit, month_end, month_key,
-                                      month_start, month_text, to_date_value)
+                                      month_start, to_date_value)
 from newsdesk.operators.filters import trailing_month
 from newsdesk.operators.joins import bounded_broadcast
 from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, top_k_per_group

@@ -2,7 +2,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from newsdesk.operators import html
 from newsdesk.operators.entities import flatten_entities, tag_company

@@ -4,7 +4,7 @@ import pytest
 
 from newsdesk.functions.codes import industry_class, pad_code
 from newsdesk.plans import companies as co
-from newsdesk.plans import company_sql, reference_sql
+from newsdesk.plans import company_sql
 from tests.conftest import table_sets
 from tests.oracle import assert_matches
 

@@ -1,7 +1,5 @@
 import datetime as dt
-import os
 
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from newsdesk.schemas import ARTICLES
