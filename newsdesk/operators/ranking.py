@@ -57,8 +57,14 @@ def rank_of_selected(selected: DataFrame, population: DataFrame, keys: Sequence[
         F.col("_s_name").isNull() & F.col("_p_name").isNotNull())
     first = (F.col("_p_count") > F.col("_s_count")) | (
         (F.col("_p_count") == F.col("_s_count")) & name_first)
+    cols = [*[f"_s_{k}" for k in keys], "_s_name"]
     ahead = (p.join(bounded_broadcast(s), same_group & first, "inner")
-              .groupBy(*[f"_s_{k}" for k in keys], "_s_name").agg(F.count(F.lit(1)).alias("_ahead")))
-    out = s.join(ahead, [*[f"_s_{k}" for k in keys], "_s_name"], "left")
+              .groupBy(*cols).agg(F.count(F.lit(1)).alias("_ahead"))
+              .select(*[F.col(c).alias(f"_a{c}") for c in cols], "_ahead"))
+    back = None
+    for c in cols:
+        cond = F.col(c).eqNullSafe(F.col(f"_a{c}"))
+        back = cond if back is None else back & cond
+    out = s.join(ahead, back, "left")
     return out.select(*[F.col(f"_s_{k}").alias(k) for k in keys], F.col("_s_name").alias(name_col),
                       (F.coalesce(F.col("_ahead"), F.lit(0)) + 1).cast("int").alias(rank_col))
