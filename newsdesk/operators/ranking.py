@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsdesk.operators.joins import bounded_broadcast
-
 
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                 rank_col: str = "rank") -> DataFrame:
@@ -43,7 +41,10 @@ def rank_of_selected(selected: DataFrame, population: DataFrame, keys: Sequence[
     same group that come first in report order (count descending, then name
     ascending with nulls last).  Each population row is compared only with the
     few selected rows of its group, so a group holding a third of all names is
-    spread over every task instead of being sorted by one.
+    spread over every task instead of being sorted by one.  The selected side
+    is small, so adaptive execution broadcasts it from its runtime size; were
+    it large, the join falls back to a shuffle whose skewed partitions
+    adaptive execution splits.
     """
     s = selected.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
                         F.col(name_col).alias("_s_name"), F.col(count_col).alias("_s_count"))
@@ -58,7 +59,7 @@ def rank_of_selected(selected: DataFrame, population: DataFrame, keys: Sequence[
     first = (F.col("_p_count") > F.col("_s_count")) | (
         (F.col("_p_count") == F.col("_s_count")) & name_first)
     cols = [*[f"_s_{k}" for k in keys], "_s_name"]
-    ahead = (p.join(bounded_broadcast(s), same_group & first, "inner")
+    ahead = (p.join(s, same_group & first, "inner")
               .groupBy(*cols).agg(F.count(F.lit(1)).alias("_ahead"))
               .select(*[F.col(c).alias(f"_a{c}") for c in cols], "_ahead"))
     back = None

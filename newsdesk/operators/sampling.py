@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.hashing import sample_hash
-from newsdesk.operators.joins import bounded_broadcast
 from newsdesk.operators.ranking import top_k_per_group
 
 
@@ -56,6 +55,8 @@ def mark_training_rows(df: DataFrame, label: str, key: str, fraction: float = 0.
         F.floor(F.sum("_n").over(whole) * F.lit(Decimal(str(fraction)))).alias("_cut"))
     local = Window.partitionBy(label, "_b").orderBy("_h", key)
     ranked = rows.withColumn("_r", F.row_number().over(local))
-    marked = ranked.join(bounded_broadcast(offsets), [label, "_b"], "inner")
+    # One row per (class, bucket): broadcast by adaptive execution from its
+    # runtime size rather than counted up front, which would aggregate twice.
+    marked = ranked.join(offsets, [label, "_b"], "inner")
     return marked.withColumn("in_training", (F.col("_offset") + F.col("_r")) <= F.col("_cut")).drop(
         "_h", "_b", "_r", "_offset", "_cut")

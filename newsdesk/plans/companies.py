@@ -130,10 +130,13 @@ def unique_master(master: DataFrame) -> DataFrame:
 def _snapshots(master: DataFrame, quotes: DataFrame, session_by_month: DataFrame) -> DataFrame:
     """Caps of master companies on each month's filing session.
 
-    ``session_by_month`` has ``reg_month`` and ``last_session``; it holds one
-    row per month, so it is broadcast and the quote scan is filtered by it.
+    ``session_by_month`` has ``reg_month`` and ``last_session`` with at most
+    one row per month of the requested span (callers build it from a month
+    sequence or a single global aggregate), so its size is bounded by the
+    span and it is broadcast; the quotes are filtered by it before any
+    shuffle.
     """
-    filing = bounded_broadcast(session_by_month.where(F.col("last_session").isNotNull()))
+    filing = F.broadcast(session_by_month.where(F.col("last_session").isNotNull()))
     # Keep only filing-session quotes before removing repeats, so the shuffle
     # carries month-end days only, not the whole quote history.
     session_days = filing.select(F.col("last_session").alias("trade_date")).distinct()

@@ -21,7 +21,6 @@ from newsdesk import config
 from newsdesk.functions.dates import (add_months, day_key, day_lit, month_end, month_key,
                                       month_start, to_date_value)
 from newsdesk.operators.filters import trailing_month
-from newsdesk.operators.joins import bounded_broadcast
 from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, top_k_per_group
 from newsdesk.sources.tables import read_table
 
@@ -107,8 +106,10 @@ def _history(keyword_articles: DataFrame, pairs: DataFrame, months: int) -> Data
     month_list = F.sequence(F.add_months(F.trunc("as_of", "month"), -months),
                             F.add_months(F.trunc("as_of", "month"), -1), F.expr("INTERVAL 1 MONTH"))
     grid = pairs.withColumn("month", F.explode(month_list))
-    wanted = bounded_broadcast(pairs.select(*KEYS).where(
-        F.col("industry_name").isNotNull() & F.col("keyword").isNotNull()).distinct())
+    # At most k pairs per industry and run: adaptive execution broadcasts it
+    # from its runtime size, without computing the trending report twice.
+    wanted = pairs.select(*KEYS).where(
+        F.col("industry_name").isNotNull() & F.col("keyword").isNotNull()).distinct()
     rows = (_rows(keyword_articles).where(F.col("issue_date").isNotNull())
             .join(wanted, KEYS, "left_semi"))
     counts = _count(rows.withColumn("month", F.trunc("issue_date", "month")), *KEYS, "month")
