@@ -51,8 +51,11 @@ def fit_classifier(training: DataFrame, text_col: str = "news_text", code_col: s
 
 
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
-    """Save the fitted model and return it as loaded back from ``path``."""
-    model.write().overwrite().save(path)
+    """Save the fitted model to a new ``path`` and return it as loaded back.
+
+    An existing path is never replaced; saving there fails instead.
+    """
+    model.write().save(path)
     return PipelineModel.load(path)
 
 

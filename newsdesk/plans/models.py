@@ -68,7 +68,7 @@ def train_and_evaluate(labelled: DataFrame, model_path: str, fraction: float = 0
     test = split.where(~F.col("in_training")).select(*TRAINING_COLUMNS)
     model = clf.save_model(clf.fit_classifier(train), model_path)
     metrics = clf.accuracy(model, train, "train").unionByName(clf.accuracy(model, test, "test"))
-    metrics.write.mode("overwrite").parquet(model_path + "_metrics")
+    metrics.write.mode("errorifexists").parquet(model_path + "_metrics")
     return model, metrics.sparkSession.read.parquet(model_path + "_metrics")
 
 

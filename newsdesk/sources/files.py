@@ -44,7 +44,7 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).json(path)
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
     df.write.mode(mode).option("header", header).csv(path)
 
 
