@@ -1,5 +1,7 @@
 import datetime as dt
+import html as html_text
 import json
+import re
 
 import pytest
 
@@ -182,3 +184,71 @@ def test_label_articles_earliest_text(spark):
     master = spark.createDataFrame([("Beta", 3), ("Beta", 1), ("", 2)], "stock_name string, main_indus_code int")
     got = [(r.url, r.news_text, r.induty_code) for r in ar.label_articles(news, tags, master).collect()]
     assert got == [("u1", "early", 1)]
+
+
+# ---------------------------------------------------------------- brute force on stored pages
+
+_EMAIL = re.compile(r"[\w._%+-]+@[\w.-]+\.[a-zA-Z]{2,4}")
+_REPORTER = re.compile(r"[가-힣]{2,4}\s*기자")
+_CORRESPONDENT = re.compile(r"[가-힣]{2,4}\s*특파원")
+
+
+def _strip_tags(s):
+    return html_text.unescape(re.sub(r"<[^>]+>", "", s))
+
+
+def _regex_article(page):
+    """Regex extraction for regularly formed pages; None if a part is missing."""
+    body = re.search(r'<div id="newsct_article"[^>]*>(.*?)</div>', page, re.S)
+    title = re.search(r"<h2[^>]*>(.*?)</h2>", page, re.S)
+    press = re.search(r'<p class="c_text">(.*?)</p>', page, re.S)
+    stamp = re.search(r'<span class="media_end_head_info_datestamp_time[^"]*"[^>]*>(.*?)</span>', page, re.S)
+    if not (body and title and press and stamp):
+        return None
+    inner = re.sub(r'<em class="img_desc">.*?</em>', "", body.group(1), flags=re.S)
+    inner = re.sub(r"<td>.*?</td>", "", inner, flags=re.S)
+    link = re.search(r"<a [^>]*>(.*?)</a>", inner, re.S)
+    text = _strip_tags(inner).strip().replace(",", "").replace("\n", "")
+    marker = _strip_tags(link.group(1)) if link else ""
+    if marker and marker in text:
+        text = text[:text.find(marker)]
+    for pattern in (_EMAIL, _REPORTER, _CORRESPONDENT):
+        text = pattern.sub("", text)
+    day = _strip_tags(stamp.group(1))[:10]
+    return (_strip_tags(title.group(1)).strip().replace(",", ""), text,
+            html_text.unescape(press.group(1))[12:-38], day)
+
+
+@pytest.mark.parametrize("tables", table_sets())
+def test_scrape_matches_regex_extraction(spark, tables):
+    pages = read_table(spark, tables, "news_pages").where("kind = 'article' AND http_status = 200")
+    expected = {}
+    for r in pages.collect():
+        parts = _regex_article(r.html)
+        if parts is not None:
+            expected[r.page_id] = parts
+    got = {r.page_id: (r.article_title, r.article_text, r.press, r.issue_date.strftime("%Y.%m.%d"))
+           for r in ar.scrape_articles(pages).collect()}
+    assert expected and got == expected
+
+
+@pytest.mark.parametrize("tables", table_sets())
+def test_links_and_listing_pages_match_regex(spark, tables):
+    pages = read_table(spark, tables, "news_pages").where("kind = 'listing' AND http_status = 200")
+    expected_links, expected_last = [], {}
+    for r in pages.collect():
+        section = r.html.split('class="list_body', 1)[1].split('<div class="paging"', 1)[0] \
+            if 'class="list_body' in r.html else ""
+        hrefs = re.findall(r'<dt><a href="([^"]*)"', section)
+        expected_links += [(r.page_id, i, href) for i, href in enumerate(hrefs, start=1)]
+        strong = re.search(r'<div class="paging">.*?<strong>\s*(\d+)\s*</strong>', r.html, re.S)
+        if re.search(r"[?&]page=300(&|$)", r.url) and strong:
+            key = tuple(re.search(name + r"=([^&]*)", r.url).group(1) for name in ("date", "sid1", "sid2"))
+            expected_last[key] = max(expected_last.get(key, 0), int(strong.group(1)))
+    got_links = sorted(tuple(r) for r in ar.extract_links(pages).collect())
+    assert got_links == sorted(expected_links)
+    got_pages = sorted((r.list_date.strftime("%Y%m%d"), r.sid1, r.sid2, r.page)
+                       for r in ar.listing_pages(pages).collect())
+    expected_pages = sorted((d, s1, s2, p) for (d, s1, s2), last in expected_last.items()
+                            for p in range(1, last + 1))
+    assert got_pages == expected_pages
