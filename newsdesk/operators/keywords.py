@@ -73,14 +73,34 @@ def embed_words(model: Word2VecModel) -> DataFrame:
                                      vector_to_array("vector", "float32").alias("vector"))
 
 
+def common_words(articles: DataFrame, max_share: float = 0.5, key: str = "url",
+                 text_col: str = "article_text") -> DataFrame:
+    """Lower-cased words found in more than ``max_share`` of the distinct
+    bodies: the corpus's function words (reporting verbs and the like)."""
+    docs = articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull())
+    words = (docs.select(key, F.explode(F.array_distinct(
+        F.transform(tokens(text_col), lambda t: F.lower(t)))).alias("candidate")).distinct())
+    per_word = words.groupBy("candidate").agg(F.count(F.lit(1)).alias("_docs")).withColumn("_one", F.lit(1))
+    # A single-row total, joined on a constant key.
+    total = docs.select(key).distinct().agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
+    return (per_word.join(F.broadcast(total), "_one")
+            .where(F.col("_docs") > F.col("_total") * F.lit(max_share)).select("candidate"))
+
+
 def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors: DataFrame,
-                     key: str = "url", top_n: int = 1) -> DataFrame:
+                     key: str = "url", top_n: int = 1, common: DataFrame | None = None) -> DataFrame:
     """The ``top_n`` candidates of each key closest to its body by cosine
-    (ties: candidate ascending).  A candidate without a vector scores 0."""
+    (ties: candidate ascending).  A candidate without a vector scores 0.
+    Candidates listed in ``common`` rank after every other candidate of the
+    key, so they are chosen only when nothing else is left."""
     scored = (candidates.join(word_vectors.withColumnRenamed("vector", "cand_vector"), "candidate", "left")
               .join(doc_vectors.withColumnRenamed("vector", "doc_vector"), key, "left")
               .withColumn("score", F.when(F.col("cand_vector").isNotNull() & F.col("doc_vector").isNotNull(),
                                           cosine("doc_vector", "cand_vector")).otherwise(F.lit(0.0))))
-    best = top_k_per_group(scored, [key], [F.col("score").desc(), F.col("candidate").asc()], top_n,
-                           "keyword_rank")
+    if common is not None:
+        scored = scored.join(common.select("candidate", F.lit(1).alias("_common")), "candidate", "left")
+    else:
+        scored = scored.withColumn("_common", F.lit(None).cast("int"))
+    order = [F.col("_common").asc_nulls_first(), F.col("score").desc(), F.col("candidate").asc()]
+    best = top_k_per_group(scored, [key], order, top_n, "keyword_rank")
     return best.select(key, F.col("candidate").alias("keyword"), "score", "keyword_rank")

@@ -144,12 +144,14 @@ def embed_text_job(spark, tables_dir):
     return embed_text(read_table(spark, tables_dir, "classified_articles"))
 
 
-def extract_keywords(articles: DataFrame, stop_words=config.KEYWORD_STOP_WORDS, top_n: int = 1) -> DataFrame:
-    """Per article URL the candidate closest to its body."""
+def extract_keywords(articles: DataFrame, stop_words=config.KEYWORD_STOP_WORDS, top_n: int = 1,
+                     common_share: float = 0.5) -> DataFrame:
+    """Per article URL the candidate closest to its body; words present in
+    more than ``common_share`` of the bodies are taken only as a last resort."""
     model = kw.fit_embedding(articles)
     return kw.extract_keywords(kw.embed_bodies(model, articles),
                                kw.keyword_candidates(articles, stop_words), kw.embed_words(model),
-                               top_n=top_n)
+                               top_n=top_n, common=kw.common_words(articles, common_share))
 
 
 def extract_keywords_job(spark, tables_dir):

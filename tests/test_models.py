@@ -105,3 +105,18 @@ def test_closest_candidate(spark):
                                   "candidate string, vector array<float>")
     best = kw.extract_keywords(docs, cands, words).collect()
     assert [(r.url, r.keyword) for r in best] == [("d", "aa")]
+
+
+def test_common_words_rank_last(spark):
+    # Made-up bodies: "said" is in every body, the topical words are not.
+    docs = spark.createDataFrame([("u1", "bank rate said"), ("u2", "chip fab said"), ("u3", "said")],
+                                 "url string, article_text string")
+    common = {r.candidate for r in kw.common_words(docs, 0.5).collect()}
+    assert common == {"said"}
+    vectors = spark.createDataFrame([("u1", [1.0, 0.0]), ("u2", [1.0, 0.0]), ("u3", [1.0, 0.0])],
+                                    "url string, vector array<float>")
+    words = spark.createDataFrame([("said", [1.0, 0.0]), ("bank", [0.0, 1.0]), ("rate", [1.0, 1.0]),
+                                   ("chip", [0.1, 1.0]), ("fab", [0.0, 1.0])], "candidate string, vector array<float>")
+    cands = kw.keyword_candidates(docs, [])
+    got = {r.url: r.keyword for r in kw.extract_keywords(vectors, cands, words, common=kw.common_words(docs)).collect()}
+    assert got == {"u1": "rate", "u2": "chip", "u3": "said"}
