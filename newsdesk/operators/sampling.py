@@ -33,30 +33,55 @@ def sample_per_group(df: DataFrame, groups: Sequence[str], key: str, n: int, see
 
 
 def mark_training_rows(df: DataFrame, label: str, key: str, fraction: float = 0.8, seed: str = "0",
-                       hex_digits: int = 3) -> DataFrame:
+                       hex_digits: int = 3, copy_slots: int = 256) -> DataFrame:
     """Add ``in_training``: true for the first ``floor(n_c * fraction)`` rows of
     each class ``c`` in (hash of ``seed:key``, ``key``) order.
 
-    A class may hold a third of all rows, so rows are not ranked with one
-    window per class.  Each class is cut into ``16 ** hex_digits`` buckets by
-    the leading hex digits of the hash; rows are ranked inside their
-    (class, bucket) only, and a small table of bucket sizes gives every
-    bucket's offset within its class.
+    Rows equal in ``label`` and ``key`` are copies and interchangeable; the
+    result is the same multiset whichever copies are chosen.  No group is
+    ranked in one task:
+
+    * a class is cut into ``16 ** hex_digits`` buckets by the leading hex
+      digits of the hash, and only *distinct* keys are ranked inside a
+      (class, bucket), after their copies were counted with partial
+      aggregation;
+    * a small table of bucket sizes gives every bucket's offset in its class,
+      so each key knows how many of its copies fall before the cut;
+    * copies of one key are spread over ``copy_slots`` slots and the key's
+      training copies are allotted slot by slot, so even a key copied onto a
+      third of all rows is numbered by many tasks.
     """
     h = sample_hash(key, seed)
     rows = (df.withColumn("_h", h)
-            .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int")))
-    sizes = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
+            .withColumn("_id", F.monotonically_increasing_id())
+            .withColumn("_slot", F.pmod(F.col("_id"), F.lit(copy_slots))))
+    per_slot = rows.groupBy(label, "_b", "_h", key, "_slot").agg(F.count(F.lit(1)).alias("_c"))
+    per_key = per_slot.groupBy(label, "_b", "_h", key).agg(F.sum("_c").alias("_n"))
+
+    sizes = per_key.groupBy(label, "_b").agg(F.sum("_n").alias("_bn"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(label)
     offsets = sizes.select(
         label, "_b",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.floor(F.sum("_n").over(whole) * F.lit(Decimal(str(fraction)))).alias("_cut"))
-    local = Window.partitionBy(label, "_b").orderBy("_h", key)
-    ranked = rows.withColumn("_r", F.row_number().over(local))
-    # One row per (class, bucket): broadcast by adaptive execution from its
-    # runtime size rather than counted up front, which would aggregate twice.
-    marked = ranked.join(offsets, [label, "_b"], "inner")
-    return marked.withColumn("in_training", (F.col("_offset") + F.col("_r")) <= F.col("_cut")).drop(
-        "_h", "_b", "_r", "_offset", "_cut")
+        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
+        F.floor(F.sum("_bn").over(whole) * F.lit(Decimal(str(fraction)))).alias("_cut"))
+
+    earlier_keys = Window.partitionBy(label, "_b").orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)
+    keyed = (per_key.withColumn("_start", F.coalesce(F.sum("_n").over(earlier_keys), F.lit(0)))
+             .join(offsets, [label, "_b"], "inner")
+             .select(label, key, "_n", F.least(F.greatest(
+                 F.col("_cut") - F.col("_offset") - F.col("_start"), F.lit(0)), F.col("_n")).alias("_train")))
+
+    earlier_slots = Window.partitionBy(label, key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    slots = (per_slot.join(keyed, [label, key], "inner")
+             .withColumn("_before", F.coalesce(F.sum("_c").over(earlier_slots), F.lit(0)))
+             .select(label, key, "_slot",
+                     F.least(F.greatest(F.col("_train") - F.col("_before"), F.lit(0)), F.col("_c"))
+                     .alias("_slot_train")))
+
+    local = Window.partitionBy(label, key, "_slot").orderBy("_id")
+    marked = (rows.withColumn("_i", F.row_number().over(local))
+              .join(slots, [label, key, "_slot"], "inner"))
+    return marked.withColumn("in_training", F.col("_i") <= F.col("_slot_train")).drop(
+        "_h", "_b", "_id", "_slot", "_i", "_slot_train")
