@@ -34,9 +34,12 @@ def tag_company(articles: DataFrame, responses: DataFrame, entity_type: str = CO
 
     Only URLs present both among articles and among responses are tagged.
     """
+    # Both sides are deduplicated before the semi-join (partial aggregation
+    # collapses a URL repeated on many rows before it is shuffled).
+    known = articles.select("url").where(F.col("url").isNotNull()).distinct()
     urls = (responses.select(F.col("article_url").alias("url")).where(F.col("url").isNotNull())
             .distinct()
-            .join(articles.select("url"), "url", "left_semi"))
+            .join(known, "url", "left_semi"))
     best = (flatten_entities(responses).where(F.col("entity_type") == entity_type)
             .groupBy(F.col("article_url").alias("url"))
             .agg(F.max("entity_text").alias("company")))

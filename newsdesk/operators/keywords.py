@@ -43,7 +43,7 @@ def keyword_candidates(articles: DataFrame, stop_words: Sequence[str], key: str
     words = F.filter(F.transform(kept, lambda t: F.lower(t)), lambda t: F.length(t) >= min_chars)
     found = rows.select(key, F.explode(F.array_distinct(words)).alias("candidate")).distinct()
     # Keys without any candidate: only the key column is scanned again.
-    empty = (rows.select(key).distinct().join(found.select(key), key, "left_anti")
+    empty = (rows.select(key).distinct().join(found.select(key).distinct(), key, "left_anti")
              .select(key, F.lit(NO_KEYWORD).alias("candidate")))
     return found.unionByName(empty)
 

@@ -187,7 +187,7 @@ def label_articles(news_articles: DataFrame, tags: DataFrame, master: DataFrame)
         "url", "induty_code")
     texts = (news_articles.select("url", "article_text", "scraped_at")
              .where(F.col("article_text").isNotNull())
-             .join(labelled.select("url"), "url", "left_semi")
+             .join(labelled.select("url").distinct(), "url", "left_semi")
              .groupBy("url").agg(F.min(F.struct("scraped_at", "article_text")).alias("t")))
     return labelled.join(texts, "url", "inner").select(
         "url", F.col("t.article_text").alias("news_text"), F.col("induty_code").cast("int"))
