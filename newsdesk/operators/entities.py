@@ -34,13 +34,17 @@ def tag_company(articles: DataFrame, responses: DataFrame, entity_type: str = CO
 
     Only URLs present both among articles and among responses are tagged.
     """
-    # Both sides are deduplicated before the semi-join (partial aggregation
-    # collapses a URL repeated on many rows before it is shuffled).
+    # One pass over the responses: outer explodes keep URLs whose responses
+    # hold no entity (or do not parse), and the aggregate keeps the greatest
+    # company entity per URL.  Article URLs are deduplicated before the
+    # semi-join, so a URL repeated on many rows is collapsed map-side.
+    parsed = responses.where(F.col("article_url").isNotNull()).select(
+        F.col("article_url").alias("url"),
+        F.when(F.ltrim("response").startswith("{"), F.from_json("response", ENTITY_PAYLOAD)).alias("r"))
+    entities = (parsed.select("url", F.explode_outer("r.return_object.sentence").alias("s"))
+                .select("url", F.explode_outer("s.NE").alias("e")))
+    best = entities.groupBy("url").agg(
+        F.max(F.when(F.col("e.type") == entity_type, F.col("e.text"))).alias("company"))
     known = articles.select("url").where(F.col("url").isNotNull()).distinct()
-    urls = (responses.select(F.col("article_url").alias("url")).where(F.col("url").isNotNull())
-            .distinct()
-            .join(known, "url", "left_semi"))
-    best = (flatten_entities(responses).where(F.col("entity_type") == entity_type)
-            .groupBy(F.col("article_url").alias("url"))
-            .agg(F.max("entity_text").alias("company")))
-    return urls.join(best, "url", "left").select("url", F.coalesce("company", F.lit("")).alias("company"))
+    return best.join(known, "url", "left_semi").select(
+        "url", F.coalesce("company", F.lit("")).alias("company"))

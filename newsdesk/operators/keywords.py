@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.numeric import cosine
@@ -41,11 +41,13 @@ def keyword_candidates(articles: DataFrame, stop_words: Sequence[str], key: str
     stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
     kept = F.filter(tokens(text_col), lambda t: ~F.array_contains(stops, t))
     words = F.filter(F.transform(kept, lambda t: F.lower(t)), lambda t: F.length(t) >= min_chars)
-    found = rows.select(key, F.explode(F.array_distinct(words)).alias("candidate")).distinct()
-    # Keys without any candidate: only the key column is scanned again.
-    empty = (rows.select(key).distinct().join(found.select(key).distinct(), key, "left_anti")
-             .select(key, F.lit(NO_KEYWORD).alias("candidate")))
-    return found.unionByName(empty)
+    # An outer explode leaves one null candidate for a row without words; a
+    # key keeps that null (as 'none') only if none of its rows had a word.
+    pairs = rows.select(key, F.explode_outer(F.array_distinct(words)).alias("candidate")).distinct()
+    has_words = F.max(F.col("candidate").isNotNull()).over(Window.partitionBy(key))
+    return (pairs.withColumn("_has", has_words)
+            .where(F.col("candidate").isNotNull() | ~F.col("_has"))
+            .select(key, F.coalesce("candidate", F.lit(NO_KEYWORD)).alias("candidate")))
 
 
 def fit_embedding(articles: DataFrame, text_col: str = "article_text", vector_size: int = 64,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.hashing import sample_hash
+from newsdesk.session import materialize
 from newsdesk.operators.ranking import top_k_per_group
 
 
@@ -56,7 +57,8 @@ def mark_training_rows(df: DataFrame, label: str, key: str, fraction: float = 0.
             .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
             .withColumn("_id", F.monotonically_increasing_id())
             .withColumn("_slot", F.pmod(F.col("_id"), F.lit(copy_slots))))
-    per_slot = rows.groupBy(label, "_b", "_h", key, "_slot").agg(F.count(F.lit(1)).alias("_c"))
+    # Copy counts per slot: read by three steps below, so computed once.
+    per_slot = materialize(rows.groupBy(label, "_b", "_h", key, "_slot").agg(F.count(F.lit(1)).alias("_c")))
     per_key = per_slot.groupBy(label, "_b", "_h", key).agg(F.sum("_c").alias("_n"))
 
     sizes = per_key.groupBy(label, "_b").agg(F.sum("_n").alias("_bn"))

@@ -23,6 +23,7 @@ from newsdesk.operators.filters import exclude_other
 from newsdesk.operators.joins import bounded_broadcast, latest_on_or_before
 from newsdesk.operators.ranking import top_k_per_group
 from newsdesk.schemas import PROFILE_PAYLOAD
+from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
 CORP_CODE_WIDTH = 8
@@ -251,8 +252,19 @@ def growth_from_quotes(master: DataFrame, quotes: DataFrame, sessions: DataFrame
     """
     day = to_date_value(as_of)
     prev_day = month_start(day) - dt.timedelta(days=1)
-    cur = market_cap_snapshot(master, quotes, sessions, day)
-    prev = market_cap_snapshot(master, quotes, sessions, prev_day)
+    cur_month, prev_month = month_text(day), month_text(prev_day)
+    # Both filing sessions from one calendar pass: exactly two rows.
+    last = sessions.agg(
+        F.max(F.when(F.col("session_date") <= day_lit(day), F.col("session_date"))).alias("cur"),
+        F.max(F.when(F.col("session_date") <= day_lit(prev_day), F.col("session_date"))).alias("prev"))
+    filing = last.select(F.explode(F.array(
+        F.struct(F.lit(cur_month).alias("reg_month"), F.col("cur").alias("last_session")),
+        F.struct(F.lit(prev_month).alias("reg_month"), F.col("prev").alias("last_session")))).alias("f")
+    ).select("f.*")
+    # One pass over the quotes for both months; read twice below.
+    snaps = materialize(_snapshots(master, quotes.where(F.col("trade_date") <= day_lit(day)), filing))
+    cur = snaps.where(F.col("reg_month") == cur_month)
+    prev = snaps.where(F.col("reg_month") == prev_month)
     prev_one = (prev.groupBy("corp_name", "industry_name")
                 .agg(F.min(F.struct("stock_code", "market_cap")).alias("p"))
                 .select("corp_name", "industry_name", F.col("p.market_cap").alias("market_cap"),

@@ -22,6 +22,7 @@ from newsdesk.functions.dates import (add_months, day_key, day_lit, month_end, m
                                       month_start, to_date_value)
 from newsdesk.operators.filters import trailing_month
 from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, top_k_per_group
+from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
 KEYS = ["industry_name", "keyword"]
@@ -124,7 +125,7 @@ def keyword_history(keyword_articles: DataFrame, as_of, months: int = 12, k: int
     month for every pair of the trending report of ``as_of``."""
     day = to_date_value(as_of)
     pairs = trending_keywords(keyword_articles, day, k).select(F.lit(day).alias("as_of"), *KEYS)
-    return _history(keyword_articles, pairs, months)
+    return _history(keyword_articles, materialize(pairs), months)
 
 
 def keyword_history_backfill(keyword_articles: DataFrame, first_as_of=dt.date(2022, 1, 1),
@@ -132,7 +133,7 @@ def keyword_history_backfill(keyword_articles: DataFrame, first_as_of=dt.date(20
     """The history report for the first day of every month in the range."""
     runs = _trending_runs(keyword_articles, to_date_value(first_as_of), to_date_value(last_as_of), k,
                           run_filter=F.dayofmonth("as_of") == 1)
-    return _history(keyword_articles, runs.select("as_of", *KEYS), months)
+    return _history(keyword_articles, materialize(runs.select("as_of", *KEYS)), months)
 
 
 def _ranked_months(counts: DataFrame, k: int) -> DataFrame:
@@ -165,7 +166,8 @@ def keyword_change_backfill(keyword_articles: DataFrame, first_month=dt.date(202
     An unmatched keyword has previous count and rank 0.
     """
     first, last = month_start(to_date_value(first_month)), month_start(to_date_value(last_month))
-    counts = month_counts(keyword_articles, add_months(first, -1), last)
+    # Read four times below; computed once so the input is scanned once.
+    counts = materialize(month_counts(keyword_articles, add_months(first, -1), last))
     current = _ranked_months(counts.where(F.col("month") >= day_lit(first)), k)
     previous = counts.select(F.add_months("month", 1).alias("month"), *KEYS, "keyword_count")
     matched = previous.join(current.select("month", *KEYS), ["month", *KEYS], "inner")

@@ -57,3 +57,14 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below :func:`shared_dir` for one run."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage into :func:`shared_dir`.
+
+    Used for small intermediates that a plan reads several times (monthly
+    counts, trending pairs, bucket tables), so the large input behind them is
+    scanned once; the reliable checkpoint also survives executor loss.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
