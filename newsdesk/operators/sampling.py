@@ -53,12 +53,14 @@ def mark_training_rows(df: DataFrame, label: str, key: str, fraction: float = 0.
       third of all rows is numbered by many tasks.
     """
     h = sample_hash(key, seed)
-    rows = (df.withColumn("_h", h)
-            .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
-            .withColumn("_id", F.monotonically_increasing_id())
-            .withColumn("_slot", F.pmod(F.col("_id"), F.lit(copy_slots))))
-    # Copy counts per slot: read by three steps below, so computed once.
-    per_slot = materialize(rows.groupBy(label, "_b", "_h", key, "_slot").agg(F.count(F.lit(1)).alias("_c")))
+    # Row numbers tell copies apart.  They depend on the order rows arrive
+    # in, so the numbered rows are written once and every step below reads
+    # that same copy, also after a lost executor forces a recomputation.
+    rows = materialize(df.withColumn("_h", h)
+                       .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
+                       .withColumn("_id", F.monotonically_increasing_id())
+                       .withColumn("_slot", F.pmod(F.col("_id"), F.lit(copy_slots))))
+    per_slot = rows.groupBy(label, "_b", "_h", key, "_slot").agg(F.count(F.lit(1)).alias("_c"))
     per_key = per_slot.groupBy(label, "_b", "_h", key).agg(F.sum("_c").alias("_n"))
 
     sizes = per_key.groupBy(label, "_b").agg(F.sum("_n").alias("_bn"))
