@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from newsdesk import config
 from newsdesk.plans.articles import (ARTICLE_COLUMNS, cleanse_articles, industry_articles_backfill,
                                      scrape_articles)
-from newsdesk.plans.keyword_reports import trending_keywords
+from newsdesk.plans.keyword_reports import keyword_history, trending_keywords
 from newsdesk.plans.models import assign_keywords, classify_articles, load_or_train
 from newsdesk.plans.publishing import publish_report
 from newsdesk.session import fresh_dir
@@ -21,8 +21,9 @@ def daily_news_chain_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY, out
                          model_path: str | None = None):
     """Scrape the stored pages, cleanse, classify with the saved classifier
     (trained first if absent), publish the article feed per day, assign one
-    keyword per sampled article and publish the trending report for
-    ``as_of``.  Returns the published feed with each article's keyword."""
+    keyword per sampled article and publish the trending report and the
+    keyword history for ``as_of``.  Returns the published feed with each
+    article's keyword."""
     out_root = out_root or fresh_dir(spark, "daily-chain")
     scraped = scrape_articles(read_table(spark, tables_dir, "news_pages"))
     cleansed = cleanse_articles(scraped.select(*ARTICLE_COLUMNS))
@@ -35,6 +36,7 @@ def daily_news_chain_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY, out
 
     keywords = assign_keywords(classified).checkpoint()
     publish_report(trending_keywords(keywords, as_of), os.path.join(out_root, "trend_keyword_list"), "from_date")
+    publish_report(keyword_history(keywords, as_of), os.path.join(out_root, "month_keyword_list"), "input_date")
 
     published = spark.read.parquet(os.path.join(out_root, "industry_article_list"))
     return published.join(keywords.select("url", "keyword"), "url", "left").select(
