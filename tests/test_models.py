@@ -120,3 +120,25 @@ def test_common_words_rank_last(spark):
     cands = kw.keyword_candidates(docs, [])
     got = {r.url: r.keyword for r in kw.extract_keywords(vectors, cands, words, common=kw.common_words(docs)).collect()}
     assert got == {"u1": "rate", "u2": "chip", "u3": "said"}
+
+
+def test_split_with_hot_copies(spark):
+    # One text copied onto a third of all rows of its class, plus distinct texts.
+    rows = [("hot", 0)] * 300 + [(f"t{i}", 0) for i in range(600)] + [(f"u{i}", 1) for i in range(7)]
+    df = spark.createDataFrame(rows, "news_text string, induty_code int")
+    marked = mark_training_rows(df, "induty_code", "news_text", 0.8, copy_slots=16)
+    sizes = {r.induty_code: r.n for r in marked.where("in_training").groupBy("induty_code").agg(
+        F.count(F.lit(1)).alias("n")).collect()}
+    assert sizes == {0: 720, 1: 5}
+    assert marked.count() == len(rows)
+    import hashlib
+    order = sorted((hashlib.md5(f"0:{t}".encode()).hexdigest(), t) for t, c in set(rows) if c == 0)
+    expected_hot, seen = 0, 0
+    for _, t in order:
+        n = 300 if t == "hot" else 1
+        take = max(0, min(n, 720 - seen))
+        if t == "hot":
+            expected_hot = take
+        seen += n
+    got_hot = marked.where("in_training AND news_text = 'hot'").count()
+    assert got_hot == expected_hot
