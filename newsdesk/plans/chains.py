@@ -12,7 +12,7 @@ from newsdesk.plans.articles import (ARTICLE_COLUMNS, cleanse_articles, industry
 from newsdesk.plans.keyword_reports import keyword_history, trending_keywords
 from newsdesk.plans.models import assign_keywords, classify_articles, load_or_train
 from newsdesk.plans.publishing import publish_report
-from newsdesk.session import fresh_dir
+from newsdesk.session import fresh_dir, materialize
 from newsdesk.sources.files import write_partitioned
 from newsdesk.sources.tables import read_table
 
@@ -28,13 +28,13 @@ def daily_news_chain_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY, out
     scraped = scrape_articles(read_table(spark, tables_dir, "news_pages"))
     cleansed = cleanse_articles(scraped.select(*ARTICLE_COLUMNS))
     model = load_or_train(spark, tables_dir, model_path)
-    classified = classify_articles(model, cleansed).checkpoint()
+    classified = materialize(classify_articles(model, cleansed))
 
     feed = industry_articles_backfill(classified, first_as_of=config.SPAN_FIRST_DAY,
                                       last_as_of=config.SPAN_LAST_DAY.replace(year=config.SPAN_LAST_DAY.year + 1))
     write_partitioned(feed, os.path.join(out_root, "industry_article_list"), ["issue_date"])
 
-    keywords = assign_keywords(classified).checkpoint()
+    keywords = materialize(assign_keywords(classified))
     publish_report(trending_keywords(keywords, as_of), os.path.join(out_root, "trend_keyword_list"), "from_date")
     publish_report(keyword_history(keywords, as_of), os.path.join(out_root, "month_keyword_list"), "input_date")
 

@@ -17,7 +17,7 @@ from newsdesk.operators import keywords as kw
 from newsdesk.operators.filters import drop_incomplete
 from newsdesk.operators.sampling import mark_training_rows, sample_per_group
 from newsdesk.plans.articles import ARTICLE_COLUMNS, CLASSIFIED_COLUMNS, cleanse_articles_job
-from newsdesk.session import fresh_dir
+from newsdesk.session import fresh_dir, materialize
 from newsdesk.sources.tables import read_table
 
 TRAINING_COLUMNS = ["news_text", "induty_code"]
@@ -63,7 +63,7 @@ def train_and_evaluate(labelled: DataFrame, model_path: str, fraction: float = 0
 
     The metrics are also stored beside the model (``<model_path>_metrics``).
     """
-    split = split_training(labelled, fraction, seed).checkpoint()
+    split = materialize(split_training(labelled, fraction, seed))
     train = split.where("in_training").select(*TRAINING_COLUMNS)
     test = split.where(~F.col("in_training")).select(*TRAINING_COLUMNS)
     model = clf.save_model(clf.fit_classifier(train), model_path)
