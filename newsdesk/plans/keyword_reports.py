@@ -21,6 +21,7 @@ from newsdesk import config
 from newsdesk.functions.dates import (add_months, day_key, day_lit, month_end, month_key,
                                       month_start, to_date_value)
 from newsdesk.operators.filters import trailing_month
+from newsdesk.operators.periods import month_grid
 from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, top_k_per_group
 from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
@@ -104,9 +105,9 @@ def _history(keyword_articles: DataFrame, pairs: DataFrame, months: int) -> Data
     """Zero-filled monthly counts of each run's pairs over its ``months``
     complete months before the run's month.  ``pairs`` holds
     ``as_of, industry_name, keyword``; a null key matches nothing."""
-    month_list = F.sequence(F.add_months(F.trunc("as_of", "month"), -months),
-                            F.add_months(F.trunc("as_of", "month"), -1), F.expr("INTERVAL 1 MONTH"))
-    grid = pairs.withColumn("month", F.explode(month_list))
+    span = pairs.withColumn("_first", F.add_months(F.trunc("as_of", "month"), -months)).withColumn(
+        "_last", F.add_months(F.trunc("as_of", "month"), -1))
+    grid = month_grid(span, "_first", "_last").drop("_first", "_last")
     # At most k pairs per industry and run: adaptive execution broadcasts it
     # from its runtime size, without computing the trending report twice.
     wanted = pairs.select(*KEYS).where(
