@@ -194,11 +194,11 @@ def label_articles(news_articles: DataFrame, tags: DataFrame, master: DataFrame)
 
 
 def label_articles_job(spark, tables_dir):
-    from newsdesk.plans.companies import master_job
+    from newsdesk.plans.companies import company_master_job
 
     news = read_table(spark, tables_dir, "news_articles")
     tags = tag_company(news, read_table(spark, tables_dir, "entity_responses"))
-    return label_articles(news, tags, master_job(spark, tables_dir))
+    return label_articles(news, tags, company_master_job(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- stored portal pages

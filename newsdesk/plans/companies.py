@@ -278,14 +278,14 @@ def _tables(spark, tables_dir, *names):
     return [read_table(spark, tables_dir, n) for n in names]
 
 
-def master_job(spark, tables_dir):
+def company_master_job(spark, tables_dir):
     registry, profiles = _tables(spark, tables_dir, "corp_registry", "company_profiles")
     return company_master(registry, profiles)
 
 
 def _quote_inputs(spark, tables_dir):
     quotes, sessions = _tables(spark, tables_dir, "daily_quotes", "trading_sessions")
-    return master_job(spark, tables_dir), quotes, sessions
+    return company_master_job(spark, tables_dir), quotes, sessions
 
 
 def listed_only_job(spark, tables_dir):

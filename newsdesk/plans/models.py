@@ -180,12 +180,12 @@ def train_from_labels_job(spark, tables_dir, model_path: str | None = None):
     companies' industries and fit the classifier on those labels."""
     from newsdesk.operators.entities import tag_company
     from newsdesk.plans.articles import entity_sample, label_articles
-    from newsdesk.plans.companies import master_job
+    from newsdesk.plans.companies import company_master_job
 
     news = read_table(spark, tables_dir, "news_articles")
     sample = entity_sample(cleanse_articles_job(spark, tables_dir))
     tags = tag_company(sample, read_table(spark, tables_dir, "entity_responses"))
-    labelled = label_articles(news, tags, master_job(spark, tables_dir))
+    labelled = label_articles(news, tags, company_master_job(spark, tables_dir))
     model_path = model_path or fresh_dir(spark, "label-classifier")
     _, metrics = train_and_evaluate(labelled.select(*TRAINING_COLUMNS), model_path)
     return metrics

@@ -12,7 +12,7 @@ DAY = "2022-06-30"
 CASES = [
     ("listed_only", co.listed_only_job, None),
     ("parse_profiles", co.parse_profiles_job, None),
-    ("company_master", co.master_job, None),
+    ("company_master", co.company_master_job, None),
     ("name_frequencies", co.name_frequencies_job, None),
     ("last_trading_day", co.last_trading_day_job, None),
     ("month_end_sessions", co.month_end_sessions_job, None),
