@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit --py-files newsdesk.zip -m newsdesk trending_keywords \\
+    spark-submit --py-files newsdesk.zip newsdesk/__main__.py trending_keywords \\
         --tables /data/warehouse/news --as-of 2022-07-01 \\
         --out /data/reports/trend_keyword_list --partition-by from_date
 
