@@ -51,8 +51,14 @@ def keyword_candidates(articles: DataFrame, stop_words: Sequence[str], key: str
 
 
 def fit_embedding(articles: DataFrame, text_col: str = "article_text", vector_size: int = 64,
-                  seed: int = 0, min_count: int = 1, max_iter: int = 1) -> Word2VecModel:
-    """Word2Vec over the lower-cased word tokens of the bodies."""
+                  seed: int = 0, min_count: int = 2, max_iter: int = 1) -> Word2VecModel:
+    """Word2Vec over the lower-cased word tokens of the bodies.
+
+    MLlib keeps the vocabulary on the driver and ships every vector to the
+    executors, so words seen fewer than ``min_count`` times are left out to
+    keep the vocabulary bounded by the language rather than by the corpus
+    size; a candidate without a vector scores 0.
+    """
     docs = articles.select(F.transform(tokens(text_col), lambda t: F.lower(t)).alias("words"))
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, maxIter=max_iter,
                    inputCol="words", outputCol="vector")

@@ -34,7 +34,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
                .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true"))
+               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               # Raw pages reach 20 KB; smaller Arrow batches keep Python
+               # workers' memory flat when pages are parsed.
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "2000"))
     return builder.getOrCreate()
 
 

@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 from pyspark.sql import types as T
 
@@ -48,3 +49,13 @@ def test_read_period_prunes_to_one_partition(spark, tmp_path):
     df = files.read_period(spark, path, schema, "reg_month", "2022-06")
     assert [tuple(r) for r in df.collect()] == [(2, "2022-06")]
     assert "PartitionFilters: [isnotnull(reg_month" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_command_line_runner_writes_partitioned_report(spark, sf001, tmp_path):
+    from newsdesk.__main__ import available_jobs, main
+
+    assert {"trending_keywords", "company_master", "cleanse_articles"} <= set(available_jobs())
+    out = str(tmp_path / "trend")
+    main(["trending_keywords", "--tables", sf001, "--as-of", "2022-07-01", "--out", out,
+          "--partition-by", "from_date"])
+    assert os.listdir(out) and any(name.startswith("from_date=2022-06-30") for name in os.listdir(out))
