@@ -86,3 +86,66 @@ def read_previous_report_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY,
     previous_month = month_text(add_months(month_start(day), -2))
     return compare_with_previous(read_month_rank(spark, folder, current_month),
                                  read_month_rank(spark, folder, previous_month))
+
+
+# Report tables delivered for one reporting day: folder name, period column.
+REPORT_PERIODS = {
+    "industry_article_list": "issue_date",
+    "trend_keyword_list": "from_date",
+    "month_keyword_list": "input_date",
+    "month_rank_keyword_list": "reg_month",
+    "compare_keyword_list": "reg_month",
+    "industry_corp_list": "reg_month",
+    "growth_corp_list": "reg_month",
+}
+
+
+def build_reports(classified: DataFrame, keyword_articles: DataFrame, monthly_caps: DataFrame,
+                  as_of) -> dict[str, DataFrame]:
+    """The seven reports of one reporting day: the article feed and the
+    keyword reports for ``as_of``, the company reports for ``as_of``'s month."""
+    from newsdesk.plans.articles import industry_articles
+    from newsdesk.plans.companies import growth_companies, largest_companies
+    from newsdesk.plans.keyword_reports import keyword_change, keyword_history
+
+    day = to_date_value(as_of)
+    return {
+        "industry_article_list": industry_articles(classified, day),
+        "trend_keyword_list": trending_keywords(keyword_articles, day),
+        "month_keyword_list": keyword_history(keyword_articles, day),
+        "month_rank_keyword_list": monthly_keyword_rank(keyword_articles, day),
+        "compare_keyword_list": keyword_change(keyword_articles, day),
+        "industry_corp_list": largest_companies(monthly_caps, day),
+        "growth_corp_list": growth_companies(monthly_caps, day),
+    }
+
+
+def publish_reports(reports: dict[str, DataFrame], root: str) -> None:
+    """Write each report into ``root/<report>`` partitioned by its period;
+    a rerun replaces that period only."""
+    for name, df in reports.items():
+        publish_report(df, f"{root}/{name}", REPORT_PERIODS[name])
+
+
+def delivered_periods(spark: SparkSession, root: str, names=tuple(REPORT_PERIODS)) -> DataFrame:
+    """Rows per report and period found under ``root``."""
+    out = None
+    for name in names:
+        period = REPORT_PERIODS[name]
+        df = (spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
+              .groupBy(F.col(period).cast("string").alias("period")).agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("report"), "period", "n_rows"))
+        out = df if out is None else out.unionByName(df)
+    return out
+
+
+def publish_reports_files_job(spark, tables_dir, as_of=config.COMPANY_REPORT_DAY, root: str | None = None):
+    """Deliver the seven reports of ``as_of`` to partitioned folders, twice
+    (a rerun), and return what the folders hold per report and period."""
+    root = root or fresh_dir(spark, "reports")
+    reports = build_reports(read_table(spark, tables_dir, "classified_articles"),
+                            read_table(spark, tables_dir, "keyword_articles"),
+                            read_table(spark, tables_dir, "monthly_caps"), as_of)
+    publish_reports(reports, root)
+    publish_reports(reports, root)
+    return delivered_periods(spark, root)

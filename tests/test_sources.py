@@ -59,3 +59,20 @@ def test_command_line_runner_writes_partitioned_report(spark, sf001, tmp_path):
     main(["trending_keywords", "--tables", sf001, "--as-of", "2022-07-01", "--out", out,
           "--partition-by", "from_date"])
     assert os.listdir(out) and any(name.startswith("from_date=2022-06-30") for name in os.listdir(out))
+
+
+def test_reports_delivered_once_per_period(spark, sf001, tmp_path):
+    from newsdesk.plans import publishing as pu
+    from newsdesk.sources.tables import read_table
+
+    root = str(tmp_path / "reports")
+    got = {(r.report, r.period): r.n_rows
+           for r in pu.publish_reports_files_job(spark, sf001, "2022-06-30", root=root).collect()}
+    reports = pu.build_reports(read_table(spark, sf001, "classified_articles"),
+                               read_table(spark, sf001, "keyword_articles"),
+                               read_table(spark, sf001, "monthly_caps"), "2022-06-30")
+    for name, df in reports.items():
+        expected = df.count()
+        delivered = sum(n for (report, _), n in got.items() if report == name)
+        assert delivered == expected, name
+    assert ("trend_keyword_list", "2022-06-29") in got and ("industry_corp_list", "2022-06") in got
