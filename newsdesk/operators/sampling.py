@@ -19,18 +19,41 @@ from newsdesk.operators.ranking import top_k_per_group
 
 
 def sample_exact(df: DataFrame, key: str, n: int, seed: str = "0",
-                 tiebreak: Sequence[str] = ()) -> DataFrame:
+                 tiebreak: Sequence[str] = (), hex_digits: int = 4) -> DataFrame:
     """Exactly ``min(n, rows)`` rows: the smallest hashes of ``key``."""
-    h = sample_hash(key, seed)
-    return df.withColumn("_h", h).orderBy("_h", key, *tiebreak).limit(n).drop("_h")
+    return sample_per_group(df, [], key, n, seed, tiebreak, hex_digits)
 
 
 def sample_per_group(df: DataFrame, groups: Sequence[str], key: str, n: int, seed: str = "0",
-                     tiebreak: Sequence[str] = ()) -> DataFrame:
-    """``min(n, group size)`` rows of every group with the smallest hashes."""
-    ranked = top_k_per_group(df.withColumn("_h", sample_hash(key, seed)), groups,
-                             [F.col("_h"), F.col(key), *[F.col(c) for c in tiebreak]], n, "_r")
-    return ranked.drop("_h", "_r")
+                     tiebreak: Sequence[str] = (), hex_digits: int = 4) -> DataFrame:
+    """``min(n, group size)`` rows of every group with the smallest hashes
+    (ties by ``key`` then ``tiebreak``).
+
+    Rows are first counted per group and hash bucket (the leading
+    ``hex_digits`` hex digits of the hash, with partial aggregation); only
+    buckets that start before the group's ``n``-th row can hold sampled rows,
+    so every other row is dropped by a semi-join before the exact top-n.
+    A group holding a third of all rows thus sends about ``n`` plus one
+    bucket's share of its rows to the final ranking, instead of ``n`` rows
+    from every input partition.
+    """
+    rows = (df.withColumn("_h", sample_hash(key, seed))
+            .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("long")))
+    sizes = rows.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    needed = (sizes.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .where(F.col("_before") < F.lit(n))
+              .select(*[F.col(g).alias(f"_g_{g}") for g in groups], F.col("_b").alias("_g_b")))
+    cond = F.col("_b") == F.col("_g_b")
+    for g in groups:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    candidates = rows.join(needed, cond, "left_semi")
+    order = [F.col("_h"), F.col(key), *[F.col(c) for c in tiebreak]]
+    if groups:
+        ranked = top_k_per_group(candidates, groups, order, n, "_r").drop("_r")
+    else:
+        ranked = candidates.orderBy(*order).limit(n)
+    return ranked.drop("_h", "_b")
 
 
 def mark_training_rows(df: DataFrame, label: str, key: str, fraction: float = 0.8, seed: str = "0",

@@ -13,12 +13,12 @@ from pyspark.sql import types as T
 from newsdesk import config
 from newsdesk.functions.codes import OTHER_INDUSTRY
 from newsdesk.functions.dates import day_lit, parse_dotted_day, to_date_value
-from newsdesk.functions.hashing import sample_hash
 from newsdesk.functions.text import (cut_at, flatten_text, query_param, remove_contacts,
                                      slice_publisher, url_section)
 from newsdesk.operators import html
 from newsdesk.operators.entities import flatten_entities, tag_company
 from newsdesk.operators.filters import drop_incomplete, exclude_publishers, exclude_titles, max_length
+from newsdesk.operators.sampling import sample_exact
 from newsdesk.session import fresh_dir
 from newsdesk.sources.files import read_partitioned, write_partitioned
 from newsdesk.sources.tables import read_table
@@ -153,11 +153,10 @@ def industry_articles_backfill_job(spark, tables_dir):
 def entity_sample(cleansed: DataFrame, n: int = 4500, seed: str = config.SAMPLE_SEED,
                   max_chars: int = 9500) -> DataFrame:
     """A repeatable pseudo-random sample of ``n`` articles short enough for
-    entity recognition: the smallest hash of ``seed:url`` (global top-n, so
-    each partition keeps its own ``n`` best before a single merge)."""
-    rows = max_length(cleansed, max_chars).withColumn("_h", sample_hash("url", seed))
-    return (rows.orderBy("_h", "url", "article_title", "article_text").limit(n)
-            .select(*ARTICLE_COLUMNS))
+    entity recognition: the smallest hashes of ``seed:url``."""
+    rows = max_length(cleansed.select(*ARTICLE_COLUMNS), max_chars)
+    return sample_exact(rows, "url", n, seed, tiebreak=["article_title", "article_text"]).select(
+        *ARTICLE_COLUMNS)
 
 
 def entity_sample_job(spark, tables_dir):

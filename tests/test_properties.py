@@ -96,3 +96,23 @@ def test_contact_removal_matches_python_re(spark, texts):
         for p in CONTACT_PATTERNS:
             expected = re.sub(p, "", expected)
         assert g == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["g1", "g2", None]), st.text(alphabet="abcde", min_size=1, max_size=3),
+                          st.integers(0, 2)), max_size=60),
+       st.integers(1, 12), st.sampled_from([1, 2]))
+def test_bucketed_sample_equals_sorted_cut(spark, rows, n, digits):
+    import hashlib
+
+    from newsdesk.operators.sampling import sample_per_group
+
+    data = rows or [("g1", "a", 0)]
+    df = spark.createDataFrame(data, "g string, k string, t int")
+    got = sorted((r.g or "", r.k, r.t) for r in
+                 sample_per_group(df, ["g"], "k", n, tiebreak=["t"], hex_digits=digits).collect())
+    expected = []
+    for g in {r[0] for r in data}:
+        members = sorted((hashlib.md5(f"0:{k}".encode()).hexdigest(), k, t) for gg, k, t in data if gg == g)
+        expected += [(g or "", k, t) for _, k, t in members[:n]]
+    assert got == sorted(expected)
