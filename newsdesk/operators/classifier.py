@@ -70,6 +70,20 @@ def accuracy(model: PipelineModel, labelled: DataFrame, split: str, text_col: st
                    F.lit(0.0)).alias("accuracy"))
 
 
+def accuracy_by(model: PipelineModel, labelled: DataFrame, part_col: str, parts: list[str],
+                code_col: str = "induty_code") -> DataFrame:
+    """One row per part: number of rows and share predicted correctly (0 for
+    an empty part), from a single scoring pass."""
+    scored = model.transform(labelled)
+    hits = (F.col("prediction") == F.col(code_col).cast("double")).cast("double")
+    per_part = scored.groupBy(F.col(part_col).alias("split")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg(hits).alias("accuracy"))
+    names = labelled.sparkSession.createDataFrame([(p,) for p in parts], "split string")
+    return names.join(per_part, "split", "left").select(
+        "split", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("accuracy", F.lit(0.0)).alias("accuracy"))
+
+
 def predict_class(model: PipelineModel, df: DataFrame, text_col: str) -> DataFrame:
     """``df`` with ``class`` (int) and ``scores`` (raw per-class scores)."""
     scored = model.transform(df.withColumn("news_text", F.col(text_col)) if text_col != "news_text" else df)

@@ -65,9 +65,10 @@ def train_and_evaluate(labelled: DataFrame, model_path: str, fraction: float = 0
     """
     split = materialize(split_training(labelled, fraction, seed))
     train = split.where("in_training").select(*TRAINING_COLUMNS)
-    test = split.where(~F.col("in_training")).select(*TRAINING_COLUMNS)
     model = clf.save_model(clf.fit_classifier(train), model_path)
-    metrics = clf.accuracy(model, train, "train").unionByName(clf.accuracy(model, test, "test"))
+    # Both parts are scored in one pass over the split.
+    parts = split.withColumn("split", F.when(F.col("in_training"), "train").otherwise("test"))
+    metrics = clf.accuracy_by(model, parts, "split", ["train", "test"])
     metrics.write.mode("errorifexists").parquet(model_path + "_metrics")
     return model, metrics.sparkSession.read.parquet(model_path + "_metrics")
 
