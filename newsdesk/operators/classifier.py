@@ -22,12 +22,18 @@ from newsdesk.functions.numeric import softmax_percent
 N_CLASSES = 8
 
 
-def classifier_pipeline(text_col: str = "news_text", label_col: str = "label",
+def classifier_pipeline(classes: list[int], text_col: str = "news_text", label_col: str = "label",
                         max_tokens: int | None = None, num_features: int = 1 << 16,
                         smoothing: float = 1.0) -> Pipeline:
     """Tokenize, optionally keep the first ``max_tokens`` tokens, weight by
-    TF-IDF and fit a multinomial naive Bayes model.  Its raw scores are log
-    joint likelihoods, so a softmax over them gives the class probabilities."""
+    TF-IDF and fit a multinomial naive Bayes model.
+
+    The model numbers classes by position among the ``classes`` it is
+    trained on, so the last stage maps that position back to the class
+    (``predicted_class``) and records the trained classes
+    (``class_labels``).  Raw scores are log joint likelihoods, so a softmax
+    over them gives the class probabilities.
+    """
     tokenizer = RegexTokenizer(inputCol=text_col, outputCol="tokens_all", pattern=r"(?U)\w+",
                                gaps=False, toLowercase=True)
     if max_tokens:
@@ -38,16 +44,21 @@ def classifier_pipeline(text_col: str = "news_text", label_col: str = "label",
     idf = IDF(inputCol="tf", outputCol="features")
     nb = NaiveBayes(featuresCol="features", labelCol=label_col, modelType="multinomial",
                     smoothing=smoothing)
-    return Pipeline(stages=[tokenizer, cap, tf, idf, nb])
-
-
-def with_label(df: DataFrame, code_col: str = "induty_code") -> DataFrame:
-    return df.withColumn("label", F.col(code_col).cast("double"))
+    known = ", ".join(str(int(c)) for c in classes)
+    back = SQLTransformer(statement=(
+        f"SELECT *, array({known}) AS class_labels, "
+        f"element_at(array({known}), CAST(prediction AS INT) + 1) AS predicted_class FROM __THIS__"))
+    return Pipeline(stages=[tokenizer, cap, tf, idf, nb, back])
 
 
 def fit_classifier(training: DataFrame, text_col: str = "news_text", code_col: str = "induty_code",
                    **params) -> PipelineModel:
-    return classifier_pipeline(text_col=text_col, **params).fit(with_label(training, code_col))
+    """Fit on ``training``; class codes are indexed by their rank among the
+    codes present (at most the eight classes, so the list is tiny)."""
+    classes = sorted(r[0] for r in training.select(code_col).distinct().collect() if r[0] is not None)
+    index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(code_col)) - 1
+    labelled = training.withColumn("label", index.cast("double"))
+    return classifier_pipeline(classes, text_col=text_col, **params).fit(labelled)
 
 
 def save_model(model: PipelineModel, path: str) -> PipelineModel:
@@ -59,15 +70,16 @@ def save_model(model: PipelineModel, path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def accuracy(model: PipelineModel, labelled: DataFrame, split: str, text_col: str = "news_text",
-             code_col: str = "induty_code") -> DataFrame:
+def _hits(code_col: str):
+    return (F.col("predicted_class") == F.col(code_col)).cast("double")
+
+
+def accuracy(model: PipelineModel, labelled: DataFrame, split: str, code_col: str = "induty_code") -> DataFrame:
     """One row: ``split``, number of rows and the share predicted correctly."""
-    scored = model.transform(labelled.withColumnRenamed(text_col, "news_text")
-                             if text_col != "news_text" else labelled)
+    scored = model.transform(labelled)
     return scored.agg(
         F.lit(split).alias("split"), F.count(F.lit(1)).alias("n_rows"),
-        F.coalesce(F.avg((F.col("prediction") == F.col(code_col).cast("double")).cast("double")),
-                   F.lit(0.0)).alias("accuracy"))
+        F.coalesce(F.avg(_hits(code_col)), F.lit(0.0)).alias("accuracy"))
 
 
 def accuracy_by(model: PipelineModel, labelled: DataFrame, part_col: str, parts: list[str],
@@ -75,9 +87,8 @@ def accuracy_by(model: PipelineModel, labelled: DataFrame, part_col: str, parts:
     """One row per part: number of rows and share predicted correctly (0 for
     an empty part), from a single scoring pass."""
     scored = model.transform(labelled)
-    hits = (F.col("prediction") == F.col(code_col).cast("double")).cast("double")
     per_part = scored.groupBy(F.col(part_col).alias("split")).agg(
-        F.count(F.lit(1)).alias("n_rows"), F.avg(hits).alias("accuracy"))
+        F.count(F.lit(1)).alias("n_rows"), F.avg(_hits(code_col)).alias("accuracy"))
     names = labelled.sparkSession.createDataFrame([(p,) for p in parts], "split string")
     return names.join(per_part, "split", "left").select(
         "split", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
@@ -85,10 +96,14 @@ def accuracy_by(model: PipelineModel, labelled: DataFrame, part_col: str, parts:
 
 
 def predict_class(model: PipelineModel, df: DataFrame, text_col: str) -> DataFrame:
-    """``df`` with ``class`` (int) and ``scores`` (raw per-class scores)."""
+    """``df`` with ``class`` (int) and ``scores``: raw scores of all classes
+    0-7, minus infinity for a class the model was not trained on."""
     scored = model.transform(df.withColumn("news_text", F.col(text_col)) if text_col != "news_text" else df)
-    return scored.select(*df.columns, F.col("prediction").cast("int").alias("class"),
-                         vector_to_array("rawPrediction").alias("scores"))
+    raw = vector_to_array("rawPrediction")
+    full = F.transform(F.sequence(F.lit(0), F.lit(N_CLASSES - 1)), lambda c: F.when(
+        F.array_position("class_labels", c) > 0,
+        F.element_at(raw, F.array_position("class_labels", c).cast("int"))).otherwise(F.lit(float("-inf"))))
+    return scored.select(*df.columns, F.col("predicted_class").cast("int").alias("class"), full.alias("scores"))
 
 
 def classify(model: PipelineModel, articles: DataFrame, text_col: str = "article_text") -> DataFrame:

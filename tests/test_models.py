@@ -142,3 +142,19 @@ def test_split_with_hot_copies(spark):
         seen += n
     got_hot = marked.where("in_training AND news_text = 'hot'").count()
     assert got_hot == expected_hot
+
+
+def test_classifier_with_missing_classes(spark, tmp_path):
+    # Made-up texts for three of the eight classes only.
+    words = {1: "cloud server chip", 5: "robot engine crane", 6: "mart retail store"}
+    rows = [(f"{words[c]} {words[c]} note{i}", c) for c in words for i in range(6)]
+    df = spark.createDataFrame(rows, "news_text string, induty_code int")
+    model, metrics = mo.train_and_evaluate(df, str(tmp_path / "model"))
+    got = {r.split: r.accuracy for r in metrics.collect()}
+    assert got["train"] == 1.0 and got["test"] == 1.0
+    arts = spark.createDataFrame([("t", "u", "robot engine", "p", None)],
+                                 "article_title string, url string, article_text string, press string, issue_date date")
+    assert mo.classify_articles(model, arts).first().industry_name == "기계장비"
+    pct = {r["class"]: r.percent for r in mo.class_probabilities(model, arts).collect()}
+    assert len(pct) == 8 and abs(sum(pct.values()) - 100) < 1e-6
+    assert all(pct[c] == 0.0 for c in (0, 2, 3, 4, 7)) and max(pct, key=pct.get) == 5
