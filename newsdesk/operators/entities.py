@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsdesk.functions.json import json_object
 from newsdesk.schemas import ENTITY_PAYLOAD
 
 COMPANY_ENTITY = "OGG_ECONOMY"
@@ -18,8 +19,7 @@ def flatten_entities(responses: DataFrame) -> DataFrame:
     """
     parsed = responses.select(
         "article_url", "requested_at",
-        F.when(F.ltrim("response").startswith("{"),
-               F.from_json("response", ENTITY_PAYLOAD)).alias("r"))
+        json_object("response", ENTITY_PAYLOAD).alias("r"))
     sentences = parsed.select("article_url", "requested_at",
                               F.posexplode("r.return_object.sentence").alias("sentence_pos", "s"))
     entities = sentences.select("article_url", "requested_at", "sentence_pos",
@@ -40,7 +40,7 @@ def tag_company(articles: DataFrame, responses: DataFrame, entity_type: str = CO
     # semi-join, so a URL repeated on many rows is collapsed map-side.
     parsed = responses.where(F.col("article_url").isNotNull()).select(
         F.col("article_url").alias("url"),
-        F.when(F.ltrim("response").startswith("{"), F.from_json("response", ENTITY_PAYLOAD)).alias("r"))
+        json_object("response", ENTITY_PAYLOAD).alias("r"))
     entities = (parsed.select("url", F.explode_outer("r.return_object.sentence").alias("s"))
                 .select("url", F.explode_outer("s.NE").alias("e")))
     best = entities.groupBy("url").agg(

@@ -18,6 +18,7 @@ from newsdesk import config
 from newsdesk.functions.codes import code_prefix, industry_class, industry_name, pad_code
 from newsdesk.functions.dates import (add_months, day_lit, month_end, month_key, month_start,
                                       month_of_text, month_start_of_key, month_text, to_date_value)
+from newsdesk.functions.json import json_object
 from newsdesk.functions.numeric import growth_rate
 from newsdesk.operators.filters import exclude_other
 from newsdesk.operators.joins import bounded_broadcast, latest_on_or_before
@@ -49,10 +50,8 @@ def parse_profiles(profiles: DataFrame) -> DataFrame:
     Re-fetches stay separate rows.  Fields are copied as given (no trimming,
     leading zeros kept); absent fields are null.
     """
-    body = F.from_json(F.col("payload"), PROFILE_PAYLOAD)
-    is_object = F.ltrim(F.col("payload")).startswith("{")
     parsed = profiles.select("corp_code", "fetched_at", "payload",
-                             F.when(is_object, body).alias("p"))
+                             json_object("payload", PROFILE_PAYLOAD).alias("p"))
     return parsed.where(F.col("p.status") == "000").select(
         "corp_code", "fetched_at", "payload", "p.corp_name", "p.stock_name", "p.stock_code",
         "p.induty_code")

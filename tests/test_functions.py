@@ -47,3 +47,28 @@ def test_sketch_is_exact_below_one_hundred(spark):
             assert r.distinct_keywords == r.n
         else:
             assert abs(r.distinct_keywords - r.n) <= 0.05 * r.n
+
+
+def test_json_object_is_strict(spark):
+    import json
+
+    from newsdesk.functions.json import json_object
+    from newsdesk.schemas import PROFILE_PAYLOAD
+
+    # Made-up payloads: valid, padded, truncated, trailing text, two objects,
+    # an array, a scalar, a trailing comma and an explicit null.
+    cases = ['{"status":"000","stock_name":"A"}', '\n {"status":"000","stock_name":"B"} ',
+             '{"status":"000","stock_name":"C"', '{"status":"000","stock_name":"D"} junk',
+             '{"status":"000"}{"stock_name":"E"}', '[{"status":"000","stock_name":"F"}]', '"000"',
+             '{"status":"000","stock_name":"G",}', '{"status":"000","stock_name":null}', None]
+    df = spark.createDataFrame([(c,) for c in cases], "payload string")
+    got = [r.p for r in df.select(json_object("payload", PROFILE_PAYLOAD).alias("p")).collect()]
+    for text, parsed in zip(cases, got):
+        try:
+            obj = json.loads(text) if text is not None else None
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict):
+            assert parsed is not None and parsed.stock_name == obj.get("stock_name"), text
+        else:
+            assert parsed is None, text
