@@ -8,10 +8,10 @@ import pytest
 from newsdesk.operators import html
 from newsdesk.operators.entities import flatten_entities, tag_company
 from newsdesk.plans import articles as ar
-from newsdesk.plans import reference_sql
+from newsdesk.plans import sql_statement
 from newsdesk.sources.tables import read_table
 from tests.conftest import table_sets
-from tests.oracle import assert_matches
+from tests.duckdb_check import assert_matches
 
 CASES = [
     ("cleanse_articles", ar.cleanse_articles_job, {}),
@@ -23,14 +23,14 @@ CASES = [
 
 @pytest.mark.parametrize("tables", table_sets())
 @pytest.mark.parametrize("name,job,params", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job, params):
-    assert_matches(job(spark, tables), tables, reference_sql(name, **params))
+def test_matches_sql_statement(spark, tables, name, job, params):
+    assert_matches(job(spark, tables), tables, sql_statement(name, **params))
 
 
 def test_ingest_day_matches_sql_and_rerun_replaces(spark, sf001, tmp_path):
     root = str(tmp_path / "ingested")
     first = ar.ingest_daily_articles_job(spark, sf001, "2022-06-15", root=root)
-    assert_matches(first, sf001, reference_sql("ingest_daily_articles", file_day="20220615"))
+    assert_matches(first, sf001, sql_statement("ingest_daily_articles", file_day="20220615"))
     n = first.count()
     again = ar.ingest_daily_articles_job(spark, sf001, "2022-06-15", root=root)
     assert again.count() == n

@@ -6,7 +6,7 @@ from newsdesk.functions.codes import industry_class, pad_code
 from newsdesk.plans import companies as co
 from newsdesk.plans import company_sql
 from tests.conftest import table_sets
-from tests.oracle import assert_matches
+from tests.duckdb_check import assert_matches
 
 DAY = "2022-06-30"
 CASES = [
@@ -29,7 +29,7 @@ CASES = [
 
 @pytest.mark.parametrize("tables", table_sets())
 @pytest.mark.parametrize("name,job,as_of", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job, as_of):
+def test_matches_sql_statement(spark, tables, name, job, as_of):
     assert_matches(job(spark, tables), tables, company_sql(name, as_of))
 
 

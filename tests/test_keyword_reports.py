@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from newsdesk.plans import keyword_reports as kr
-from newsdesk.plans import reference_sql
+from newsdesk.plans import sql_statement
 from tests.conftest import table_sets
-from tests.oracle import assert_matches
+from tests.duckdb_check import assert_matches
 
 KEYWORD_DAY = {"as_of": "2022-07-01"}
 
@@ -25,8 +25,8 @@ CASES = [
 
 @pytest.mark.parametrize("tables", table_sets())
 @pytest.mark.parametrize("name,job,params", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job, params):
-    assert_matches(job(spark, tables), tables, reference_sql(name, **params))
+def test_matches_sql_statement(spark, tables, name, job, params):
+    assert_matches(job(spark, tables), tables, sql_statement(name, **params))
 
 
 def _worked_example(spark):

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 from newsdesk.operators import keywords as kw
 from newsdesk.operators.sampling import mark_training_rows
 from newsdesk.plans import models as mo
-from newsdesk.plans import reference_sql
+from newsdesk.plans import sql_statement
 from newsdesk.plans.articles import cleanse_articles_job
 from newsdesk.sources.tables import read_table
 from tests.conftest import table_sets
-from tests.oracle import assert_matches
+from tests.duckdb_check import assert_matches
 
 CASES = [
     ("training_split", mo.training_split_job),
@@ -21,8 +21,8 @@ CASES = [
 
 @pytest.mark.parametrize("tables", table_sets())
 @pytest.mark.parametrize("name,job", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, tables, name, job):
-    assert_matches(job(spark, tables), tables, reference_sql(name))
+def test_matches_sql_statement(spark, tables, name, job):
+    assert_matches(job(spark, tables), tables, sql_statement(name))
 
 
 def test_split_sizes_per_class(spark):
