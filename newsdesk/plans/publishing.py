@@ -127,12 +127,13 @@ def publish_reports(reports: dict[str, DataFrame], root: str) -> None:
         publish_report(df, f"{root}/{name}", REPORT_PERIODS[name])
 
 
-def delivered_periods(spark: SparkSession, root: str, names=tuple(REPORT_PERIODS)) -> DataFrame:
-    """Rows per report and period found under ``root``."""
+def delivered_periods(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> DataFrame:
+    """Rows per report and period found under ``root``; each report folder is
+    read with its report's schema, so an empty report reads as no rows."""
     out = None
-    for name in names:
+    for name, schema in schemas.items():
         period = REPORT_PERIODS[name]
-        df = (spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}")
+        df = (spark.read.schema(schema).parquet(f"{root}/{name}")
               .groupBy(F.col(period).cast("string").alias("period")).agg(F.count(F.lit(1)).alias("n_rows"))
               .select(F.lit(name).alias("report"), "period", "n_rows"))
         out = df if out is None else out.unionByName(df)
@@ -148,4 +149,4 @@ def publish_reports_files_job(spark, tables_dir, as_of=config.COMPANY_REPORT_DAY
                             read_table(spark, tables_dir, "monthly_caps"), as_of)
     publish_reports(reports, root)
     publish_reports(reports, root)
-    return delivered_periods(spark, root)
+    return delivered_periods(spark, root, {name: df.schema for name, df in reports.items()})

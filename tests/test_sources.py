@@ -76,3 +76,11 @@ def test_reports_delivered_once_per_period(spark, sf001, tmp_path):
         delivered = sum(n for (report, _), n in got.items() if report == name)
         assert delivered == expected, name
     assert ("trend_keyword_list", "2022-06-29") in got and ("industry_corp_list", "2022-06") in got
+
+
+def test_empty_report_is_delivered_as_no_rows(spark, tiny, tmp_path):
+    from newsdesk.plans import publishing as pu
+
+    rows = pu.publish_reports_files_job(spark, tiny, "2022-06-30", root=str(tmp_path / "reports")).collect()
+    assert {r.report for r in rows} <= set(pu.REPORT_PERIODS)
+    assert all(r.n_rows > 0 for r in rows)
