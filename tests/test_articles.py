@@ -252,3 +252,43 @@ def test_links_and_listing_pages_match_regex(spark, tables):
     expected_pages = sorted((d, s1, s2, p) for (d, s1, s2), last in expected_last.items()
                             for p in range(1, last + 1))
     assert got_pages == expected_pages
+
+
+@pytest.mark.parametrize("tables", table_sets())
+def test_tag_company_matches_python(spark, tables):
+    news = read_table(spark, tables, "news_articles")
+    responses = read_table(spark, tables, "entity_responses")
+    urls = {r.url for r in news.select("url").collect() if r.url is not None}
+    best = {}
+    for r in responses.collect():
+        if r.article_url not in urls:
+            continue
+        best.setdefault(r.article_url, "")
+        for url, _, _, kind, text in _python_entities([(r.article_url, r.requested_at, r.response)]):
+            if kind == "OGG_ECONOMY" and text is not None and text > best[url]:
+                best[url] = text
+    got = {r.url: r.company for r in tag_company(news, responses).collect()}
+    assert got == best
+
+
+@pytest.mark.parametrize("tables", table_sets())
+def test_label_articles_matches_python(spark, tables):
+    from newsdesk.plans.companies import company_master_job
+
+    news = read_table(spark, tables, "news_articles")
+    tags = {r.url: r.company for r in ar.tag_company_job(spark, tables).collect()}
+    classes = {}
+    for m in company_master_job(spark, tables).collect():
+        if m.stock_name is not None:
+            classes[m.stock_name] = min(classes.get(m.stock_name, 99), m.main_indus_code)
+    texts = {}
+    for r in news.collect():
+        if r.url is None or r.article_text is None:
+            continue
+        key = (r.scraped_at, r.article_text)
+        if r.url not in texts or key < texts[r.url]:
+            texts[r.url] = key
+    expected = {(url, texts[url][1], classes[company]) for url, company in tags.items()
+                if company != "" and company in classes and url in texts}
+    got = {tuple(r) for r in ar.label_articles_job(spark, tables).collect()}
+    assert got == expected
