@@ -81,9 +81,12 @@ def test_history_law(spark, sf001):
     assert kr.keyword_history_job(spark, sf001).count() == pairs * 12
 
 
-def test_backfill_day_equals_single_run(spark, sf001):
-    one = kr.trending_keywords_job(spark, sf001, "2022-03-31")
-    back = kr.trending_backfill_job(spark, sf001).where(F.col("from_date") == "2022-03-30")
+@pytest.mark.parametrize("as_of", ["2021-02-01", "2021-03-31", "2022-03-01", "2022-03-31", "2023-01-01"])
+def test_backfill_day_equals_single_run(spark, sf001, as_of):
+    one = kr.trending_keywords_job(spark, sf001, as_of)
+    from_date = (dt.date.fromisoformat(as_of) - dt.timedelta(days=1)).isoformat()
+    back = kr.trending_backfill_job(spark, sf001).where(F.col("from_date") == from_date)
+    assert one.count() > 0
     assert one.exceptAll(back).count() == 0 and back.exceptAll(one).count() == 0
 
 

@@ -116,3 +116,39 @@ def test_bucketed_sample_equals_sorted_cut(spark, rows, n, digits):
         members = sorted((hashlib.md5(f"0:{k}".encode()).hexdigest(), k, t) for gg, k, t in data if gg == g)
         expected += [(g or "", k, t) for _, k, t in members[:n]]
     assert got == sorted(expected)
+
+
+article_rows = st.lists(st.tuples(
+    st.one_of(st.none(), st.sampled_from(["a", "[부고] b", "c [날씨]", "d"])),
+    st.sampled_from(["u1", "u2", "u3", None]),
+    st.one_of(st.none(), st.sampled_from(["x", "y", ""])),
+    st.sampled_from(["p", "건강누리신문", None]),
+    st.sampled_from(["2022.06.01", "2022.06.02", "2022.02.30", "bad", None])), max_size=25)
+
+
+@SETTINGS
+@given(article_rows)
+def test_cleansing_is_idempotent_on_random_rows(spark, rows):
+    from newsdesk.plans.articles import cleanse_articles, type_articles
+
+    raw = spark.createDataFrame([(*r, "f", None) for r in rows] or [(None, None, None, None, None, "f", None)],
+                                "article_title string, url string, article_text string, press string, "
+                                "issue_date string, src_file string, scraped_at timestamp_ntz")
+    once = cleanse_articles(type_articles(raw))
+    twice = cleanse_articles(once)
+    a, b = sorted(tuple(r) for r in once.collect()), sorted(tuple(r) for r in twice.collect())
+    assert a == b
+    assert len({(r[0], r[2]) for r in a}) == len(a)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["i1", "i2", None]), st.sampled_from(["k1", "k2", "k3", None]),
+                          st.integers(0, 500)), max_size=40))
+def test_history_has_pairs_times_months_rows(spark, rows):
+    from newsdesk.plans import keyword_reports as kr
+
+    base = dt.date(2021, 8, 1)
+    kw = spark.createDataFrame([(i, k, base + dt.timedelta(days=d)) for i, k, d in rows] or [(None, None, None)],
+                               "industry_name string, keyword string, issue_date date")
+    pairs = kr.trending_keywords(kw, "2022-07-01").count()
+    assert kr.keyword_history(kw, "2022-07-01").count() == pairs * 12
