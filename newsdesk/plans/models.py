@@ -115,7 +115,9 @@ def keyword_sample(classified: DataFrame, n: int = 100, seed: str = config.SAMPL
     """Up to ``n`` complete, non-catch-all articles per (day, industry),
     chosen by the hash of their URL; exact repeated rows count once."""
     rows = drop_incomplete(classified.select(*CLASSIFIED_COLUMNS))
-    rows = rows.where(F.col("industry_name") != OTHER_INDUSTRY).distinct()
+    # The sampler reads its input twice (bucket sizes, then candidates), so
+    # the deduplicated rows are computed once.
+    rows = materialize(rows.where(F.col("industry_name") != OTHER_INDUSTRY).distinct())
     return sample_per_group(rows, ["issue_date", "industry_name"], "url", n, seed,
                             tiebreak=["article_title", "article_text", "press"]).select(*CLASSIFIED_COLUMNS)
 
