@@ -28,16 +28,13 @@ def flatten_entities(responses: DataFrame) -> DataFrame:
                            F.col("e.type").alias("entity_type"), F.col("e.text").alias("entity_text"))
 
 
-def tag_company(articles: DataFrame, responses: DataFrame, entity_type: str = COMPANY_ENTITY) -> DataFrame:
-    """The company each article names: the greatest entity text of the company
-    type over all responses for its URL (code-point order), or ``''``.
+def companies_by_url(responses: DataFrame, entity_type: str = COMPANY_ENTITY) -> DataFrame:
+    """Greatest entity text of the company type over all responses of each
+    URL (code-point order), ``''`` for a URL whose responses name none.
 
-    Only URLs present both among articles and among responses are tagged.
+    One pass over the responses: outer explodes keep URLs whose responses
+    hold no entity (or do not parse).
     """
-    # One pass over the responses: outer explodes keep URLs whose responses
-    # hold no entity (or do not parse), and the aggregate keeps the greatest
-    # company entity per URL.  Article URLs are deduplicated before the
-    # semi-join, so a URL repeated on many rows is collapsed map-side.
     parsed = responses.where(F.col("article_url").isNotNull()).select(
         F.col("article_url").alias("url"),
         json_object("response", ENTITY_PAYLOAD).alias("r"))
@@ -45,6 +42,16 @@ def tag_company(articles: DataFrame, responses: DataFrame, entity_type: str = CO
                 .select("url", F.explode_outer("s.NE").alias("e")))
     best = entities.groupBy("url").agg(
         F.max(F.when(F.col("e.type") == entity_type, F.col("e.text"))).alias("company"))
+    return best.select("url", F.coalesce("company", F.lit("")).alias("company"))
+
+
+def tag_company(articles: DataFrame, responses: DataFrame, entity_type: str = COMPANY_ENTITY) -> DataFrame:
+    """The company each article names: the greatest entity text of the company
+    type over all responses for its URL (code-point order), or ``''``.
+
+    Only URLs present both among articles and among responses are tagged.
+    """
+    # Article URLs are deduplicated before the semi-join, so a URL repeated
+    # on many rows is collapsed map-side.
     known = articles.select("url").where(F.col("url").isNotNull()).distinct()
-    return best.join(known, "url", "left_semi").select(
-        "url", F.coalesce("company", F.lit("")).alias("company"))
+    return companies_by_url(responses, entity_type).join(known, "url", "left_semi")

@@ -16,7 +16,7 @@ from newsdesk.functions.dates import day_lit, parse_dotted_day, to_date_value
 from newsdesk.functions.text import (cut_at, flatten_text, query_param, remove_contacts,
                                      slice_publisher, url_section)
 from newsdesk.operators import html
-from newsdesk.operators.entities import flatten_entities, tag_company
+from newsdesk.operators.entities import companies_by_url, flatten_entities, tag_company
 from newsdesk.operators.filters import drop_incomplete, exclude_publishers, exclude_titles, max_length
 from newsdesk.operators.sampling import sample_exact
 from newsdesk.session import fresh_dir
@@ -195,8 +195,11 @@ def label_articles(news_articles: DataFrame, tags: DataFrame, master: DataFrame)
 def label_articles_job(spark, tables_dir):
     from newsdesk.plans.companies import company_master_job
 
+    # A label needs a URL with a non-null body in the articles, which implies
+    # the URL is known there, so the tags come straight from the responses
+    # and the articles are scanned once.
     news = read_table(spark, tables_dir, "news_articles")
-    tags = tag_company(news, read_table(spark, tables_dir, "entity_responses"))
+    tags = companies_by_url(read_table(spark, tables_dir, "entity_responses"))
     return label_articles(news, tags, company_master_job(spark, tables_dir))
 
 
