@@ -7,7 +7,6 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from newsdesk.functions.numeric import growth_rate
 from newsdesk.functions.text import CONTACT_PATTERNS, remove_contacts
