@@ -210,13 +210,14 @@ def _ok_pages(pages: DataFrame, kind: str) -> DataFrame:
         "page_id", "url", "html")
 
 
-def scrape_articles(pages: DataFrame, contact_patterns=None) -> DataFrame:
+def scrape_articles(pages: DataFrame, contact_patterns=None, flatten: bool = True) -> DataFrame:
     """Article rows from stored article pages; pages missing a required
     element are skipped.  The body is flattened (commas and line feeds
-    deleted), cut before its first link's text and cleared of contacts."""
+    deleted, which can join words; ``flatten=False`` keeps them), cut before
+    its first link's text and cleared of contacts."""
     parts = _ok_pages(pages, "article").mapInPandas(html.article_parts_batches,
                                                     html.ARTICLE_PARTS_SCHEMA)
-    body = cut_at(flatten_text("body"), "link_text")
+    body = cut_at(flatten_text("body") if flatten else F.col("body"), "link_text")
     body = remove_contacts(body) if contact_patterns is None else remove_contacts(body, contact_patterns)
     return parts.select(
         "page_id", flatten_text("title", newlines=False).alias("article_title"), "url",

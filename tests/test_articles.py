@@ -292,3 +292,11 @@ def test_label_articles_matches_python(spark, tables):
                 if company != "" and company in classes and url in texts}
     got = {tuple(r) for r in ar.label_articles_job(spark, tables).collect()}
     assert got == expected
+
+
+def test_scrape_can_keep_commas_and_line_feeds(spark):
+    pages = spark.createDataFrame(
+        [(1, "https://news.portal.test/a?sid=101", "article", 200, None, ARTICLE_PAGE)],
+        "page_id long, url string, kind string, http_status int, fetched_at timestamp_ntz, html string")
+    row = ar.scrape_articles(pages, flatten=False).first()
+    assert row.article_text.startswith("본문, 첫 줄\n")
