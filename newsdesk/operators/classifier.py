@@ -118,3 +118,23 @@ def class_percentages(model: PipelineModel, articles: DataFrame, keys: list[str]
     scored = predict_class(model, articles, text_col)
     pct = scored.select(*keys, F.posexplode(softmax_percent("scores")).alias("class", "percent"))
     return pct.select(*keys, F.col("class").cast("int"), "percent")
+
+
+def classify_with(articles: DataFrame, make_predict_fn, text_col: str = "article_text",
+                  batch_size: int = 64) -> DataFrame:
+    """Classify with a caller's model instead of the built-in pipeline.
+
+    ``make_predict_fn`` runs once per Python worker (load the model there)
+    and returns a function from a NumPy array of texts to an array of shape
+    (n, 8) with one score per class.  Texts travel in Arrow batches of
+    ``batch_size``; the best class (ties: the smaller class) gives
+    ``industry_name`` and the scores are kept for class percentages.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    predict = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.DoubleType()),
+                                batch_size=batch_size)
+    scored = articles.withColumn("scores", predict(F.col(text_col)))
+    best = (F.array_position("scores", F.array_max("scores")) - 1).cast("int")
+    return scored.select(*articles.columns, industry_name(best).alias("industry_name"), "scores")

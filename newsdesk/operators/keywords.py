@@ -112,3 +112,19 @@ def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors
     order = [F.col("_common").asc_nulls_first(), F.col("score").desc(), F.col("candidate").asc()]
     best = top_k_per_group(scored, [key], order, top_n, "keyword_rank")
     return best.select(key, F.col("candidate").alias("keyword"), "score", "keyword_rank")
+
+
+def embed_with(df: DataFrame, make_encode_fn, key: str, text_col: str, batch_size: int = 64) -> DataFrame:
+    """Vectors from a caller's encoder instead of Word2Vec: ``(key, vector)``.
+
+    ``make_encode_fn`` runs once per Python worker (load the encoder there)
+    and returns a function from a NumPy array of texts to an array of shape
+    (n, dim).  Use it for both bodies and distinct candidates, then pass the
+    two tables to :func:`extract_keywords`.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+    from pyspark.sql import types as T
+
+    encode = predict_batch_udf(make_encode_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
+    rows = df.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull()).dropDuplicates([key])
+    return rows.select(key, encode(F.col(text_col)).alias("vector"))

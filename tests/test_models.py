@@ -158,3 +158,46 @@ def test_classifier_with_missing_classes(spark, tmp_path):
     pct = {r["class"]: r.percent for r in mo.class_probabilities(model, arts).collect()}
     assert len(pct) == 8 and abs(sum(pct.values()) - 100) < 1e-6
     assert all(pct[c] == 0.0 for c in (0, 2, 3, 4, 7)) and max(pct, key=pct.get) == 5
+
+
+def test_classify_with_a_callers_model(spark):
+    import numpy as np
+
+    from newsdesk.operators.classifier import classify_with
+
+    def make_predict_fn():
+        # A made-up stand-in for a loaded model: scores by word presence.
+        words = ["은행", "서버", "아파트", "신약", "라면", "로봇", "마트"]
+
+        def predict(texts: np.ndarray) -> np.ndarray:
+            out = np.zeros((len(texts), 8))
+            for i, text in enumerate(texts):
+                for cls, word in enumerate(words):
+                    out[i, cls] = text.count(word)
+                out[i, 7] = 0.5
+            return out
+
+        return predict
+
+    arts = spark.createDataFrame([("a", "은행 대출 은행"), ("b", "신규 서버 증설"), ("c", "날씨")],
+                                 "url string, article_text string")
+    got = {r.url: r.industry_name for r in classify_with(arts, make_predict_fn).collect()}
+    assert got == {"a": "금융업", "b": "IT정보통신업", "c": "기타"}
+
+
+def test_keywords_with_a_callers_encoder(spark):
+    import numpy as np
+
+    def make_encode_fn():
+        # A made-up encoder: counts of two marker letters.
+        def encode(texts: np.ndarray) -> np.ndarray:
+            return np.array([[t.count("a"), t.count("b")] for t in texts], dtype=np.float32)
+
+        return encode
+
+    docs = spark.createDataFrame([("d1", "aaa ab zz")], "url string, article_text string")
+    cands = kw.keyword_candidates(docs, [])
+    doc_vectors = kw.embed_with(docs, make_encode_fn, "url", "article_text")
+    cand_vectors = kw.embed_with(cands.select("candidate").distinct(), make_encode_fn, "candidate", "candidate")
+    best = kw.extract_keywords(doc_vectors, cands, cand_vectors).first()
+    assert best.keyword == "aaa"
