@@ -30,16 +30,21 @@ def tokens(text_col: str) -> F.Column:
 
 
 def keyword_candidates(articles: DataFrame, stop_words: Sequence[str], key: str = "url",
-                       text_col: str = "article_text", min_chars: int = 2) -> DataFrame:
+                       text_col: str = "article_text", min_chars: int = 2, tokenize=None) -> DataFrame:
     """Distinct ``(key, candidate)`` pairs over all rows of each key.
 
     Tokens equal to a stop word (case-sensitive) are removed, the rest are
     lower-cased and tokens shorter than ``min_chars`` dropped.  A key whose
-    rows leave no token gets the single candidate ``none``.
+    rows leave no token gets the single candidate ``none``.  ``tokenize``
+    maps the text column to an array of tokens; by default every run of
+    letters, digits and underscore is a token, and a caller can pass, for
+    example, a pandas UDF that keeps only the nouns of a morphological
+    analyzer.
     """
     rows = articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull())
     stops = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    kept = F.filter(tokens(text_col), lambda t: ~F.array_contains(stops, t))
+    words_of = tokenize(F.col(text_col)) if tokenize is not None else tokens(text_col)
+    kept = F.filter(words_of, lambda t: ~F.array_contains(stops, t))
     words = F.filter(F.transform(kept, lambda t: F.lower(t)), lambda t: F.length(t) >= min_chars)
     # An outer explode leaves one null candidate for a row without words; a
     # key keeps that null (as 'none') only if none of its rows had a word.

@@ -201,3 +201,17 @@ def test_keywords_with_a_callers_encoder(spark):
     cand_vectors = kw.embed_with(cands.select("candidate").distinct(), make_encode_fn, "candidate", "candidate")
     best = kw.extract_keywords(doc_vectors, cands, cand_vectors).first()
     assert best.keyword == "aaa"
+
+
+def test_candidates_with_a_callers_tokenizer(spark):
+    import pandas as pd
+    from pyspark.sql import functions as F
+
+    @F.pandas_udf("array<string>")
+    def nouns(texts: pd.Series) -> pd.Series:
+        # A made-up stand-in for a tagger: drops a trailing particle.
+        return texts.map(lambda t: [w[:-2] if w.endswith("으로") else w for w in t.split()])
+
+    docs = spark.createDataFrame([("u1", "금리로 대출으로 대출")], "url string, article_text string")
+    got = sorted(r.candidate for r in kw.keyword_candidates(docs, [], tokenize=nouns).collect())
+    assert got == ["금리로", "대출"]
