@@ -151,3 +151,23 @@ def test_history_has_pairs_times_months_rows(spark, rows):
                                "industry_name string, keyword string, issue_date date")
     pairs = kr.trending_keywords(kw, "2022-07-01").count()
     assert kr.keyword_history(kw, "2022-07-01").count() == pairs * 12
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["i1", None]), st.sampled_from(["k1", "k2", "k3"]),
+                          st.integers(0, 120)), min_size=1, max_size=40),
+       st.integers(0, 90))
+def test_trending_backfill_equals_single_runs(spark, rows, offset):
+    from newsdesk.plans import keyword_reports as kr
+
+    base = dt.date(2021, 12, 20)
+    kw = spark.createDataFrame([(i, k, base + dt.timedelta(days=d)) for i, k, d in rows],
+                               "industry_name string, keyword string, issue_date date")
+    first = dt.date(2022, 1, 1) + dt.timedelta(days=offset)
+    last = first + dt.timedelta(days=3)
+    back = kr.trending_backfill(kw, first, last, k=2)
+    singles = None
+    for i in range(4):
+        one = kr.trending_keywords(kw, first + dt.timedelta(days=i), k=2)
+        singles = one if singles is None else singles.unionByName(one)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in singles.collect())
