@@ -99,3 +99,15 @@ def test_excluded_codes_are_padded(spark):
         "corp_code string, fetched_at timestamp_ntz, payload string")
     got = [r.corp_code for r in co.company_master(reg, prof, excluded=["123"]).collect()]
     assert got == ["00000124"]
+
+
+@pytest.mark.parametrize("month", ["2021-02", "2022-06", "2022-12"])
+def test_company_backfills_equal_single_months(spark, sf001, month):
+    from pyspark.sql import functions as F
+
+    day = dt.date.fromisoformat(month + "-15")
+    for single, back in [(co.largest_companies_job(spark, sf001, day), co.largest_backfill_job(spark, sf001)),
+                         (co.growth_companies_job(spark, sf001, day), co.growth_backfill_job(spark, sf001))]:
+        back = back.where(F.col("reg_month") == month)
+        assert single.count() > 0
+        assert single.exceptAll(back).count() == 0 and back.exceptAll(single).count() == 0
