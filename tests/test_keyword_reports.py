@@ -139,3 +139,15 @@ def test_missing_months_and_keyword_lists(spark):
                                   "industry_name string, keyword string")
     got = {r.industry_name: r.keywords for r in keywords_by_industry(trend).collect()}
     assert got == {"금융업": ["a", "b"], "건설업": ["c"]}
+
+
+@pytest.mark.parametrize("as_of", ["2021-02-01", "2022-03-01", "2023-01-01"])
+def test_monthly_backfills_equal_single_runs(spark, sf001, as_of):
+    month = (dt.date.fromisoformat(as_of) - dt.timedelta(days=1)).strftime("%Y-%m")
+    pairs = [(kr.monthly_keyword_rank_job(spark, sf001, as_of), kr.monthly_rank_backfill_job(spark, sf001))]
+    if as_of != "2021-02-01":
+        pairs.append((kr.keyword_change_job(spark, sf001, as_of), kr.keyword_change_backfill_job(spark, sf001)))
+    for single, back in pairs:
+        back = back.where(F.col("reg_month") == month)
+        assert single.count() > 0
+        assert single.exceptAll(back).count() == 0 and back.exceptAll(single).count() == 0
