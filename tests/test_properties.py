@@ -170,4 +170,5 @@ def test_trending_backfill_equals_single_runs(spark, rows, offset):
     for i in range(4):
         one = kr.trending_keywords(kw, first + dt.timedelta(days=i), k=2)
         singles = one if singles is None else singles.unionByName(one)
-    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in singles.collect())
+    assert sorted((tuple(r) for r in back.collect()), key=repr) == \
+        sorted((tuple(r) for r in singles.collect()), key=repr)
