@@ -10,14 +10,13 @@ at the default threshold of 0.75 is missed with a chance of 1 in 40,000.
 
 Documents with equal sets form a class and only its first member is looked
 up.  Where many classes meet, each is first compared with one hub per chunk;
-only those that stay apart are compared one by one.  Every link is confirmed
+those that stay apart are then compared with each other in blocks.  Every link is confirmed
 on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,6 @@ VALUES, CHUNK = 32, 4
 # Signatures further apart than this belong to sets below the threshold: of
 # pairs at 0.75 one in a million differs in more values.
 FAR = 20
-BLOCK = 512
-COMPARED_ROWS = 20_000
 SKETCH = "doc_id long, n_shingles long, sum_a long, sum_b long, signature binary"
 
 _SEEDS = np.random.default_rng(71).integers(0, 1 << 63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,26 +130,18 @@ def near_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    def sets(batches):
-        for part in W.slices(batches):
-            shingles, at = shingle_sets(part.column(1))
-            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "shingles": pa.array(
-                [shingles[a:b].tobytes() for a, b in zip(at[:-1].tolist(), at[1:].tolist())], pa.binary())})
-
     def test(batches):
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = np.concatenate([a, b])
+                both = np.concatenate([a.values, b.values])
                 both.sort(kind="stable")
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * shared >= SIMILARITY * (len(a) + len(b) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
-             .mapInArrow(sets, "doc_id long, shingles binary"))
+    found = text_sets(docs, ids)
     side = lambda name: found.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
             .mapInArrow(test, "a long, b long"))
@@ -177,35 +166,69 @@ def components(links: DataFrame) -> DataFrame:
             return labels.withColumnRenamed("label", "component_id")
 
 
-def apart_pairs(keys: DataFrame, labels: DataFrame) -> DataFrame:
-    """Pairs under a common key that are still in different components.
-
-    Keys with more than :data:`BLOCK` documents are cut into blocks, and every
-    two blocks are compared in a group of their own.
+def text_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents that ``ids(doc_id)`` names."""
+    def run(batches):
+        for part in W.slices(batches):
+            shingles, at = shingle_sets(part.column(1))
+            yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "shingles": pa.ListArray.from_arrays(
+                at.astype(np.int32), shingles.view(np.int64))})
+
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
+            .mapInArrow(run, "doc_id long, shingles array<long>"))
+
+
+def linked(group: pa.Table) -> pa.Table:
+    """Links between documents of different components in one group."""
+    ids, component = (np.asarray(group.column(c)) for c in ("doc_id", "component"))
+    sets = group.column("shingles").combine_chunks()
+    sizes = np.diff(np.asarray(sets.offsets))
+    starts, known = np.cumsum(sizes) - sizes, np.unique(np.asarray(sets.flatten()), return_inverse=True)[1]
+    names, many = np.unique(component, return_counts=True)
+    out = [np.zeros((0, 2), np.int64)]
+    # Of two components at most one is the largest.
+    for i in np.flatnonzero(component != names[many.argmax()]).tolist():
+        own = np.zeros(len(known), bool)
+        own[known[starts[i]:starts[i] + sizes[i]]] = True
+        shared = np.add.reduceat(own[known].astype(np.int64), starts)
+        near = (100 * shared >= SIMILARITY * (sizes + sizes[i] - shared)) & (component != component[i])
+        out.append(np.stack([np.minimum(ids[near], ids[i]), np.maximum(ids[near], ids[i])], axis=1))
+    a, b = np.unique(np.concatenate(out), axis=0).T
+    return pa.table({"a": a, "b": b})
+
+
+def links_between(keys: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links between documents that met under a key and are still in different components.
+
+    A document that is similar enough to another has three quarters of its shingles
+    in common with it, so those with more shingles of their own are left out.
+    The others are gathered around the largest component they met and
+    compared there in blocks.  A group of ``n`` documents makes blocks of about
+    ``4 * sqrt(n)``, so no task gets a whole group.
     """
-    placed = (keys.join(labels, "doc_id", "left")
-              .select("key", "doc_id", F.coalesce("component_id", "doc_id").alias("component")))
-    mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-             .where("low < high").select("key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    sizes = labels.groupBy(F.col("component_id").alias("component")).agg(F.count("*").alias("members"))
+    nodes = labels.withColumnRenamed("component_id", "component").join(sizes, "component")
+    placed = (keys.select("key", "doc_id").join(nodes, "doc_id", "left")
+              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members")))
+
+    def apart(rows: DataFrame) -> DataFrame:
+        met = rows.groupBy("key").agg(F.max(F.struct("members", "component"))["component"].alias("around"),
+                                      F.min("component").alias("low"), F.max("component").alias("high"))
+        return rows.join(met.where("low < high").select("key", "around"), "key")
+
+    sets = materialize(text_sets(docs, apart(placed).select("doc_id").distinct()))
+    shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
+    own = (shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
+           .groupBy("doc_id").agg(F.count("*").alias("own")))
+    able = (sets.join(own, "doc_id", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - SIMILARITY) * F.size("shingles"))
+            .select("doc_id"))
+    rows = materialize(apart(placed.join(able, "doc_id", "left_semi")).select("around", "doc_id", "component").distinct())
+    blocks = rows.groupBy("around").agg(F.ceil(F.sqrt(F.count("*")) / 4).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    dealt = (placed.join(mixed, "key").withColumn("block", block).withColumn("other", F.explode(others))
-             .select("key", "doc_id", "component", "block",
-                     F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for (_, x, y), own in rows.groupby(["key", "x", "y"], sort=False):
-            ids, component, side = own["doc_id"].to_numpy(), own["component"].to_numpy(), own["block"].to_numpy()
-            left, right = (np.arange(len(ids)),) * 2 if x == y else (np.flatnonzero(side == x), np.flatnonzero(side == y))
-            a, b = np.nonzero(component[left][:, None] != component[right][None, :])
-            a, b = ids[left[a]], ids[right[b]]
-            out.append(np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0))
-        return pd.DataFrame(np.concatenate(out), columns=["a", "b"])
-
-    tasks = keys.count() // COMPARED_ROWS + 1
-    return (dealt.withColumn("task", F.pmod(F.xxhash64("key", "x", "y"), F.lit(tasks)))
-            .groupBy("task").applyInPandas(compare, "a long, b long").distinct())
+    dealt = (rows.join(blocks, "around").withColumn("block", block)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("around", "doc_id", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
+    return (dealt.join(sets, "doc_id").groupBy("around", "x", "y").applyInArrow(linked, "a long, b long").distinct())
 
 
 def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
@@ -230,11 +253,9 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     to_hubs = near_pairs(shared.where("doc_id != hub").select(*pair).distinct(), classes)
     links = materialize(confirmed(materialize(to_hubs), docs))
     labels = components(links)
-    rest = materialize(near_pairs(apart_pairs(shared, labels).join(to_hubs, ["a", "b"], "left_anti"), classes))
-    if not rest.isEmpty():
-        more = materialize(confirmed(rest, docs))
-        if not more.isEmpty():
-            labels = components(links.union(more))
+    more = materialize(links_between(shared, labels, docs))
+    if not more.isEmpty():
+        labels = components(links.union(more))
 
     found = classes.join(labels, "doc_id", "left").select(*same, F.coalesce("component_id", "doc_id").alias("class_component"))
     component = F.coalesce("class_component", "doc_id")
