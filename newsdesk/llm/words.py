@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 # Bytes that end a word: space, and tab to carriage return.
 WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -94,7 +94,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
     """A 64-bit hash of the bytes of each span, equal for equal bytes wherever they stand."""
-    up, down = _powers(1 << max(22, int(len(data) + 1).bit_length()))
+    up, down = _powers(1 << max(21, int(len(data) + 1).bit_length()))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[: len(data)], out=total[1:])
     return mixed((total[ends] - total[starts]) * down[starts])
