@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.functions.json import json_object
-from newsdesk.schemas import ENTITY_PAYLOAD
+from newsdesk.schemas import ENTITY_PAYLOAD, ENTITY_SENTENCE
 
 COMPANY_ENTITY = "OGG_ECONOMY"
 
@@ -23,7 +23,7 @@ def flatten_entities(responses: DataFrame) -> DataFrame:
     sentences = parsed.select("article_url", "requested_at",
                               F.posexplode("r.return_object.sentence").alias("sentence_pos", "s"))
     entities = sentences.select("article_url", "requested_at", "sentence_pos",
-                                F.posexplode("s.NE").alias("entity_pos", "e"))
+                                F.posexplode(F.from_json("s", ENTITY_SENTENCE)["NE"]).alias("entity_pos", "e"))
     return entities.select("article_url", "requested_at", "sentence_pos", "entity_pos",
                            F.col("e.type").alias("entity_type"), F.col("e.text").alias("entity_text"))
 
@@ -39,7 +39,7 @@ def companies_by_url(responses: DataFrame, entity_type: str = COMPANY_ENTITY) ->
         F.col("article_url").alias("url"),
         json_object("response", ENTITY_PAYLOAD).alias("r"))
     entities = (parsed.select("url", F.explode_outer("r.return_object.sentence").alias("s"))
-                .select("url", F.explode_outer("s.NE").alias("e")))
+                .select("url", F.explode_outer(F.from_json("s", ENTITY_SENTENCE)["NE"]).alias("e")))
     best = entities.groupBy("url").agg(
         F.max(F.when(F.col("e.type") == entity_type, F.col("e.text"))).alias("company"))
     return best.select("url", F.coalesce("company", F.lit("")).alias("company"))

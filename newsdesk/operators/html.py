@@ -35,12 +35,17 @@ class Element:
     def classes(self) -> list[str]:
         return (self.attrs.get("class") or "").split()
 
-    def iter(self) -> Iterator["Element"]:
-        """Descendant elements in document order."""
-        for child in self.children:
-            if isinstance(child, Element):
+    def iter(self, skip=lambda el: False) -> Iterator["Element"]:
+        """Descendant elements in document order, without the subtrees for
+        which ``skip`` is true.  Pages may nest deeper than Python's own stack."""
+        waiting = [iter(self.children)]
+        while waiting:
+            child = next(waiting[-1], None)
+            if child is None:
+                waiting.pop()
+            elif isinstance(child, Element) and not skip(child):
                 yield child
-                yield from child.iter()
+                waiting.append(iter(child.children))
 
     def find(self, tag: str, cls: str | None = None, ident: str | None = None) -> "Element | None":
         for el in self.iter():
@@ -57,15 +62,15 @@ class Element:
         """Concatenated text below this element, leaving out code and any
         subtree for which ``skip`` is true."""
         parts: list[str] = []
-
-        def walk(node: Element):
-            for child in node.children:
-                if isinstance(child, str):
-                    parts.append(child)
-                elif child.tag not in CODE_TAGS and not skip(child):
-                    walk(child)
-
-        walk(self)
+        waiting = [iter(self.children)]
+        while waiting:
+            child = next(waiting[-1], None)
+            if child is None:
+                waiting.pop()
+            elif isinstance(child, str):
+                parts.append(child)
+            elif child.tag not in CODE_TAGS and not skip(child):
+                waiting.append(iter(child.children))
         return "".join(parts)
 
 
@@ -119,8 +124,7 @@ def article_parts(html: str) -> dict | None:
     def removed(el: Element) -> bool:
         return el.tag == "td" or (el.tag == "em" and "img_desc" in el.classes())
 
-    # A depth-first search in document order for the first kept link.
-    link = _first_kept(body, "a", removed)
+    link = next((el for el in body.iter(removed) if el.tag == "a"), None)
     return {
         "title": title.text().strip(),
         "body": body.text(removed).strip(),
@@ -130,17 +134,6 @@ def article_parts(html: str) -> dict | None:
     }
 
 
-def _first_kept(node: Element, tag: str, removed) -> Element | None:
-    for child in node.children:
-        if isinstance(child, Element) and not removed(child):
-            if child.tag == tag:
-                return child
-            found = _first_kept(child, tag, removed)
-            if found is not None:
-                return found
-    return None
-
-
 def listing_links(html: str) -> list[str]:
     """Hrefs of the first link of every class-less ``dt`` inside ``div.list_body``."""
     container = parse_html(html).find("div", cls="list_body")

@@ -62,16 +62,15 @@ TABLES = {
 PROFILE_PAYLOAD = _schema(("status", S), ("message", S), ("corp_name", S), ("stock_name", S),
                           ("stock_code", S), ("induty_code", S))
 
-# Entity-recognition response: sentences holding named entities.
+# Entity-recognition response: sentences holding named entities.  Sentences
+# stay text at first, so that each is decoded on its own.
 ENTITY_PAYLOAD = T.StructType([
     T.StructField("result", T.LongType(), True),
-    T.StructField("return_object", T.StructType([
-        T.StructField("sentence", T.ArrayType(T.StructType([
-            T.StructField("text", S, True),
-            T.StructField("NE", T.ArrayType(T.StructType([
-                T.StructField("type", S, True),
-                T.StructField("text", S, True),
-            ])), True),
-        ])), True),
-    ]), True),
+    T.StructField("return_object", T.StructType([T.StructField("sentence", T.ArrayType(S), True)]), True),
+])
+ENTITY_SENTENCE = T.StructType([
+    T.StructField("NE", T.ArrayType(T.StructType([
+        T.StructField("type", S, True),
+        T.StructField("text", S, True),
+    ])), True),
 ])

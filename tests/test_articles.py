@@ -300,3 +300,24 @@ def test_scrape_can_keep_commas_and_line_feeds(spark):
         "page_id long, url string, kind string, http_status int, fetched_at timestamp_ntz, html string")
     row = ar.scrape_articles(pages, flatten=False).first()
     assert row.article_text.startswith("본문, 첫 줄\n")
+
+
+def test_deeply_nested_page_keeps_its_body():
+    """A made-up page with thousands of unclosed paragraphs."""
+    from newsdesk.operators.html import article_parts
+
+    page = ('<h2>T</h2><p class="c_text">P</p><span class="media_end_head_info_datestamp_time">D</span>'
+            '<div id="newsct_article">' + "<p>x" * 5000 + '<a href="/">more</a></div>')
+    parts = article_parts(page)
+    assert parts["body"] == "x" * 5000 + "more" and parts["link_text"] == "more"
+
+
+def test_a_bad_sentence_leaves_the_others(spark):
+    from newsdesk.operators.entities import flatten_entities
+
+    # Made-up response whose second sentence is plain text.
+    response = ('{"result":0,"return_object":{"sentence":[{"text":"a","NE":[{"type":"OGG_ECONOMY","text":"A"}]},"oops",'
+                '{"text":"b","NE":[{"type":"PS_NAME","text":"B"}]}]}}')
+    df = spark.createDataFrame([("u", response)], "article_url string, response string").selectExpr(
+        "article_url", "current_timestamp() AS requested_at", "response")
+    assert [(r.sentence_pos, r.entity_text) for r in flatten_entities(df).orderBy("sentence_pos").collect()] == [(0, "A"), (2, "B")]
