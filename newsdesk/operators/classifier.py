@@ -23,10 +23,8 @@ N_CLASSES = 8
 
 
 def classifier_pipeline(classes: list[int], text_col: str = "news_text", label_col: str = "label",
-                        max_tokens: int | None = None, num_features: int = 1 << 16,
-                        smoothing: float = 1.0) -> Pipeline:
-    """Tokenize, optionally keep the first ``max_tokens`` tokens, weight by
-    TF-IDF and fit a multinomial naive Bayes model.
+                        num_features: int = 1 << 16, smoothing: float = 1.0) -> Pipeline:
+    """Tokenize whole texts, weight by TF-IDF and fit a multinomial naive Bayes model.
 
     The model numbers classes by position among the ``classes`` it is
     trained on, so the last stage maps that position back to the class
@@ -34,12 +32,8 @@ def classifier_pipeline(classes: list[int], text_col: str = "news_text", label_c
     (``class_labels``).  Raw scores are log joint likelihoods, so a softmax
     over them gives the class probabilities.
     """
-    tokenizer = RegexTokenizer(inputCol=text_col, outputCol="tokens_all", pattern=r"(?U)\w+",
+    tokenizer = RegexTokenizer(inputCol=text_col, outputCol="tokens", pattern=r"(?U)\w+",
                                gaps=False, toLowercase=True)
-    if max_tokens:
-        cap = SQLTransformer(statement=f"SELECT *, slice(tokens_all, 1, {int(max_tokens)}) AS tokens FROM __THIS__")
-    else:
-        cap = SQLTransformer(statement="SELECT *, tokens_all AS tokens FROM __THIS__")
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features)
     idf = IDF(inputCol="tf", outputCol="features")
     nb = NaiveBayes(featuresCol="features", labelCol=label_col, modelType="multinomial",
@@ -48,7 +42,7 @@ def classifier_pipeline(classes: list[int], text_col: str = "news_text", label_c
     back = SQLTransformer(statement=(
         f"SELECT *, array({known}) AS class_labels, "
         f"element_at(array({known}), CAST(prediction AS INT) + 1) AS predicted_class FROM __THIS__"))
-    return Pipeline(stages=[tokenizer, cap, tf, idf, nb, back])
+    return Pipeline(stages=[tokenizer, tf, idf, nb, back])
 
 
 def fit_classifier(training: DataFrame, text_col: str = "news_text", code_col: str = "induty_code",

@@ -1,19 +1,16 @@
 """Keyword extraction: candidates, embeddings and the closest candidate.
 
 Candidates are an article's distinct word tokens after stop-word removal.
-Bodies and candidates are embedded with an MLlib Word2Vec model trained on
-the bodies themselves (a body's vector is the mean of its word vectors), and
-each article keeps the candidate closest to its body by cosine similarity.
-Everything runs as joins and aggregates; each distinct candidate is embedded
-once.
+Each word has a fixed vector made from its hash; a body's vector is the
+sum of its words' vectors, rare words counting more.  Each article keeps the
+candidate closest to its body by cosine similarity.  Everything runs as joins
+and aggregates; each distinct candidate is embedded once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +20,7 @@ from newsdesk.operators.ranking import top_k_per_group
 # Maximal runs of Unicode letters, digits and underscore.
 WORD_PATTERN = r"[\p{L}\p{Nd}_]+"
 NO_KEYWORD = "none"
+VECTOR_SIZE = 64
 
 
 def tokens(text_col: str) -> F.Column:
@@ -55,72 +53,54 @@ def keyword_candidates(articles: DataFrame, stop_words: Sequence[str], key: str
             .select(key, F.coalesce("candidate", F.lit(NO_KEYWORD)).alias("candidate")))
 
 
-def fit_embedding(articles: DataFrame, text_col: str = "article_text", vector_size: int = 64,
-                  seed: int = 0, min_count: int = 2, max_iter: int = 1) -> Word2VecModel:
-    """Word2Vec over the lower-cased word tokens of the bodies.
+def signature(word: F.Column) -> list[F.Column]:
+    """The word's fixed vector: 1 or -1 for each bit of its hash.
 
-    MLlib keeps the vocabulary on the driver and ships every vector to the
-    executors, so words seen fewer than ``min_count`` times are left out to
-    keep the vocabulary bounded by the language rather than by the corpus
-    size; a candidate without a vector scores 0.
+    Vectors of different words are nearly at right angles, so no vocabulary
+    has to be trained or kept.
     """
-    docs = articles.select(F.transform(tokens(text_col), lambda t: F.lower(t)).alias("words"))
-    w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, maxIter=max_iter,
-                   inputCol="words", outputCol="vector")
-    return w2v.fit(docs.where(F.size("words") > 0))
-
-
-def embed_bodies(model: Word2VecModel, articles: DataFrame, key: str = "url",
-                 text_col: str = "article_text") -> DataFrame:
-    """One vector per distinct key: the mean of its body's word vectors."""
-    docs = (articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull())
-            .groupBy(key).agg(F.min(text_col).alias(text_col))
-            .select(key, F.transform(tokens(text_col), lambda t: F.lower(t)).alias("words")))
-    out = model.transform(docs)
-    return out.select(key, vector_to_array("vector", "float32").alias("vector"))
-
-
-def embed_words(model: Word2VecModel) -> DataFrame:
-    """The vector of every vocabulary word, as ``(candidate, vector)``."""
-    return model.getVectors().select(F.col("word").alias("candidate"),
-                                     vector_to_array("vector", "float32").alias("vector"))
-
-
-def common_words(articles: DataFrame, max_share: float = 0.5, key: str = "url",
-                 text_col: str = "article_text") -> DataFrame:
-    """Lower-cased words found in more than ``max_share`` of the distinct
-    bodies: the corpus's function words (reporting verbs and the like)."""
-    docs = articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull())
-    words = (docs.select(key, F.explode(F.array_distinct(
-        F.transform(tokens(text_col), lambda t: F.lower(t)))).alias("candidate")).distinct())
-    per_word = words.groupBy("candidate").agg(F.count(F.lit(1)).alias("_docs")).withColumn("_one", F.lit(1))
-    # A single-row total, joined on a constant key.
-    total = docs.select(key).distinct().agg(F.count(F.lit(1)).alias("_total")).withColumn("_one", F.lit(1))
-    return (per_word.join(F.broadcast(total), "_one")
-            .where(F.col("_docs") > F.col("_total") * F.lit(max_share)).select("candidate"))
+    code = F.xxhash64(word)
+    return [F.shiftright(code, i).bitwiseAND(F.lit(1)) * 2 - 1 for i in range(VECTOR_SIZE)]
+
+
+def embed_bodies(articles: DataFrame, key: str = "url", text_col: str = "article_text") -> DataFrame:
+    """``(key, vector)``: the sum of the signatures of an article's words.
+
+    A word counts as often as the article's distinct bodies hold it, times the
+    logarithm of how rare it is among all articles.  Articles without words
+    have no vector.
+    """
+    bodies = articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull()).distinct()
+    words = (bodies.select(key, F.explode(F.transform(tokens(text_col), lambda t: F.lower(t))).alias("word"))
+             .groupBy(key, "word").agg(F.count("*").alias("times")))
+    total = bodies.select(key).distinct().count()
+    rarity = words.groupBy("word").agg(F.log((F.lit(total) + 1) / F.count("*")).alias("rarity"))
+    weight = F.col("times") * F.col("rarity")
+    sums = [F.sum(weight * bit) for bit in signature(F.col("word"))]
+    return words.join(rarity, "word").groupBy(key).agg(F.array(*sums).cast("array<float>").alias("vector"))
+
+
+def embed_words(candidates: DataFrame) -> DataFrame:
+    """The vector of every distinct ``candidate``."""
+    return candidates.select("candidate").distinct().select(
+        "candidate", F.array(*signature(F.col("candidate"))).cast("array<float>").alias("vector"))
 
 
 def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors: DataFrame,
-                     key: str = "url", top_n: int = 1, common: DataFrame | None = None) -> DataFrame:
+                     key: str = "url", top_n: int = 1) -> DataFrame:
     """The ``top_n`` candidates of each key closest to its body by cosine
-    (ties: candidate ascending).  A candidate without a vector scores 0.
-    Candidates listed in ``common`` rank after every other candidate of the
-    key, so they are chosen only when nothing else is left."""
+    (ties: candidate ascending).  A candidate without a vector scores 0."""
     scored = (candidates.join(word_vectors.withColumnRenamed("vector", "cand_vector"), "candidate", "left")
               .join(doc_vectors.withColumnRenamed("vector", "doc_vector"), key, "left")
               .withColumn("score", F.when(F.col("cand_vector").isNotNull() & F.col("doc_vector").isNotNull(),
                                           cosine("doc_vector", "cand_vector")).otherwise(F.lit(0.0))))
-    if common is not None:
-        scored = scored.join(common.select("candidate", F.lit(1).alias("_common")), "candidate", "left")
-    else:
-        scored = scored.withColumn("_common", F.lit(None).cast("int"))
-    order = [F.col("_common").asc_nulls_first(), F.col("score").desc(), F.col("candidate").asc()]
+    order = [F.col("score").desc(), F.col("candidate").asc()]
     best = top_k_per_group(scored, [key], order, top_n, "keyword_rank")
     return best.select(key, F.col("candidate").alias("keyword"), "score", "keyword_rank")
 
 
 def embed_with(df: DataFrame, make_encode_fn, key: str, text_col: str, batch_size: int = 64) -> DataFrame:
-    """Vectors from a caller's encoder instead of Word2Vec: ``(key, vector)``.
+    """Vectors from a caller's encoder instead of word signatures: ``(key, vector)``.
 
     ``make_encode_fn`` runs once per Python worker (load the encoder there)
     and returns a function from a NumPy array of texts to an array of shape

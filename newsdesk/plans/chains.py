@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -30,8 +31,9 @@ def daily_news_chain_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY, out
     model = load_or_train(spark, tables_dir, model_path)
     classified = materialize(classify_articles(model, cleansed))
 
-    feed = industry_articles_backfill(classified, first_as_of=config.SPAN_FIRST_DAY,
-                                      last_as_of=config.SPAN_LAST_DAY.replace(year=config.SPAN_LAST_DAY.year + 1))
+    first, last = classified.agg(F.min("issue_date"), F.max("issue_date")).first()
+    one = dt.timedelta(days=1)
+    feed = industry_articles_backfill(classified, (first or config.SPAN_FIRST_DAY) + one, (last or config.SPAN_LAST_DAY) + one)
     write_partitioned(feed, os.path.join(out_root, "industry_article_list"), ["issue_date"])
 
     keywords = materialize(assign_keywords(classified))
@@ -39,5 +41,6 @@ def daily_news_chain_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY, out
     publish_report(keyword_history(keywords, as_of), os.path.join(out_root, "month_keyword_list"), "input_date")
 
     published = spark.read.parquet(os.path.join(out_root, "industry_article_list"))
-    return published.join(keywords.select("url", "keyword"), "url", "left").select(
+    # An article has one keyword, however many rows its URL has.
+    return published.join(keywords.select("url", "keyword").distinct(), "url", "left").select(
         "industry_name", "url", F.col("issue_date").cast("date"), "article_title", "press", "keyword")

@@ -17,7 +17,7 @@ from newsdesk.operators import keywords as kw
 from newsdesk.operators.filters import drop_incomplete
 from newsdesk.operators.sampling import mark_training_rows, sample_per_group
 from newsdesk.plans.articles import ARTICLE_COLUMNS, CLASSIFIED_COLUMNS, cleanse_articles_job
-from newsdesk.session import fresh_dir, materialize
+from newsdesk.session import fresh_dir, materialize, path_exists
 from newsdesk.sources.tables import read_table
 
 TRAINING_COLUMNS = ["news_text", "induty_code"]
@@ -81,7 +81,7 @@ def train_classifier_job(spark, tables_dir, model_path: str | None = None):
 
 def load_or_train(spark: SparkSession, tables_dir: str, model_path: str | None) -> PipelineModel:
     """The saved classifier at ``model_path``, trained there first if absent."""
-    if model_path and os.path.exists(os.path.join(model_path, "metadata")):
+    if model_path and path_exists(spark, os.path.join(model_path, "metadata")):
         return PipelineModel.load(model_path)
     model_path = model_path or fresh_dir(spark, "industry-classifier")
     model, _ = train_and_evaluate(read_table(spark, tables_dir, "training_texts"), model_path)
@@ -131,14 +131,11 @@ def keyword_candidates_job(spark, tables_dir):
                                  config.KEYWORD_STOP_WORDS)
 
 
-def embed_text(articles: DataFrame, model=None) -> DataFrame:
+def embed_text(articles: DataFrame) -> DataFrame:
     """Vectors of every article body (``kind`` 'article', key = URL) and of
     every distinct candidate keyword (``kind`` 'candidate')."""
-    model = model or kw.fit_embedding(articles)
-    bodies = kw.embed_bodies(model, articles).select(F.lit("article").alias("kind"),
-                                                     F.col("url").alias("key"), "vector")
-    cands = kw.keyword_candidates(articles, config.KEYWORD_STOP_WORDS).select("candidate").distinct()
-    words = cands.join(kw.embed_words(model), "candidate", "inner").select(
+    bodies = kw.embed_bodies(articles).select(F.lit("article").alias("kind"), F.col("url").alias("key"), "vector")
+    words = kw.embed_words(kw.keyword_candidates(articles, config.KEYWORD_STOP_WORDS)).select(
         F.lit("candidate").alias("kind"), F.col("candidate").alias("key"), "vector")
     return bodies.unionByName(words)
 
@@ -147,14 +144,10 @@ def embed_text_job(spark, tables_dir):
     return embed_text(read_table(spark, tables_dir, "classified_articles"))
 
 
-def extract_keywords(articles: DataFrame, stop_words=config.KEYWORD_STOP_WORDS, top_n: int = 1,
-                     common_share: float = 0.5) -> DataFrame:
-    """Per article URL the candidate closest to its body; words present in
-    more than ``common_share`` of the bodies are taken only as a last resort."""
-    model = kw.fit_embedding(articles)
-    return kw.extract_keywords(kw.embed_bodies(model, articles),
-                               kw.keyword_candidates(articles, stop_words), kw.embed_words(model),
-                               top_n=top_n, common=kw.common_words(articles, common_share))
+def extract_keywords(articles: DataFrame, stop_words=config.KEYWORD_STOP_WORDS, top_n: int = 1) -> DataFrame:
+    """Per article URL the candidate closest to its body."""
+    candidates = kw.keyword_candidates(articles, stop_words)
+    return kw.extract_keywords(kw.embed_bodies(articles), candidates, kw.embed_words(candidates), top_n=top_n)
 
 
 def extract_keywords_job(spark, tables_dir):

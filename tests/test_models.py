@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
@@ -107,19 +108,23 @@ def test_closest_candidate(spark):
     assert [(r.url, r.keyword) for r in best] == [("d", "aa")]
 
 
-def test_common_words_rank_last(spark):
-    # Made-up bodies: "said" is in every body, the topical words are not.
-    docs = spark.createDataFrame([("u1", "bank rate said"), ("u2", "chip fab said"), ("u3", "said")],
-                                 "url string, article_text string")
-    common = {r.candidate for r in kw.common_words(docs, 0.5).collect()}
-    assert common == {"said"}
-    vectors = spark.createDataFrame([("u1", [1.0, 0.0]), ("u2", [1.0, 0.0]), ("u3", [1.0, 0.0])],
-                                    "url string, vector array<float>")
-    words = spark.createDataFrame([("said", [1.0, 0.0]), ("bank", [0.0, 1.0]), ("rate", [1.0, 1.0]),
-                                   ("chip", [0.1, 1.0]), ("fab", [0.0, 1.0])], "candidate string, vector array<float>")
-    cands = kw.keyword_candidates(docs, [])
-    got = {r.url: r.keyword for r in kw.extract_keywords(vectors, cands, words, common=kw.common_words(docs)).collect()}
-    assert got == {"u1": "rate", "u2": "chip", "u3": "said"}
+def test_each_pick_is_the_closest_candidate(spark):
+    # Made-up bodies; one URL has two, and "said" is in every body.
+    rows = [("u1", "bank rate said rate"), ("u1", "rate falls"), ("u2", "chip fab said"), ("u3", "said"), ("u4", "!")]
+    docs = spark.createDataFrame(rows, "url string, article_text string")
+    vectors = {(r.kind, r.key): np.array(r.vector) for r in mo.embed_text(docs).collect()}
+    assert {k for kind, k in vectors if kind == "candidate"} == {"bank", "rate", "said", "falls", "chip", "fab", "none"}
+    assert {k for kind, k in vectors if kind == "article"} == {"u1", "u2", "u3"}
+    picks = {r.url: r.keyword for r in mo.extract_keywords(docs).collect()}
+
+    def closeness(body, word):
+        length = np.linalg.norm(body) * np.linalg.norm(word)
+        return body @ word / length if length else 0.0
+
+    for url in ("u1", "u2", "u3"):
+        own = sorted({w for u, t in rows if u == url for w in t.split()})
+        assert picks[url] == max(own, key=lambda w: round(closeness(vectors["article", url], vectors["candidate", w]), 6))
+    assert picks["u1"] == "rate" and picks["u4"] == "none"
 
 
 def test_split_with_hot_copies(spark):
