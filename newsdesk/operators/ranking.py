@@ -41,10 +41,8 @@ def rank_of_selected(selected: DataFrame, population: DataFrame, keys: Sequence[
     same group that come first in report order (count descending, then name
     ascending with nulls last).  Each population row is compared only with the
     few selected rows of its group, so a group holding a third of all names is
-    spread over every task instead of being sorted by one.  The selected side
-    is small, so adaptive execution broadcasts it from its runtime size; were
-    it large, the join falls back to a shuffle whose skewed partitions
-    adaptive execution splits.
+    spread over every task instead of being sorted by one.  Pass the selected
+    side through ``bounded_broadcast`` so that the population isn't shuffled.
     """
     s = selected.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
                         F.col(name_col).alias("_s_name"), F.col(count_col).alias("_s_count"))

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.hashing import sample_hash
-from newsdesk.session import materialize
+from newsdesk.operators.joins import bounded_broadcast
 from newsdesk.operators.ranking import top_k_per_group
+from newsdesk.session import materialize
 
 
 def sample_exact(df: DataFrame, key: str, n: int, seed: str = "0",
@@ -57,58 +58,40 @@ def sample_per_group(df: DataFrame, groups: Sequence[str], key: str, n: int, see
 
 
 def mark_training_rows(df: DataFrame, label: str, key: str, fraction: float = 0.8, seed: str = "0",
-                       hex_digits: int = 3, copy_slots: int = 256) -> DataFrame:
-    """Add ``in_training``: true for the first ``floor(n_c * fraction)`` rows of
-    each class ``c`` in (hash of ``seed:key``, ``key``) order.
-
-    Rows equal in ``label`` and ``key`` are copies and interchangeable; the
-    result is the same multiset whichever copies are chosen.  No group is
-    ranked in one task:
-
-    * a class is cut into ``16 ** hex_digits`` buckets by the leading hex
-      digits of the hash, and only *distinct* keys are ranked inside a
-      (class, bucket), after their copies were counted with partial
-      aggregation;
-    * a small table of bucket sizes gives every bucket's offset in its class,
-      so each key knows how many of its copies fall before the cut;
-    * copies of one key are spread over ``copy_slots`` slots and the key's
-      training copies are allotted slot by slot, so even a key copied onto a
-      third of all rows is numbered by many tasks.
+                       hex_digits: int = 4, copies_per_task: int = 100_000) -> DataFrame:
+    """``label``, ``key`` and ``in_training``: true for the first
+    ``floor(n_c * fraction)`` rows of each class ``c`` in (hash of
+    ``seed:key``, ``key``) order.
+
+    A class is cut into ``16 ** hex_digits`` buckets by the leading digits of
+    the hash.  Their sizes, a small table, tell which buckets lie wholly
+    before or after the cut; their rows are marked where they are read.  Only
+    the one bucket per class that holds the cut is sorted, by distinct keys
+    with their number of copies.  Copies are interchangeable, so they are
+    written out again from that number, ``copies_per_task`` at a time.
     """
-    h = sample_hash(key, seed)
-    # Row numbers tell copies apart.  They depend on the order rows arrive
-    # in, so the numbered rows are written once and every step below reads
-    # that same copy, also after a lost executor forces a recomputation.
-    rows = materialize(df.withColumn("_h", h)
-                       .withColumn("_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
-                       .withColumn("_id", F.monotonically_increasing_id())
-                       .withColumn("_slot", F.pmod(F.col("_id"), F.lit(copy_slots))))
-    per_slot = rows.groupBy(label, "_b", "_h", key, "_slot").agg(F.count(F.lit(1)).alias("_c"))
-    per_key = per_slot.groupBy(label, "_b", "_h", key).agg(F.sum("_c").alias("_n"))
-
-    sizes = per_key.groupBy(label, "_b").agg(F.sum("_n").alias("_bn"))
+    rows = df.select(label, key, sample_hash(key, seed).alias("_h")).withColumn(
+        "_b", F.conv(F.substring("_h", 1, hex_digits), 16, 10).cast("int"))
+    sizes = rows.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(label)
-    offsets = sizes.select(
-        label, "_b",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_offset"),
-        F.floor(F.sum("_bn").over(whole) * F.lit(Decimal(str(fraction)))).alias("_cut"))
-
-    earlier_keys = Window.partitionBy(label, "_b").orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)
-    keyed = (per_key.withColumn("_start", F.coalesce(F.sum("_n").over(earlier_keys), F.lit(0)))
-             .join(offsets, [label, "_b"], "inner")
-             .select(label, key, "_n", F.least(F.greatest(
-                 F.col("_cut") - F.col("_offset") - F.col("_start"), F.lit(0)), F.col("_n")).alias("_train")))
-
-    earlier_slots = Window.partitionBy(label, key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    slots = (per_slot.join(keyed, [label, key], "inner")
-             .withColumn("_before", F.coalesce(F.sum("_c").over(earlier_slots), F.lit(0)))
-             .select(label, key, "_slot",
-                     F.least(F.greatest(F.col("_train") - F.col("_before"), F.lit(0)), F.col("_c"))
-                     .alias("_slot_train")))
-
-    local = Window.partitionBy(label, key, "_slot").orderBy("_id")
-    marked = (rows.withColumn("_i", F.row_number().over(local))
-              .join(slots, [label, key, "_slot"], "inner"))
-    return marked.withColumn("in_training", F.col("_i") <= F.col("_slot_train")).drop(
-        "_h", "_b", "_id", "_slot", "_i", "_slot_train")
+    cut = F.floor(F.sum("_size").over(Window.partitionBy(label)) * F.lit(Decimal(str(fraction)))).cast("long")
+    buckets = materialize(sizes.select(
+        label, "_b", "_size", (cut - F.coalesce(F.sum("_size").over(before), F.lit(0))).alias("_take")))
+
+    split_bucket = (F.col("_take") > 0) & (F.col("_take") < F.col("_size"))
+    whole = rows.join(bounded_broadcast(buckets.where(~split_bucket)), [label, "_b"])
+    whole = whole.select(label, key, (F.col("_take") > 0).alias("in_training"))
+
+    # At most one bucket per class.
+    texts = (rows.join(bounded_broadcast(buckets.where(split_bucket)), [label, "_b"])
+             .groupBy(label, "_h", key, "_take").agg(F.count(F.lit(1)).alias("_n")))
+    earlier = Window.partitionBy(label).orderBy("_h", key).rowsBetween(Window.unboundedPreceding, -1)
+    left = F.col("_take") - F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    shares = texts.withColumn("_train", F.least(F.greatest(left, F.lit(0)), F.col("_n"))).select(
+        label, key, F.inline(F.array(F.struct(F.lit(True).alias("in_training"), F.col("_train").alias("_n")),
+                                     F.struct(F.lit(False).alias("in_training"), (F.col("_n") - F.col("_train")).alias("_n")))))
+    parts = (shares.where(F.col("_n") > 0)
+             .withColumn("_from", F.explode(F.sequence(F.lit(0), F.col("_n") - 1, F.lit(copies_per_task))))
+             .hint("rebalance"))
+    copies = F.array_repeat(F.lit(0), F.least(F.col("_n") - F.col("_from"), F.lit(copies_per_task)).cast("int"))
+    return whole.unionByName(parts.select(label, key, "in_training", F.explode(copies)).drop("col"))

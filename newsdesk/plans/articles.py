@@ -20,7 +20,7 @@ from newsdesk.operators.entities import companies_by_url, flatten_entities, tag_
 from newsdesk.operators.filters import drop_incomplete, exclude_publishers, exclude_titles, max_length
 from newsdesk.operators.sampling import sample_exact
 from newsdesk.session import fresh_dir
-from newsdesk.sources.files import read_partitioned, write_partitioned
+from newsdesk.sources.files import read_partitioned, replace_period
 from newsdesk.sources.tables import read_table
 
 ARTICLE_COLUMNS = ["article_title", "url", "article_text", "press", "issue_date"]
@@ -59,16 +59,14 @@ INGESTED_TABLE = T.StructType([
 ])
 
 
-def write_ingested(typed: DataFrame, root: str, file_day_col=None) -> None:
-    """Write typed rows partitioned by file day and section.
+def write_ingested(typed: DataFrame, root: str, day: str) -> None:
+    """Write the typed rows of one file day, in one folder per section.
 
-    A rerun of a day replaces exactly that day's partitions.  The section is
-    also kept as a data column so that empty and null sections survive the
-    round trip unchanged.
+    A rerun replaces the day with all its sections.  The section is also kept
+    as a data column so that empty and null sections survive the round trip
+    unchanged.
     """
-    day = file_day_col if file_day_col is not None else F.col("file_day")
-    out = typed.withColumn("file_day", day).withColumn("section_part", F.col("section"))
-    write_partitioned(out, root, ["file_day", "section_part"])
+    replace_period(typed.withColumn("section_part", F.col("section")), root, "file_day", day, ["section_part"])
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -81,7 +79,7 @@ def ingest_daily_articles_job(spark, tables_dir, file_day=config.INGEST_FILE_DAY
     root = root or fresh_dir(spark, "ingested-articles")
     day = file_day_key(to_date_value(file_day))
     typed = ingest_daily_articles(read_table(spark, tables_dir, "news_articles"), file_day)
-    write_ingested(typed, root, F.lit(day))
+    write_ingested(typed, root, day)
     return read_ingested(spark, root).where(F.col("file_day") == day).select(*INGESTED_COLUMNS)
 
 
@@ -112,12 +110,6 @@ def cleanse_articles_job(spark, tables_dir):
     return cleansed_from_raw(read_table(spark, tables_dir, "news_articles"))
 
 
-def publish_cleansed(cleansed: DataFrame, root: str) -> None:
-    """Write the cleansed table partitioned by issue date, replacing the
-    partitions it contains (a full rebuild replaces them all)."""
-    write_partitioned(cleansed, root, ["issue_date"])
-
-
 # ---------------------------------------------------------------- daily article feed
 
 def industry_articles_between(classified: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -229,11 +221,6 @@ def scrape_articles_job(spark, tables_dir):
     return scrape_articles(read_table(spark, tables_dir, "news_pages"))
 
 
-def publish_scraped(scraped: DataFrame, root: str) -> None:
-    """Daily files per section: rerunning a day replaces that day's files."""
-    write_partitioned(scraped.withColumn("section", url_section("url")), root, ["issue_date", "section"])
-
-
 def extract_links(pages: DataFrame) -> DataFrame:
     """Article links of listing pages in page order."""
     return _ok_pages(pages, "listing").mapInPandas(html.link_batches, html.LINKS_SCHEMA)

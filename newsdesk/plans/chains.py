@@ -12,9 +12,9 @@ from newsdesk.plans.articles import (ARTICLE_COLUMNS, cleanse_articles, industry
                                      scrape_articles)
 from newsdesk.plans.keyword_reports import keyword_history, trending_keywords
 from newsdesk.plans.models import assign_keywords, classify_articles, load_or_train
-from newsdesk.plans.publishing import publish_report
+from newsdesk.plans.publishing import day_before, publish_report
 from newsdesk.session import fresh_dir, materialize
-from newsdesk.sources.files import write_partitioned
+from newsdesk.sources.files import replace_table
 from newsdesk.sources.tables import read_table
 
 
@@ -34,13 +34,14 @@ def daily_news_chain_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY, out
     first, last = classified.agg(F.min("issue_date"), F.max("issue_date")).first()
     one = dt.timedelta(days=1)
     feed = industry_articles_backfill(classified, (first or config.SPAN_FIRST_DAY) + one, (last or config.SPAN_LAST_DAY) + one)
-    write_partitioned(feed, os.path.join(out_root, "industry_article_list"), ["issue_date"])
+    published = replace_table(feed, os.path.join(out_root, "industry_article_list"), ["issue_date"])
 
     keywords = materialize(assign_keywords(classified))
-    publish_report(trending_keywords(keywords, as_of), os.path.join(out_root, "trend_keyword_list"), "from_date")
-    publish_report(keyword_history(keywords, as_of), os.path.join(out_root, "month_keyword_list"), "input_date")
+    publish_report(trending_keywords(keywords, as_of), os.path.join(out_root, "trend_keyword_list"), "from_date",
+                   day_before(as_of))
+    publish_report(keyword_history(keywords, as_of), os.path.join(out_root, "month_keyword_list"), "input_date",
+                   day_before(as_of))
 
-    published = spark.read.parquet(os.path.join(out_root, "industry_article_list"))
     # An article has one keyword, however many rows its URL has.
     return published.join(keywords.select("url", "keyword").distinct(), "url", "left").select(
-        "industry_name", "url", F.col("issue_date").cast("date"), "article_title", "press", "keyword")
+        "industry_name", "url", "issue_date", "article_title", "press", "keyword")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from newsdesk import config
 from newsdesk.functions.codes import code_prefix, industry_class, industry_name, pad_code
-from newsdesk.functions.dates import (add_months, day_lit, month_end, month_key, month_start,
+from newsdesk.functions.dates import (add_months, day_lit, month_key, month_start,
                                       month_of_text, month_start_of_key, month_text, to_date_value)
 from newsdesk.functions.json import json_object
 from newsdesk.functions.numeric import growth_rate
@@ -132,18 +132,17 @@ def _snapshots(master: DataFrame, quotes: DataFrame, session_by_month: DataFrame
 
     ``session_by_month`` has ``reg_month`` and ``last_session`` with at most
     one row per month of the requested span (callers build it from a month
-    sequence or a single global aggregate), so its size is bounded by the
-    span and it is broadcast; the quotes are filtered by it before any
-    shuffle.
+    sequence or a single global aggregate).  It is fetched first, so that its
+    days are a filter of the scan and other days' quotes are never read.
     """
-    filing = F.broadcast(session_by_month.where(F.col("last_session").isNotNull()))
-    # Keep only filing-session quotes before removing repeats, so the shuffle
-    # carries month-end days only, not the whole quote history.
-    session_days = filing.select(F.col("last_session").alias("trade_date")).distinct()
-    day_quotes = (quotes.select("trade_date", pad_code("stock_code").alias("stock_code"), "market_cap")
-                  .join(F.broadcast(session_days), "trade_date", "left_semi")
+    months = session_by_month.where(F.col("last_session").isNotNull()).collect()
+    filing = quotes.sparkSession.range(1).select(F.inline(F.array(*[
+        F.struct(F.lit(m["reg_month"]), F.lit(m["last_session"])) for m in months
+    ]).cast("array<struct<reg_month:string,last_session:date>>")))
+    day_quotes = (quotes.where(F.col("trade_date").isin([m["last_session"] for m in months]))
+                  .select("trade_date", pad_code("stock_code").alias("stock_code"), "market_cap")
                   .distinct()
-                  .join(filing, F.col("trade_date") == F.col("last_session"), "inner"))
+                  .join(F.broadcast(filing), F.col("trade_date") == F.col("last_session"), "inner"))
     return (day_quotes.join(bounded_broadcast(unique_master(master)), "stock_code", "inner")
             .select(*SNAPSHOT_COLUMNS))
 
@@ -155,7 +154,6 @@ def market_cap_snapshot(master: DataFrame, quotes: DataFrame, sessions: DataFram
     session = (sessions.where(F.col("session_date") <= day_lit(day))
                .agg(F.max("session_date").alias("last_session"))
                .select(F.lit(month_text(day)).alias("reg_month"), "last_session"))
-    quotes = quotes.where(F.col("trade_date") <= day_lit(day))
     return _snapshots(master, quotes, session)
 
 
@@ -163,7 +161,6 @@ def market_cap_history(master: DataFrame, quotes: DataFrame, sessions: DataFrame
                        first_month=dt.date(2021, 1, 1), last_month=dt.date(2022, 12, 1)) -> DataFrame:
     """Month-end snapshots for every month of the span, in one job."""
     first, last = month_start(to_date_value(first_month)), month_start(to_date_value(last_month))
-    quotes = quotes.where(F.col("trade_date") <= day_lit(month_end(last)))
     return _snapshots(master, quotes, month_end_sessions(sessions, first, last))
 
 
@@ -261,7 +258,7 @@ def growth_from_quotes(master: DataFrame, quotes: DataFrame, sessions: DataFrame
         F.struct(F.lit(prev_month).alias("reg_month"), F.col("prev").alias("last_session")))).alias("f")
     ).select("f.*")
     # One pass over the quotes for both months; read twice below.
-    snaps = materialize(_snapshots(master, quotes.where(F.col("trade_date") <= day_lit(day)), filing))
+    snaps = materialize(_snapshots(master, quotes, filing))
     cur = snaps.where(F.col("reg_month") == cur_month)
     prev = snaps.where(F.col("reg_month") == prev_month)
     prev_one = (prev.groupBy("corp_name", "industry_name")

@@ -21,6 +21,7 @@ from newsdesk import config
 from newsdesk.functions.dates import (add_months, day_key, day_lit, month_end, month_key,
                                       month_start, to_date_value)
 from newsdesk.operators.filters import trailing_month
+from newsdesk.operators.joins import bounded_broadcast
 from newsdesk.operators.periods import month_grid
 from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, top_k_per_group
 from newsdesk.session import materialize
@@ -101,19 +102,22 @@ def trending_backfill(keyword_articles: DataFrame, first_as_of=dt.date(2021, 2,
                        "keyword", "keyword_count", "trend_rank")
 
 
-def _history(keyword_articles: DataFrame, pairs: DataFrame, months: int) -> DataFrame:
+def _history(keyword_articles: DataFrame, pairs: DataFrame, months: int, first_as_of: dt.date,
+             last_as_of: dt.date) -> DataFrame:
     """Zero-filled monthly counts of each run's pairs over its ``months``
     complete months before the run's month.  ``pairs`` holds
-    ``as_of, industry_name, keyword``; a null key matches nothing."""
+    ``as_of, industry_name, keyword`` of the runs ``first_as_of`` to
+    ``last_as_of``; a null key matches nothing."""
     span = pairs.withColumn("_first", F.add_months(F.trunc("as_of", "month"), -months)).withColumn(
         "_last", F.add_months(F.trunc("as_of", "month"), -1))
     grid = month_grid(span, "_first", "_last").drop("_first", "_last")
-    # At most k pairs per industry and run: adaptive execution broadcasts it
-    # from its runtime size, without computing the trending report twice.
+    # At most k pairs per industry and run, so rows are dropped where they are
+    # read and only counts are shuffled.
     wanted = pairs.select(*KEYS).where(
         F.col("industry_name").isNotNull() & F.col("keyword").isNotNull()).distinct()
-    rows = (_rows(keyword_articles).where(F.col("issue_date").isNotNull())
-            .join(wanted, KEYS, "left_semi"))
+    rows = _in_days(_rows(keyword_articles), add_months(month_start(first_as_of), -months),
+                    month_end(add_months(month_start(last_as_of), -1)))
+    rows = rows.join(bounded_broadcast(wanted), KEYS, "left_semi")
     counts = _count(rows.withColumn("month", F.trunc("issue_date", "month")), *KEYS, "month")
     out = grid.join(counts, [*KEYS, "month"], "left")
     return out.select("keyword", month_key("month").alias("reg_month"), "industry_name",
@@ -126,7 +130,7 @@ def keyword_history(keyword_articles: DataFrame, as_of, months: int = 12, k: int
     month for every pair of the trending report of ``as_of``."""
     day = to_date_value(as_of)
     pairs = trending_keywords(keyword_articles, day, k).select(F.lit(day).alias("as_of"), *KEYS)
-    return _history(keyword_articles, materialize(pairs), months)
+    return _history(keyword_articles, materialize(pairs), months, day, day)
 
 
 def keyword_history_backfill(keyword_articles: DataFrame, first_as_of=dt.date(2022, 1, 1),
@@ -134,7 +138,8 @@ def keyword_history_backfill(keyword_articles: DataFrame, first_as_of=dt.date(20
     """The history report for the first day of every month in the range."""
     runs = _trending_runs(keyword_articles, to_date_value(first_as_of), to_date_value(last_as_of), k,
                           run_filter=F.dayofmonth("as_of") == 1)
-    return _history(keyword_articles, materialize(runs.select("as_of", *KEYS)), months)
+    return _history(keyword_articles, materialize(runs.select("as_of", *KEYS)), months,
+                    to_date_value(first_as_of), to_date_value(last_as_of))
 
 
 def _ranked_months(counts: DataFrame, k: int) -> DataFrame:
@@ -169,10 +174,11 @@ def keyword_change_backfill(keyword_articles: DataFrame, first_month=dt.date(202
     first, last = month_start(to_date_value(first_month)), month_start(to_date_value(last_month))
     # Read four times below; computed once so the input is scanned once.
     counts = materialize(month_counts(keyword_articles, add_months(first, -1), last))
-    current = _ranked_months(counts.where(F.col("month") >= day_lit(first)), k)
+    current = materialize(_ranked_months(counts.where(F.col("month") >= day_lit(first)), k))
     previous = counts.select(F.add_months("month", 1).alias("month"), *KEYS, "keyword_count")
-    matched = previous.join(current.select("month", *KEYS), ["month", *KEYS], "inner")
-    prev_rank = rank_of_selected(matched, previous, ["month", "industry_name"], "keyword",
+    # At most k rows per industry and month, so the previous counts stay where they are.
+    matched = materialize(previous.join(bounded_broadcast(current.select("month", *KEYS)), ["month", *KEYS], "inner"))
+    prev_rank = rank_of_selected(bounded_broadcast(matched), previous, ["month", "industry_name"], "keyword",
                                  "keyword_count", "prev_rank")
     prev = matched.withColumnRenamed("keyword_count", "prev_count").join(
         prev_rank, ["month", *KEYS], "inner")

@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from newsdesk import config
 from newsdesk.functions.codes import OTHER_INDUSTRY
+from newsdesk.functions.hashing import sample_hash
 from newsdesk.operators import classifier as clf
 from newsdesk.operators import keywords as kw
 from newsdesk.operators.filters import drop_incomplete
+from newsdesk.operators.joins import bounded_broadcast
+from newsdesk.operators.ranking import top_k_per_group
 from newsdesk.operators.sampling import mark_training_rows, sample_per_group
 from newsdesk.plans.articles import ARTICLE_COLUMNS, CLASSIFIED_COLUMNS, cleanse_articles_job
 from newsdesk.session import fresh_dir, materialize, path_exists
@@ -63,7 +66,7 @@ def train_and_evaluate(labelled: DataFrame, model_path: str, fraction: float = 0
 
     The metrics are also stored beside the model (``<model_path>_metrics``).
     """
-    split = materialize(split_training(labelled, fraction, seed))
+    split = split_training(labelled, fraction, seed)
     train = split.where("in_training").select(*TRAINING_COLUMNS)
     model = clf.save_model(clf.fit_classifier(train), model_path)
     # Both parts are scored in one pass over the split.
@@ -114,12 +117,14 @@ def class_probabilities_job(spark, tables_dir, model_path: str | None = None):
 def keyword_sample(classified: DataFrame, n: int = 100, seed: str = config.SAMPLE_SEED) -> DataFrame:
     """Up to ``n`` complete, non-catch-all articles per (day, industry),
     chosen by the hash of their URL; exact repeated rows count once."""
-    rows = drop_incomplete(classified.select(*CLASSIFIED_COLUMNS))
-    # The sampler reads its input twice (bucket sizes, then candidates), so
-    # the deduplicated rows are computed once.
-    rows = materialize(rows.where(F.col("industry_name") != OTHER_INDUSTRY).distinct())
-    return sample_per_group(rows, ["issue_date", "industry_name"], "url", n, seed,
-                            tiebreak=["article_title", "article_text", "press"]).select(*CLASSIFIED_COLUMNS)
+    rows = drop_incomplete(classified.select(*CLASSIFIED_COLUMNS)).where(F.col("industry_name") != OTHER_INDUSTRY)
+    # The first n URLs of a group hold its first n rows, so only their bodies are fetched.
+    groups = ["issue_date", "industry_name"]
+    urls = materialize(rows.select(*groups, "url").distinct())
+    picked = materialize(sample_per_group(urls, groups, "url", n, seed))
+    fetched = rows.join(bounded_broadcast(picked), [*groups, "url"], "left_semi").distinct()
+    order = [sample_hash("url", seed), *[F.col(c) for c in ("url", "article_title", "article_text", "press")]]
+    return top_k_per_group(fetched, groups, order, n).select(*CLASSIFIED_COLUMNS)
 
 
 def keyword_sample_job(spark, tables_dir):

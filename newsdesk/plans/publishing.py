@@ -20,7 +20,7 @@ from newsdesk.functions.dates import add_months, month_start, month_text, to_dat
 from newsdesk.plans.keyword_reports import (MONTH_RANK_COLUMNS, TRENDING_COLUMNS, monthly_keyword_rank,
                                             trending_keywords)
 from newsdesk.session import fresh_dir
-from newsdesk.sources.files import read_partitioned, write_partitioned
+from newsdesk.sources.files import read_partitioned, replace_period
 from newsdesk.sources.tables import read_table
 
 S, L, I = T.StringType(), T.LongType(), T.IntegerType()
@@ -32,9 +32,10 @@ MONTH_RANK_TABLE = T.StructType([T.StructField("industry_name", S), T.StructFiel
                                  T.StructField("reg_month", S)])
 
 
-def publish_report(report: DataFrame, folder: str, period_col: str) -> None:
-    """Write ``report`` into ``folder``, replacing only its own periods."""
-    write_partitioned(report, folder, [period_col])
+def publish_report(report: DataFrame, folder: str, period_col: str, period: str) -> None:
+    """Write ``report``, the rows of one ``period``, into ``folder``; a rerun
+    replaces that period, also when the report has become empty."""
+    replace_period(report, folder, period_col, period)
 
 
 def read_trending(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,13 +47,17 @@ def read_month_rank(spark: SparkSession, folder: str, reg_month: str | None = No
     return df.where(F.col("reg_month") == reg_month) if reg_month else df
 
 
+def day_before(day) -> str:
+    return (to_date_value(day) - dt.timedelta(days=1)).isoformat()
+
+
 def publish_trending_days(spark: SparkSession, tables_dir: str, days: Sequence, folder: str) -> DataFrame:
     """Publish the trending report of each day in ``days``, in order, into
     ``folder`` and return the folder's contents.  A day listed twice is a
     rerun and replaces its first publication."""
     keyword_articles = read_table(spark, tables_dir, "keyword_articles")
     for day in days:
-        publish_report(trending_keywords(keyword_articles, day), folder, "from_date")
+        publish_report(trending_keywords(keyword_articles, day), folder, "from_date", day_before(day))
     return read_trending(spark, folder)
 
 
@@ -81,7 +86,8 @@ def read_previous_report_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY,
     keyword_articles = read_table(spark, tables_dir, "keyword_articles")
     previous_day = add_months(month_start(day), -1)
     for run in (previous_day, day):
-        publish_report(monthly_keyword_rank(keyword_articles, run), folder, "reg_month")
+        publish_report(monthly_keyword_rank(keyword_articles, run), folder, "reg_month",
+                       month_text(add_months(month_start(run), -1)))
     current_month = month_text(add_months(month_start(day), -1))
     previous_month = month_text(add_months(month_start(day), -2))
     return compare_with_previous(read_month_rank(spark, folder, current_month),
@@ -120,11 +126,16 @@ def build_reports(classified: DataFrame, keyword_articles: DataFrame, monthly_ca
     }
 
 
-def publish_reports(reports: dict[str, DataFrame], root: str) -> None:
-    """Write each report into ``root/<report>`` partitioned by its period;
-    a rerun replaces that period only."""
+def publish_reports(reports: dict[str, DataFrame], root: str, as_of) -> None:
+    """Write each report of ``as_of`` into ``root/<report>`` under its period;
+    a rerun replaces that period only.  Daily reports are filed under the day
+    before, keyword reports of a month under the month before."""
+    day = to_date_value(as_of)
+    last_month = month_text(add_months(month_start(day), -1))
+    months = {"month_rank_keyword_list": last_month, "compare_keyword_list": last_month,
+              "industry_corp_list": month_text(day), "growth_corp_list": month_text(day)}
     for name, df in reports.items():
-        publish_report(df, f"{root}/{name}", REPORT_PERIODS[name])
+        publish_report(df, f"{root}/{name}", REPORT_PERIODS[name], months.get(name, day_before(day)))
 
 
 def delivered_periods(spark: SparkSession, root: str, schemas: dict[str, T.StructType]) -> DataFrame:
@@ -147,6 +158,6 @@ def publish_reports_files_job(spark, tables_dir, as_of=config.COMPANY_REPORT_DAY
     reports = build_reports(read_table(spark, tables_dir, "classified_articles"),
                             read_table(spark, tables_dir, "keyword_articles"),
                             read_table(spark, tables_dir, "monthly_caps"), as_of)
-    publish_reports(reports, root)
-    publish_reports(reports, root)
+    publish_reports(reports, root, as_of)
+    publish_reports(reports, root, as_of)
     return delivered_periods(spark, root, {name: df.schema for name, df in reports.items()})

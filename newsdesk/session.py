@@ -47,14 +47,17 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the whole cluster for checkpoints and job outputs.
 
-    It is the session's ``spark.checkpoint.dir``.  Only when that setting is
-    absent (a local run) is a fresh temporary folder created and registered.
+    It is the session's ``spark.checkpoint.dir``.  Without that setting, a
+    local run gets a new temporary folder and a cluster run fails, as its
+    executors could not see such a folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         jdir = spark.sparkContext.getCheckpointDir()
         path = jdir if jdir else None
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         path = tempfile.mkdtemp(prefix="newsdesk-")
     spark.sparkContext.setCheckpointDir(path)
     return path

@@ -3,6 +3,7 @@ responses and partitioned Parquet tables."""
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, date_format:
             .option("mode", "PERMISSIVE").csv(path))
 
 
-def read_csv_dir(spark: SparkSession, folder: str, schema: T.StructType, header: bool = False) -> DataFrame:
-    """Every ``*.csv`` file of a folder as one table."""
-    return (spark.read.schema(schema).option("header", header).option("pathGlobFilter", "*.csv")
-            .csv(folder))
-
-
 def read_delimited_lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """Lines split on commas without quoting; the first ``len(names)`` fields,
     null where a line is short.  Trailing white space is removed first."""
@@ -39,13 +34,27 @@ def read_registry_xml(spark: SparkSession, path: str, row_tag: str = "list",
             .schema(schema or CORP_REGISTRY).load(path))
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Stored JSON responses, one object per line, decoded with a fixed schema."""
-    return spark.read.schema(schema).json(path)
+# Quotes are doubled inside quoted fields; white space, line breaks and empty text survive.
+CSV_FORMAT = {"escape": '"', "emptyValue": "", "lineSep": "\n", "dateFormat": "yyyy-MM-dd",
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
+def write_daily_csv(df: DataFrame, path: str, day_col: str, rows_per_file: int = 200_000) -> None:
+    """Headerless CSV files in one folder per day, all columns in the files.
+
+    Null is an empty field and empty text is ``""``.  A file with line breaks
+    inside fields is read by one task, so ``rows_per_file`` bounds its size.
+    Writing again replaces the files.
+    """
+    (df.withColumn("_day", F.col(day_col)).hint("rebalance", "_day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").options(**CSV_FORMAT | {"emptyValue": '""'})
+     .option("maxRecordsPerFile", rows_per_file).partitionBy("_day").csv(path))
 
 
-def write_csv(df: DataFrame, path: str, header: bool = False, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).option("header", header).csv(path)
+def read_daily_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of :func:`write_daily_csv`, unchanged."""
+    return (spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", True).csv(path)
+            .select(*schema.fieldNames()))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -59,6 +68,30 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: Sequence[str]) -
      .partitionBy(*partition_cols).parquet(path))
 
 
+def replace_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> DataFrame:
+    """Store ``df`` as the whole table at ``path`` and return the stored rows.
+
+    Periods that ``df`` no longer holds disappear.  Each period gets one file,
+    or several where it is large.
+    """
+    out = df.hint("rebalance", *partition_cols) if partition_cols else df
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(path))
+    return read_partitioned(df.sparkSession, path, df.schema).select(*df.columns)
+
+
+def replace_period(df: DataFrame, path: str, period_col: str, value, partition_cols: Sequence[str] = ()) -> None:
+    """Store ``df``, the rows of one period, in that period's folder of the table at ``path``.
+
+    The folder is replaced as a whole, also when ``df`` is empty or has lost
+    some of its ``partition_cols``; other periods stay untouched.
+    """
+    out = df.drop(period_col)
+    out = out.hint("rebalance", *partition_cols) if partition_cols else out
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(os.path.join(path, f"{period_col}={value}")))
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a partitioned table with an explicit schema (partition
     columns included), so partition values are never re-typed."""

@@ -131,7 +131,7 @@ def test_split_with_hot_copies(spark):
     # One text copied onto a third of all rows of its class, plus distinct texts.
     rows = [("hot", 0)] * 300 + [(f"t{i}", 0) for i in range(600)] + [(f"u{i}", 1) for i in range(7)]
     df = spark.createDataFrame(rows, "news_text string, induty_code int")
-    marked = mark_training_rows(df, "induty_code", "news_text", 0.8, copy_slots=16)
+    marked = mark_training_rows(df, "induty_code", "news_text", 0.8, copies_per_task=16)
     sizes = {r.induty_code: r.n for r in marked.where("in_training").groupBy("induty_code").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     assert sizes == {0: 720, 1: 5}
