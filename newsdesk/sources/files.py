@@ -53,7 +53,9 @@ def write_daily_csv(df: DataFrame, path: str, day_col: str, rows_per_file: int =
 
 def read_daily_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The rows of :func:`write_daily_csv`, unchanged."""
-    return (spark.read.schema(schema).options(**CSV_FORMAT).option("multiLine", True).csv(path)
+    # What an empty field stands for; left at "", it would turn empty text into null.
+    # This code point is never a character.
+    return (spark.read.schema(schema).options(**CSV_FORMAT, nullValue="\uffff").option("multiLine", True).csv(path)
             .select(*schema.fieldNames()))
 
 
