@@ -230,6 +230,25 @@ def extract_links_job(spark, tables_dir):
     return extract_links(read_table(spark, tables_dir, "news_pages"))
 
 
+def recrawl_list(pages: DataFrame, news_articles: DataFrame) -> DataFrame:
+    """Articles that listing pages link to but that were never scraped.
+
+    An article counts as scraped if its URL is among ``news_articles`` or the
+    successfully fetched article pages.  Each comes with the number of
+    listing pages that link to it and when they were first and last fetched.
+    """
+    links = extract_links(pages).where(F.col("article_url") != "").select("page_id", "article_url").distinct()
+    scraped = news_articles.select("url").union(_ok_pages(pages, "article").select("url"))
+    missing = links.join(scraped, F.col("article_url") == F.col("url"), "left_anti")
+    return missing.join(pages.select("page_id", "fetched_at"), "page_id").groupBy("article_url").agg(
+        F.count("*").alias("n_pages"), F.min("fetched_at").alias("first_listed_at"),
+        F.max("fetched_at").alias("last_listed_at"))
+
+
+def recrawl_list_job(spark, tables_dir):
+    return recrawl_list(read_table(spark, tables_dir, "news_pages"), read_table(spark, tables_dir, "news_articles"))
+
+
 def listing_pages(pages: DataFrame, list_url: str = PORTAL_LIST_URL) -> DataFrame:
     """Listing-page requests for each (day, section, subsection) that has a
     stored pager page (``page=300``): pages 1 to the last page it names."""

@@ -91,6 +91,20 @@ def company_master(registry: DataFrame, profiles: DataFrame,
         cls.alias("main_indus_code"), industry_name(cls).alias("main_indus_name"))
 
 
+def relisted_duplicates(registry: DataFrame, profiles: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Corp codes to leave out of the master: older listings of a company.
+
+    Companies that share a stock name are one company listed repeatedly; the
+    listing quoted last stays (ties: the greatest corp code).
+    """
+    master = company_master(registry, profiles, excluded=()).where(F.trim("stock_name") != "")
+    last = quotes.groupBy(pad_code("stock_code").alias("stock_code")).agg(F.max("trade_date").alias("last_quoted"))
+    listings = master.select("corp_code", "stock_name", "stock_code").join(last, "stock_code", "left")
+    kept = listings.groupBy("stock_name").agg(F.max(F.struct("last_quoted", "corp_code"))["corp_code"].alias("kept_corp_code"))
+    return listings.join(kept, "stock_name").where(F.col("corp_code") != F.col("kept_corp_code")).select(
+        "corp_code", "stock_name", "last_quoted", "kept_corp_code")
+
+
 # ---------------------------------------------------------------- calendar
 
 def last_trading_day(sessions: DataFrame, first_day=config.SPAN_FIRST_DAY,
@@ -292,6 +306,10 @@ def parse_profiles_job(spark, tables_dir):
     return parse_profiles(read_table(spark, tables_dir, "company_profiles")).drop("payload")
 
 
+def relisted_duplicates_job(spark, tables_dir):
+    return relisted_duplicates(*_tables(spark, tables_dir, "corp_registry", "company_profiles", "daily_quotes"))
+
+
 def name_frequencies_job(spark, tables_dir):
     return name_frequencies(read_table(spark, tables_dir, "company_profiles"))
 
