@@ -4,7 +4,8 @@ A vocabulary learned from ordinary prose covers ordinary prose with few,
 varied tokens.  Symbol noise, capitals, foreign scripts and endless
 repetition need more tokens per character, bytes instead of tokens, or few
 different tokens.  A text is rejected if one of these measures lies outside
-the band of its language, or of its script where the language has none.
+the band of its language, or of its script where the language has none.  Of
+each group of near copies one text counts for the bands.
 """
 
 from __future__ import annotations
@@ -21,12 +22,12 @@ from pyspark.sql import functions as F
 from newsdesk.llm import words as W
 from newsdesk.llm.tokens import UnitCache
 from newsdesk.operators.joins import bounded_broadcast
-from newsdesk.session import fresh_dir
+from newsdesk.session import fresh_dir, materialize
 from newsdesk.sources.tables import table_path
 
 PIECES = "piece_bpe_32k.model"
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
-            "chars_per_token double, byte_share double, token_entropy double, script string")
+            "chars_per_token double, byte_share double, token_entropy double, script string, family long")
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -78,11 +79,16 @@ def measure(texts: pa.Array, fert: Fertility) -> dict[str, np.ndarray]:
     again[np.unique(lines, return_index=True)[1]] = 0
 
     # Words inside three-word windows that occur twice or more in their text.
-    repeated = np.zeros(len(starts), bool)
+    # The smallest window hash of a text is most likely that of its near copies too.
+    repeated, family = np.zeros(len(starts), bool), np.zeros(len(texts), np.uint64)
     if len(starts) > 2:
         inside = texts_of[2:] == texts_of[:-2]
         a, b, c = hashes[:-2][inside], hashes[1:-1][inside], hashes[2:][inside]
-        windows = W.in_groups(W.mixed(W.mixed(a) + b * np.uint64(3)) + c * np.uint64(5), texts_of[2:][inside])
+        windows, window_text = W.mixed(W.mixed(a) + b * np.uint64(3)) + c * np.uint64(5), texts_of[2:][inside]
+        filled, begin = np.unique(window_text, return_index=True)
+        if len(filled):
+            family[filled] = np.minimum.reduceat(W.mixed(windows), begin)
+        windows = W.in_groups(windows, window_text)
         _, back, many = np.unique(windows, return_inverse=True, return_counts=True)
         place = np.flatnonzero(inside)[many[back] > 1]
         for shift in range(3):
@@ -105,7 +111,8 @@ def measure(texts: pa.Array, fert: Fertility) -> dict[str, np.ndarray]:
             "n_dup_lines": np.bincount(line_text, again, len(texts)).astype(np.int64),
             "n_repeat_words": _per_text(first, repeated.astype(np.int64)), "n_tokens": n_tokens,
             "chars_per_token": chars / some, "byte_share": _per_text(token_at, fert.is_byte[ids].astype(np.int64)) / some,
-            "token_entropy": entropy, "script": np.where(high > chars, "other", "latin")}
+            "token_entropy": entropy, "script": np.where(high > chars, "other", "latin"),
+            "family": family.view(np.int64)}
 
 
 def measured(docs: DataFrame, pieces: str = PIECES) -> DataFrame:
@@ -131,15 +138,22 @@ def measured(docs: DataFrame, pieces: str = PIECES) -> DataFrame:
 ENTROPY_WIDTH = 6.0
 CHARS_WIDTH = 12.0
 BYTES_WIDTH, LEAST_BYTES = 12.0, 0.1
+# Half interquartile ranges count as this at least, which is what the most even
+# classes of ordinary prose have.
+LEAST_SPREAD = {"chars_per_token": 0.01, "byte_share": LEAST_BYTES / BYTES_WIDTH, "token_entropy": 0.03}
 BAND_TEXTS = 30
 
 
+def _references(texts: DataFrame) -> DataFrame:
+    """One text of each group of near copies that pass the base rules."""
+    one = F.min(F.struct("size_class", *LEAST_SPREAD)).alias("one")
+    return materialize(texts.where(~F.col("base_failed")).groupBy("lang", "script", "family").agg(one).select("lang", "script", "one.*"))
+
+
 def _bands(texts: DataFrame, group: str) -> DataFrame:
     """Quartiles of the measures among texts of one group and length class."""
-    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{group}_{m}")
-                 for m in ("chars_per_token", "byte_share", "token_entropy")]
-    return (texts.where(F.col("n_tokens") > 0).groupBy(group, "size_class")
-            .agg(F.count("*").alias("texts"), *quartiles)
+    quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{group}_{m}") for m in LEAST_SPREAD]
+    return (texts.groupBy(group, "size_class").agg(F.count("*").alias("texts"), *quartiles)
             .where(F.col("texts") >= (BAND_TEXTS if group == "lang" else 1)).drop("texts"))
 
 
@@ -151,21 +165,20 @@ def judge(texts: DataFrame) -> DataFrame:
     texts given: those of the same language and about the same length, or of
     the same script if the language has fewer than 30 such texts.
     """
-    texts = texts.withColumn("size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"))
-    placed = (texts.join(bounded_broadcast(_bands(texts, "lang")), ["lang", "size_class"], "left")
-              .join(bounded_broadcast(_bands(texts, "script")), ["script", "size_class"], "left"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    texts = texts.withColumns({"size_class": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"), "base_failed": failed})
+    references = _references(texts)
+    placed = (texts.join(bounded_broadcast(_bands(references, "lang")), ["lang", "size_class"], "left")
+              .join(bounded_broadcast(_bands(references, "script")), ["script", "size_class"], "left"))
 
     def away(name: str):
-        """Distance from the median in half interquartile ranges, and plainly."""
+        """Distance from the median in half interquartile ranges."""
         band = F.coalesce(F.col(f"lang_{name}"), F.col(f"script_{name}"))
-        off = F.col(name) - band[1]
-        return off / F.greatest((band[2] - band[0]) / 2, F.lit(1e-3)), off
+        return (F.col(name) - band[1]) / F.greatest((band[2] - band[0]) / 2, F.lit(LEAST_SPREAD[name]))
 
-    chars, (high, more), low = away("chars_per_token")[0], away("byte_share"), away("token_entropy")[0]
-    outside = (F.abs(chars) > CHARS_WIDTH) | ((high > BYTES_WIDTH) & (more > LEAST_BYTES)) | (low < -ENTROPY_WIDTH)
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return (placed.withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & ~F.coalesce(outside, F.lit(False)))
+    outside = ((F.abs(away("chars_per_token")) > CHARS_WIDTH) | (away("byte_share") > BYTES_WIDTH)
+               | (away("token_entropy") < -ENTROPY_WIDTH))
+    return (placed.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(outside, F.lit(False)))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
                     "n_tokens", "chars_per_token", "byte_share", "token_entropy", "lang", "script"))
 

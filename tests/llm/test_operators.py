@@ -8,6 +8,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +129,34 @@ def test_quality_counts(docs, folder):
         assert not (failed and row[7])
 
 
+def measured_texts(spark, groups):
+    """Made-up measures: ``(texts, tokens, entropy, its spread, near copies?, quality label)`` for each group."""
+    rng, rows = np.random.default_rng(5), []
+    for n, tokens, entropy, spread, copies, label in groups:
+        for _ in range(n):
+            i = len(rows)
+            rows.append((i, 200, 0, tokens, 4 + rng.normal(0, spread / 3), 0.0, entropy + rng.normal(0, spread), "en", "latin",
+                         -1 if copies else i, label))
+    table = spark.createDataFrame(rows, "doc_id long, n_words long, n_repeat_words long, n_tokens long, chars_per_token double, "
+                                        "byte_share double, token_entropy double, lang string, script string, family long, quality int")
+    kept = rows_of(quality.judge(table.withColumns({c: F.lit(0) for c in ("word_chars", "n_symbols", "n_dup_lines")}))
+                   .select("doc_id", "kept"))
+    return [kept[i][1] for i in range(len(rows))]
+
+
+def test_many_copies_reject_no_other_text(spark):
+    assert all(measured_texts(spark, [(100, 300, 7.0, 0.1, False, 1), (300, 300, 7.0, 0.001, True, 1)]))
+
+
+def test_near_copies_share_a_family():
+    rng = np.random.default_rng(6)
+    text = [f"word{i}" for i in rng.integers(0, 5000, 200)]
+    copies = [" ".join([*text[:i], "edited", *text[i + 1:]]) for i in range(0, 200, 5)]
+    others = [" ".join(rng.permutation(text)) for _ in range(40)]
+    found = quality.measure(pa.array([*copies, *others, "", "two words"]), quality.fertility(quality.piece_model()))["family"]
+    assert len(set(found[:40].tolist())) <= 4 and len(set(found[40:80].tolist())) == 40
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = {i: [float(x) for x in rng.normal(size=6)] for i in range(60)}
