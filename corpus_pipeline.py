@@ -28,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents within the layout limits and the tokeniser bands of their language."""
-    return only_kept(docs, quality_verdicts(docs, fresh_dir(spark, "quality")))
+    return only_kept(docs, quality_verdicts(docs, spark.read.parquet(table_path(sf_dir, "labels")), fresh_dir(spark, "quality")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,9 @@ A vocabulary learned from ordinary prose covers ordinary prose with few,
 varied tokens.  Symbol noise, capitals, foreign scripts and endless
 repetition need more tokens per character, bytes instead of tokens, or few
 different tokens.  A text is rejected if one of these measures lies outside
-the band of its language, or of its script where the language has none.  Of
-each group of near copies one text counts for the bands.
+the band of its language, or of its script where the language has none.  Bands
+come from texts labelled as good, so they don't depend on how much of the
+corpus is junk, and of each group of near copies one text counts.
 """
 
 from __future__ import annotations
@@ -144,30 +145,42 @@ LEAST_SPREAD = {"chars_per_token": 0.01, "byte_share": LEAST_BYTES / BYTES_WIDTH
 BAND_TEXTS = 30
 
 
-def _references(texts: DataFrame) -> DataFrame:
-    """One text of each group of near copies that pass the base rules."""
+def _references(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """One text of each group of near copies that pass the base rules, and whether it is labelled as good."""
+    good = (labels.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("quality").alias("quality"))
+            .where("quality = 1").select("doc_id", F.lit(True).alias("good")))
     one = F.min(F.struct("size_class", *LEAST_SPREAD)).alias("one")
-    return materialize(texts.where(~F.col("base_failed")).groupBy("lang", "script", "family").agg(one).select("lang", "script", "one.*"))
+    return materialize(texts.where(~F.col("base_failed")).join(good, "doc_id", "left")
+                       .groupBy("lang", "script", F.coalesce("good", F.lit(False)).alias("good"), "family").agg(one)
+                       .select("lang", "script", "good", "one.*"))
 
 
-def _bands(texts: DataFrame, group: str) -> DataFrame:
-    """Quartiles of the measures among texts of one group and length class."""
+def _bands(references: DataFrame, group: str) -> DataFrame:
+    """Quartiles of the measures for each group and length class.
+
+    They come from the good texts of the group, or from all if fewer than
+    :data:`BAND_TEXTS` are good.
+    """
+    known = references.groupBy(group).agg(F.count_if("good").alias("n_good"))
+    texts = references.join(bounded_broadcast(known), group).where(F.col("good") | (F.col("n_good") < BAND_TEXTS))
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{group}_{m}") for m in LEAST_SPREAD]
     return (texts.groupBy(group, "size_class").agg(F.count("*").alias("texts"), *quartiles)
             .where(F.col("texts") >= (BAND_TEXTS if group == "lang" else 1)).drop("texts"))
 
 
-def judge(texts: DataFrame) -> DataFrame:
+def judge(texts: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to the rows of :func:`measured`.
 
     A text fails the base rule with fewer than 50 words, or if over half of
-    its words stand in repeated three-word windows.  The bands come from all
-    texts given: those of the same language and about the same length, or of
-    the same script if the language has fewer than 30 such texts.
+    its words stand in repeated three-word windows.  The bands come from texts
+    that ``labels(doc_id, quality)`` calls good (1): those of the same language and
+    about the same length, or of the same script if the language has fewer
+    than 30 texts.  Where fewer than 30 are labelled as good, all texts of the
+    language or script stand in for them.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     texts = texts.withColumns({"size_class": F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int"), "base_failed": failed})
-    references = _references(texts)
+    references = _references(texts, labels)
     placed = (texts.join(bounded_broadcast(_bands(references, "lang")), ["lang", "size_class"], "left")
               .join(bounded_broadcast(_bands(references, "script")), ["script", "size_class"], "left"))
 
@@ -183,16 +196,18 @@ def judge(texts: DataFrame) -> DataFrame:
                     "n_tokens", "chars_per_token", "byte_share", "token_entropy", "lang", "script"))
 
 
-def quality_verdicts(docs: DataFrame, folder: str, pieces: str = PIECES) -> DataFrame:
+def quality_verdicts(docs: DataFrame, labels: DataFrame, folder: str, pieces: str = PIECES) -> DataFrame:
     """Measures and verdict of every document; the measures are written to ``folder`` first.
 
-    Repeated rows give repeated rows and an empty table gives none.
+    ``labels`` is as in :func:`judge`.  Repeated rows give repeated rows and an
+    empty table gives none.
     """
     texts = measured(docs, pieces)
     texts.write.parquet(folder)
-    return judge(docs.sparkSession.read.schema(texts.schema).parquet(folder))
+    return judge(docs.sparkSession.read.schema(texts.schema).parquet(folder), labels)
 
 
 def quality_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality rules on all documents."""
-    return quality_verdicts(spark.read.parquet(table_path(tables_dir, "documents")), fresh_dir(spark, "quality"))
+    docs, labels = (spark.read.parquet(table_path(tables_dir, name)) for name in ("documents", "labels"))
+    return quality_verdicts(docs, labels, fresh_dir(spark, "quality"))

@@ -115,7 +115,7 @@ def test_licence_expressions(expression, freedom, labels):
 
 
 def test_quality_counts(docs, folder):
-    for d, row in rows_of(quality.quality_verdicts(docs, folder)).items():
+    for d, row in rows_of(quality.quality_verdicts(docs, docs.selectExpr("doc_id", "1 quality"), folder)).items():
         own, seen, again = words(TEXTS[d]), set(), 0
         for line in TEXTS[d].split("\n"):
             if words(line):
@@ -139,7 +139,7 @@ def measured_texts(spark, groups):
                          -1 if copies else i, label))
     table = spark.createDataFrame(rows, "doc_id long, n_words long, n_repeat_words long, n_tokens long, chars_per_token double, "
                                         "byte_share double, token_entropy double, lang string, script string, family long, quality int")
-    kept = rows_of(quality.judge(table.withColumns({c: F.lit(0) for c in ("word_chars", "n_symbols", "n_dup_lines")}))
+    kept = rows_of(quality.judge(table.withColumns({c: F.lit(0) for c in ("word_chars", "n_symbols", "n_dup_lines")}), table)
                    .select("doc_id", "kept"))
     return [kept[i][1] for i in range(len(rows))]
 
@@ -148,6 +148,12 @@ def test_many_copies_reject_no_other_text(spark):
     assert all(measured_texts(spark, [(100, 300, 7.0, 0.1, False, 1), (300, 300, 7.0, 0.001, True, 1)]))
 
 
+def test_common_junk_is_rejected(spark):
+    """More than a third of the texts are junk of one kind; few of them are labelled."""
+    kept = measured_texts(spark, [(200, 300, 7.0, 0.1, False, 1), (110, 300, 5.5, 0.05, False, None), (10, 300, 5.5, 0.05, False, 0)])
+    assert all(kept[:200]) and not any(kept[200:])
+
+
 def test_near_copies_share_a_family():
     rng = np.random.default_rng(6)
     text = [f"word{i}" for i in rng.integers(0, 5000, 200)]
@@ -258,7 +264,7 @@ def test_crossover_places_each_piece_once():
 def test_empty_tables_give_no_rows(spark, tmp_path):
     none, place = no_documents(spark), lambda name: str(tmp_path / name)
     results = [language_model.score_texts(none, F.lit(True), place("a")), token_files.token_files(none, place("b")),
-               licences.scan_licences(none), quality.quality_verdicts(none, place("c")), bpe.round_trip_digests(none),
+               licences.scan_licences(none), quality.quality_verdicts(none, none.selectExpr("doc_id", "1 quality"), place("c")), bpe.round_trip_digests(none),
                near_duplicates.near_duplicates(none, place("d")), packing.pack_documents(none, place("e")),
                toxicity.score_toxicity(none, toxicity.train_chain(none, none.selectExpr("doc_id", "1 toxic", "1 quality")))]
     assert [r.count() for r in results] == [0] * len(results)
