@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk.llm import words as W
@@ -159,13 +159,22 @@ def _bands(references: DataFrame, group: str) -> DataFrame:
     """Quartiles of the measures for each group and length class.
 
     They come from the good texts of the group, or from all if fewer than
-    :data:`BAND_TEXTS` are good.
+    :data:`BAND_TEXTS` are good.  A length class with fewer texts than that takes in the
+    classes next to it, one step at a time to both sides, until it has enough.
+    A group that has too few texts altogether gets no bands.
     """
     known = references.groupBy(group).agg(F.count_if("good").alias("n_good"))
     texts = references.join(bounded_broadcast(known), group).where(F.col("good") | (F.col("n_good") < BAND_TEXTS))
+    classes = texts.groupBy(group, "size_class").agg(F.count("*").alias("texts"))
+    wanted = references.select(group, F.col("size_class").alias("wanted")).distinct()
+    steps = Window.partitionBy(group, "wanted").orderBy(F.abs(F.col("size_class") - F.col("wanted")))
+    nearer = F.coalesce(F.sum("texts").over(steps.rangeBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    taken = (wanted.join(classes, group).withColumns({
+        "nearer": nearer, "all": F.sum("texts").over(Window.partitionBy(group, "wanted"))})
+        .where((F.col("nearer") < BAND_TEXTS) & (F.col("all") >= BAND_TEXTS)).select(group, "size_class", "wanted"))
     quartiles = [F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{group}_{m}") for m in LEAST_SPREAD]
-    return (texts.groupBy(group, "size_class").agg(F.count("*").alias("texts"), *quartiles)
-            .where(F.col("texts") >= (BAND_TEXTS if group == "lang" else 1)).drop("texts"))
+    return materialize(texts.join(bounded_broadcast(materialize(taken)), [group, "size_class"])
+                       .groupBy(group, F.col("wanted").alias("size_class")).agg(*quartiles))
 
 
 def judge(texts: DataFrame, labels: DataFrame) -> DataFrame:

@@ -154,6 +154,11 @@ def test_common_junk_is_rejected(spark):
     assert all(kept[:200]) and not any(kept[200:])
 
 
+def test_longest_text_is_judged(spark):
+    kept = measured_texts(spark, [(200, 300, 7.0, 0.1, False, 1), (1, 9000, 7.0, 0.1, False, 1), (1, 20000, 3.0, 0.1, False, None)])
+    assert all(kept[:201]) and not kept[201]
+
+
 def test_near_copies_share_a_family():
     rng = np.random.default_rng(6)
     text = [f"word{i}" for i in rng.integers(0, 5000, 200)]
