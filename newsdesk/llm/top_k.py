@@ -9,7 +9,9 @@ divided by the number of lists, so each task collects those entries.  Last,
 the remaining partial scores are added for entries whose upper bound still
 reaches the cutoff, which makes their scores exact.
 
-Queries are taken in blocks of bounded size, each against all vectors.
+Queries are taken in blocks of bounded size, each against all vectors.  A
+block's result is written before the next block is read, so only one block is
+held at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsdesk.session import fresh_dir
 from newsdesk.sources.tables import table_path
 
 K = 10
@@ -118,15 +121,16 @@ def _search(vectors: DataFrame, ids: np.ndarray, groups: dict, k: int, cutoffs:
     return vectors.mapInArrow(run, RESULT)
 
 
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, query_block: int = QUERY_BLOCK) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, folder: str, k: int = K, query_block: int = QUERY_BLOCK) -> DataFrame:
     """The ``k`` highest inner products of each query with the other vectors.
 
     Both tables are ``(vec_id, v)`` as :func:`scaled` gives them.  A query is
     compared with all vectors of its length but its own; ties go to the smaller
     ``vec_id``, and a query with fewer than ``k`` others gets them all.  Scores
-    must fit a 64-bit integer.  No query gives no rows.
+    must fit a 64-bit integer.  No query gives no rows.  The blocks' results are
+    written to ``folder``.
     """
-    spark, found, last = vectors.sparkSession, [], None
+    spark, last = vectors.sparkSession, None
     while True:
         rest = queries if last is None else queries.where(F.col("vec_id") > last)
         block = rest.orderBy("vec_id").limit(query_block).collect()
@@ -143,18 +147,15 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = K, query_block: int =
         cutoffs = np.full(len(ids), -(1 << 62), np.int64)
         for r in best.where(F.size("kth") > 0).collect():
             cutoffs[np.searchsorted(ids, r["query_id"])] = r["kth"][0]
-        found.append(_search(vectors, ids, groups, k, cutoffs))
-    if not found:
+        _search(vectors, ids, groups, k, cutoffs).write.mode("append").parquet(folder)
+    if last is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    union = found[0]
-    for more in found[1:]:
-        union = union.union(more)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return (union.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return (spark.read.schema(RESULT).parquet(folder).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
 def top_k_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten nearest vectors for every hundredth embedding."""
     vectors = scaled(spark.read.parquet(table_path(tables_dir, "embeddings")))
-    return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+    return top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0), fresh_dir(spark, "top-k"))

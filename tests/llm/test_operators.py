@@ -168,7 +168,7 @@ def test_near_copies_share_a_family():
     assert len(set(found[:40].tolist())) <= 4 and len(set(found[40:80].tolist())) == 40
 
 
-def test_top_k_equals_brute_force(spark):
+def test_top_k_equals_brute_force(spark, folder):
     rng = np.random.default_rng(2)
     vectors = {i: [float(x) for x in rng.normal(size=6)] for i in range(60)}
     vectors |= {i: vectors[3] for i in range(60, 75)} | {75: None, 76: [1.0, None] * 3, 77: [float("nan")] * 6, 78: [1.0, 2.0], 79: []}
@@ -178,8 +178,11 @@ def test_top_k_equals_brute_force(spark):
     for q in (i for i in whole if i % 3 == 0):
         scores = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q and len(v) == len(whole[q]))
         expected += [(q, rank, i, -s) for rank, (s, i) in enumerate(scores[:10], 1)]
-    found = top_k.top_k(table, table.where("vec_id % 3 = 0"), query_block=7)
+    found = top_k.top_k(table, table.where("vec_id % 3 = 0"), folder, query_block=7)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+    # The result refers to no block of queries, however many there were.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and "Union" not in plan
 
 
 def test_byte_pairs_equal_the_tokeniser(docs):
@@ -274,6 +277,6 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
                toxicity.score_toxicity(none, toxicity.train_chain(none, none.selectExpr("doc_id", "1 toxic", "1 quality")))]
     assert [r.count() for r in results] == [0] * len(results)
     vectors = top_k.scaled(spark.createDataFrame([], "vec_id long, embedding array<float>"))
-    assert top_k.top_k(vectors, vectors).count() == 0
+    assert top_k.top_k(vectors, vectors, place("f")).count() == 0
     talks = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.format_conversations(talks).count() == 0
