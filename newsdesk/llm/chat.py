@@ -47,7 +47,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``score``.  A path's score is the sum over its messages, nulls as 0; ties go
     to the smaller leaf.  A message whose parent is missing starts a path.
     Messages on a cycle, or below one, have no first message and are left out.
+    Messages whose ``tree`` is null form one tree.
     """
+    messages = messages.withColumn("tree", F.struct("tree"))  # joins match a null inside a struct
     parents = messages.select("tree", F.col("message").alias("parent"), F.lit(True).alias("found"))
     nodes = (messages.join(parents, ["tree", "parent"], "left")
              .select("tree", "message", F.when(F.col("found"), F.col("parent")).alias("up"),
@@ -57,8 +59,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while 1 << (len(levels) - 1) < longest and not levels[-1].where("up is not null").isEmpty():
         now = levels[-1]
         above = now.select("tree", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"))
-        levels.append(materialize(now.join(above, ["tree", "up"], "left").select(
-            "tree", "message", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))))
+        # Messages that see their root already are only carried along.
+        climbed = now.where("up is not null").join(above, ["tree", "up"], "left").select(
+            "tree", "message", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"))
+        levels.append(materialize(climbed.union(now.where("up is null"))))
     answered = levels[0].where("up is not null").select("tree", F.col("up").alias("message")).distinct()
     leaves = levels[-1].where("up is null").join(answered, ["tree", "message"], "left_anti")
     order = Window.partitionBy("tree").orderBy(F.col("total").desc(), "message")
@@ -70,7 +74,7 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         further = path.join(jump, ["tree", "message"]).select("tree", "leaf", F.col("up").alias("message"),
                                                               (F.col("above") + (1 << k)).alias("above"))
         path = materialize(path.union(further))
-    return path
+    return path.withColumn("tree", F.col("tree")["tree"])
 
 
 def format_paths(messages: DataFrame, branches: int = 1, learn_from: str = "assistant") -> DataFrame:
@@ -82,8 +86,9 @@ def format_paths(messages: DataFrame, branches: int = 1, learn_from: str = "assi
     """
     turn = F.concat(F.lit(START), escape_role(F.coalesce("role", F.lit(""))), F.lit("\n"),
                     escape(F.coalesce("text", F.lit(""))), F.lit(END + "\n"))
-    turns = (best_paths(messages, branches).join(messages.select("tree", "message", "role", "text"), ["tree", "message"])
-             .select("tree", "leaf", F.struct((-F.col("above")).alias("place"), turn.alias("turn"),
+    paths = best_paths(messages, branches).withColumn("tree", F.struct("tree"))
+    turns = (paths.join(messages.select(F.struct("tree").alias("tree"), "message", "role", "text"), ["tree", "message"])
+             .select(F.col("tree")["tree"].alias("tree"), "leaf", F.struct((-F.col("above")).alias("place"), turn.alias("turn"),
                                               F.coalesce(F.col("role") == learn_from, F.lit(False)).alias("learn"),
                                               (F.length(escape_role(F.coalesce("role", F.lit("")))) + len(START) + 1).alias("head"))
                      .alias("part")))
@@ -113,7 +118,8 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     """``(conv_id, text, mask)`` for rows ``(conv_id, turn, role, text)``.
 
     Each turn replies to the one before it.  Rows with the same turn number
-    follow one another by role and text; none is dropped.
+    follow one another by role and text; none is dropped.  Turns without a
+    ``conv_id`` form one conversation, whose ``conv_id`` is null.
     """
     order = Window.partitionBy("conv_id").orderBy(
         "turn", F.coalesce("role", F.lit("")), F.md5(F.coalesce("text", F.lit(""))))

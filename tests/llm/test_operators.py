@@ -248,6 +248,14 @@ def test_chat_round_trip_and_best_branch(spark):
     assert sorted(r.leaf for r in chat.format_paths(messages, branches=2).where("tree = 2").collect()) == [1, 2]
 
 
+def test_turns_without_conversation_are_kept(spark):
+    """Made-up turns."""
+    talks = spark.createDataFrame([(None, 0, "user", "q"), (None, 1, "assistant", "a"), (1, 0, "user", "x")],
+                                  "conv_id long, turn long, role string, text string")
+    found = chat.format_conversations(talks).withColumn("turns", chat.read_back(F.col("text"))).collect()
+    assert {r.conv_id: [t.text for t in r.turns] for r in found} == {None: ["q", "a"], 1: ["x"]}
+
+
 def test_packing_keeps_every_token(docs, folder):
     found = packing.pack_documents(docs, folder, capacity=256).collect()
     ends, lengths = collections.Counter(), collections.Counter()
