@@ -235,14 +235,15 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     """Component of every row of ``docs(doc_id, text)`` under links of 75 percent similarity or more.
 
     ``kept`` is true for one document of each component, that with the
-    smallest number.  Null and empty texts are linked with nothing.  Sketches
-    are written to ``folder``.
+    smallest number.  Null and empty texts are linked with nothing.  Rows without
+    a number can't be told apart, so they have no component, stand for no other
+    row and are kept.  Sketches are written to ``folder``.
     """
     spark = docs.sparkSession
     sketches(docs).write.parquet(folder)
     rows = spark.read.schema(SKETCH).parquet(folder)
     same = ["sum_a", "sum_b", "n_shingles"]
-    classes = materialize(rows.where("n_shingles > 0").groupBy(*same)
+    classes = materialize(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                           .agg(F.min(F.struct("doc_id", "signature")).alias("first")).select(*same, "first.*"))
     keys = lookups(classes)
     hubs = (keys.groupBy("key").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("hub"), F.count("*").alias("n"))
@@ -258,9 +259,9 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
         labels = components(links.union(more))
 
     found = classes.join(labels, "doc_id", "left").select(*same, F.coalesce("component_id", "doc_id").alias("class_component"))
-    component = F.coalesce("class_component", "doc_id")
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id"))
     return (rows.join(found, same, "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -212,6 +212,12 @@ def test_near_duplicates_equal_all_pairs(docs, folder):
     assert only_kept(docs, found).count() == sum(component[d] == d for d in sets)
 
 
+def test_row_without_number_stands_for_no_other(spark, folder):
+    texts = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
+    found = near_duplicates.near_duplicates(texts, folder)
+    assert rows_of(found) == {None: (None, 2, None, True), 1: (1, 2, 1, True), 2: (2, 2, 1, False)}
+
+
 def test_toxicity_on_held_out_texts(spark):
     """The insults are made up for the test."""
     rng = np.random.default_rng(4)
