@@ -53,18 +53,6 @@ PACKED = "shard int, words binary, sizes binary, phrases binary, counts binary"
 COUNTED = f"{PACKED}, lang string, phrase string, n long"
 
 
-def word_list(data: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Words from their bytes, one after another."""
-    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
-
-
-def numbered(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct words and the place of each word among them."""
-    found = words.dictionary_encode()
-    return found.dictionary, np.asarray(found.indices).astype(np.int64)
-
-
 def summed(phrases: np.ndarray, counts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct columns of ``phrases`` in ascending order, with the sum of their counts."""
     key = phrases[0]
@@ -104,7 +92,7 @@ def unpacked(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, pa.A
     """The phrases of all rows, over one list of words."""
     sizes = [unpack(x.as_py(), np.int32) for x in table.column("sizes")]
     data = b"".join(x.as_py() for x in table.column("words"))
-    words, place = numbered(word_list(np.frombuffer(data, np.uint8), np.concatenate(sizes)))
+    words, place = W.numbered(W.word_list(np.frombuffer(data, np.uint8), np.concatenate(sizes)))
     before = np.cumsum([0, *map(len, sizes)])
     phrases = [place[unpack(x.as_py(), np.int32).reshape(length, -1) + b] for x, b in zip(table.column("phrases"), before)]
     return np.concatenate(phrases, axis=1), np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("counts")]), words
@@ -126,7 +114,7 @@ def segments(data: np.ndarray, most: int = SEGMENT_BYTES):
 def edges(texts: pa.Array, languages: pa.Array, max_words: int):
     """The counted edges of each stretch of the texts: columns of language and words, counts, and the words."""
     data, at = W.joined(texts)
-    names, language = numbered(languages.cast(pa.large_binary()).fill_null(NO_LANGUAGE.encode()))
+    names, language = W.numbered(languages.cast(pa.large_binary()).fill_null(NO_LANGUAGE.encode()))
     for a, b in segments(data):
         part = LOWER[data[a:b]]
         starts, ends = W.runs(~WORD_END[part])
@@ -134,7 +122,7 @@ def edges(texts: pa.Array, languages: pa.Array, max_words: int):
             continue
         # The first words of the list are the end mark and the languages.
         text = take_runs(part, starts, ends - starts)
-        words, place = numbered(pa.concat_arrays([pa.array([b""], pa.large_binary()), names, word_list(text, ends - starts)]))
+        words, place = W.numbered(pa.concat_arrays([pa.array([b""], pa.large_binary()), names, W.word_list(text, ends - starts)]))
         piece = np.cumsum(PIECE_END[part])[starts]
         own = place[1 + len(names):]
         phrases = np.zeros((max_words + 1, len(own)), np.int64)
