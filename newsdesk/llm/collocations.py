@@ -38,7 +38,7 @@ MERGE_PERCENT = 50
 TOP = 2000
 NO_LANGUAGE = "und"
 
-SEGMENT_BYTES = 6_000_000
+SEGMENT_BYTES = 4_000_000
 SHARD_BYTES = 8_000_000
 
 # Bytes that end a piece of text, and those that end a word.
@@ -55,7 +55,7 @@ COUNTED = f"{PACKED}, lang string, phrase string, n long"
 
 def summed(phrases: np.ndarray, counts: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct columns of ``phrases`` in ascending order, with the sum of their counts."""
-    key = phrases[0]
+    key = phrases[0].astype(np.int64)
     for row in phrases[1:]:
         if len(key) and (int(key.max()) + 1) * n_words >= 1 << 62:
             key = np.unique(key, return_inverse=True)[1]
@@ -94,6 +94,7 @@ def unpacked(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, pa.A
     data = b"".join(x.as_py() for x in table.column("words"))
     words, place = W.numbered(W.word_list(np.frombuffer(data, np.uint8), np.concatenate(sizes)))
     before = np.cumsum([0, *map(len, sizes)])
+    place = place.astype(np.int32)
     phrases = [place[unpack(x.as_py(), np.int32).reshape(length, -1) + b] for x, b in zip(table.column("phrases"), before)]
     return np.concatenate(phrases, axis=1), np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("counts")]), words
 
@@ -125,7 +126,7 @@ def edges(texts: pa.Array, languages: pa.Array, max_words: int):
         words, place = W.numbered(pa.concat_arrays([pa.array([b""], pa.large_binary()), names, W.word_list(text, ends - starts)]))
         piece = np.cumsum(PIECE_END[part])[starts]
         own = place[1 + len(names):]
-        phrases = np.zeros((max_words + 1, len(own)), np.int64)
+        phrases = np.zeros((max_words + 1, len(own)), np.int32)
         phrases[0] = place[1 + language[np.searchsorted(at, starts + a, side="right") - 1]]
         phrases[1] = own
         for k in range(1, max_words):
@@ -145,8 +146,8 @@ def count_phrases(docs: DataFrame, folder: str, max_words: int = MAX_WORDS, min_
     shards = size // SHARD_BYTES + 1
 
     def cut(batches):
-        for batch in batches:
-            for found in edges(batch.column(0), batch.column(1), max_words):
+        for part in W.slices(batches, max_bytes=SEGMENT_BYTES):
+            for found in edges(part.column(0), part.column(1), max_words):
                 yield from packed(*found, shards).to_batches()
 
     def add_up(length: int):
