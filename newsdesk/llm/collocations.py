@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,7 @@ MAX_WORDS = 3
 MIN_COUNT = 10
 MERGE_PERCENT = 50
 TOP = 2000
+PARTS = 32
 NO_LANGUAGE = "und"
 
 SEGMENT_BYTES = 4_000_000
@@ -76,13 +78,13 @@ def packed(phrases: np.ndarray, counts: np.ndarray, words: pa.Array, shards: int
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     filled = np.flatnonzero(np.diff(cuts))
-    rows = []
+    rows, compress = [], zstandard.ZstdCompressor(level=1).compress
     for s in filled.tolist():
         own = order[cuts[s]:cuts[s + 1]]
         places, used = pd.factorize(phrases[:, own].ravel())
         sizes = offsets[used + 1] - offsets[used]
-        rows.append((take_runs(data, offsets[used], sizes).tobytes(), pack(sizes.astype(np.int32)), pack(places.astype(np.int32)),
-                     pack(counts[own])))
+        rows.append([compress(x) for x in (take_runs(data, offsets[used], sizes).tobytes(), pack(sizes.astype(np.int32)),
+                                           pack(places.astype(np.int32)), pack(counts[own]))])
     columns = zip(*rows) if rows else [[]] * 4
     return pa.table([pa.array(filled, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)],
                     names=["shard", "words", "sizes", "phrases", "counts"])
@@ -90,13 +92,14 @@ def packed(phrases: np.ndarray, counts: np.ndarray, words: pa.Array, shards: int
 
 def unpacked(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """The phrases of all rows, over one list of words."""
-    sizes = [unpack(x.as_py(), np.int32) for x in table.column("sizes")]
-    data = b"".join(x.as_py() for x in table.column("words"))
+    content = zstandard.ZstdDecompressor().decompress
+    column = lambda name, kind: [unpack(content(x.as_py()), kind) for x in table.column(name)]
+    sizes, data = column("sizes", np.int32), b"".join(content(x.as_py()) for x in table.column("words"))
     words, place = W.numbered(W.word_list(np.frombuffer(data, np.uint8), np.concatenate(sizes)))
     before = np.cumsum([0, *map(len, sizes)])
     place = place.astype(np.int32)
-    phrases = [place[unpack(x.as_py(), np.int32).reshape(length, -1) + b] for x, b in zip(table.column("phrases"), before)]
-    return np.concatenate(phrases, axis=1), np.concatenate([unpack(x.as_py(), np.int64) for x in table.column("counts")]), words
+    phrases = [place[x.reshape(length, -1) + b] for x, b in zip(column("phrases", np.int32), before)]
+    return np.concatenate(phrases, axis=1), np.concatenate(column("counts", np.int64)), words
 
 
 def segments(data: np.ndarray, most: int = SEGMENT_BYTES):
@@ -221,7 +224,9 @@ def collocations(docs: DataFrame, folder: str, max_words: int = MAX_WORDS, min_c
     counts = materialize(count_phrases(docs, folder, max_words, min_count))
     scored = score_cuts(merged(counts.where("words > 1"), percent), counts.where("words > 0"))
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
-    best = top_k_per_group(scored, ["lang"], order, top, "rank")
+    # Parts of a language are cut first, so that no task gets the best phrases of every other task.
+    parts = scored.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS)))
+    best = top_k_per_group(top_k_per_group(parts, ["lang", "part"], order, top, "rank"), ["lang"], order, top, "rank")
     return best.join(counts.where("words = 0").select("lang", "n"), "lang").select(
         "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
 

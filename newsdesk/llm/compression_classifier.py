@@ -129,7 +129,7 @@ class Classifier:
     scale: Scale
 
 
-def train(docs: DataFrame, labels: DataFrame, learns: Column | bool = True, sample: int = SAMPLE) -> Classifier:
+def train(docs: DataFrame, labels: DataFrame, learns: Column | str = "true", sample: int = SAMPLE) -> Classifier:
     """Fit a classifier on the labelled documents for which ``learns``, over ``doc_id``, is true.
 
     ``labels(doc_id, quality)`` marks good texts with 1 and bad ones with 0; rows with a
