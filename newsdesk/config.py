@@ -21,8 +21,8 @@ SPAN_LAST_DAY = dt.date(2022, 12, 31)
 # items, columns, editorials, market wraps, breaking-news flashes, horoscopes
 # and notice boards; and two health-advertorial publishers.
 EXCLUDED_TITLE_PATTERNS = (
-    "%[부고]%", "%[인사]%", "%[포토]%", "%[날씨]%", "%[내일 날씨]%", "%[칼럼]%", "%[사설]%",
-    "%[마감시황]%", "%【속보】%", "%[오늘의 운세]%", "%[게시판]%",
+    "%[부고]%", "%[인사]%", "%[포토]%", "%[%날씨%]%", "%[%칼럼%]%", "%[사설]%", "%[%마감%]%",
+    "%[%시황%]%", "%【속보】%", "%오늘의 운세%", "%[게시판]%",
 )
 EXCLUDED_PUBLISHERS = ("건강누리신문", "바른의학일보")
 

@@ -32,6 +32,12 @@ def parse_dotted_day(c) -> Column:
     return F.when(c.rlike(DOTTED_DAY), F.try_to_timestamp(c, F.lit("yyyy.MM.dd")).cast("date"))
 
 
+def parse_compact_day(c) -> Column:
+    """Strict ``yyyyMMdd``: eight digits forming a real day, else null."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_timestamp(c, F.lit("yyyyMMdd")).cast("date"))
+
+
 def month_key(c) -> Column:
     """``yyyy-MM`` text of a date."""
     return F.date_format(c, "yyyy-MM")
@@ -72,8 +78,3 @@ def month_text(day: dt.date) -> str:
 def month_of_text(text: str) -> dt.date:
     year, month = text.split("-")
     return dt.date(int(year), int(month), 1)
-
-
-def date_series(start, end) -> Column:
-    """Inclusive sequence of days, to be exploded."""
-    return F.sequence(day_lit(start), day_lit(end), F.expr("INTERVAL 1 DAY"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsdesk.functions.json import json_object
-from newsdesk.schemas import ENTITY_PAYLOAD, ENTITY_SENTENCE
+from newsdesk.schemas import ENTITY, ENTITY_PAYLOAD, ENTITY_SENTENCE
 
 COMPANY_ENTITY = "OGG_ECONOMY"
 
@@ -16,6 +16,7 @@ def flatten_entities(responses: DataFrame) -> DataFrame:
 
     Null, unparsable or non-object responses, error responses and sentences
     without an entity list give no rows, without affecting other sentences.
+    An element of the list that is no object has neither type nor text.
     """
     parsed = responses.select(
         "article_url", "requested_at",
@@ -24,24 +25,31 @@ def flatten_entities(responses: DataFrame) -> DataFrame:
                               F.posexplode("r.return_object.sentence").alias("sentence_pos", "s"))
     entities = sentences.select("article_url", "requested_at", "sentence_pos",
                                 F.posexplode(F.from_json("s", ENTITY_SENTENCE)["NE"]).alias("entity_pos", "e"))
+    entities = entities.withColumn("e", F.from_json("e", ENTITY))
     return entities.select("article_url", "requested_at", "sentence_pos", "entity_pos",
                            F.col("e.type").alias("entity_type"), F.col("e.text").alias("entity_text"))
 
 
-def companies_by_url(responses: DataFrame, entity_type: str = COMPANY_ENTITY) -> DataFrame:
-    """Greatest entity text of the company type over all responses of each
-    URL (code-point order), ``''`` for a URL whose responses name none.
-
-    One pass over the responses: outer explodes keep URLs whose responses
-    hold no entity (or do not parse).
-    """
+def _company_names(responses: DataFrame, entity_type: str) -> DataFrame:
+    """``(url, name)`` of every company entity; outer explodes keep URLs
+    whose responses hold none (or do not parse), with a null name."""
     parsed = responses.where(F.col("article_url").isNotNull()).select(
-        F.col("article_url").alias("url"),
-        json_object("response", ENTITY_PAYLOAD).alias("r"))
+        F.col("article_url").alias("url"), json_object("response", ENTITY_PAYLOAD).alias("r"))
     entities = (parsed.select("url", F.explode_outer("r.return_object.sentence").alias("s"))
-                .select("url", F.explode_outer(F.from_json("s", ENTITY_SENTENCE)["NE"]).alias("e")))
-    best = entities.groupBy("url").agg(
-        F.max(F.when(F.col("e.type") == entity_type, F.col("e.text"))).alias("company"))
+                .select("url", F.explode_outer(F.from_json("s", ENTITY_SENTENCE)["NE"]).alias("e"))
+                .select("url", F.from_json("e", ENTITY).alias("e")))
+    return entities.select("url", F.when(F.col("e.type") == entity_type, F.col("e.text")).alias("name"))
+
+
+def named_companies(responses: DataFrame, entity_type: str = COMPANY_ENTITY) -> DataFrame:
+    """``(url, name)``: every company name that any response for the URL holds, once."""
+    return _company_names(responses, entity_type).where(F.col("name").isNotNull()).distinct()
+
+
+def companies_by_url(responses: DataFrame, entity_type: str = COMPANY_ENTITY) -> DataFrame:
+    """Greatest entity text of the company type over all responses of each
+    URL (code-point order), ``''`` for a URL whose responses name none."""
+    best = _company_names(responses, entity_type).groupBy("url").agg(F.max("name").alias("company"))
     return best.select("url", F.coalesce("company", F.lit("")).alias("company"))
 
 

@@ -53,6 +53,23 @@ def keyword_candidates(articles: DataFrame, stop_words: Sequence[str], key: str
             .select(key, F.coalesce("candidate", F.lit(NO_KEYWORD)).alias("candidate")))
 
 
+def noun_candidates(articles: DataFrame, tagged: DataFrame, stop_words: Sequence[str], key: str = "url",
+                    text_col: str = "article_text", min_chars: int = 2, noun: str = "Noun") -> DataFrame:
+    """Distinct ``(key, candidate)`` pairs, nouns only, of every article with a text.
+
+    ``tagged(key, token, part_of_speech)`` holds the words of the articles as a
+    morphological tagger split them; a word counts if it is tagged as a noun
+    anywhere in its article.  Stop words go, the rest is lower-cased and split
+    into runs of letters, digits and underscore of ``min_chars`` or more.  An
+    article left without any gets the single candidate ``none``.
+    """
+    known = articles.where(F.col(key).isNotNull() & F.col(text_col).isNotNull()).select(key).distinct()
+    nouns = tagged.where((F.col("part_of_speech") == noun) & F.col("token").isNotNull() & ~F.col("token").isin(list(stop_words)))
+    runs = F.filter(F.regexp_extract_all(F.lower("token"), F.lit(WORD_PATTERN), F.lit(0)), lambda t: F.length(t) >= min_chars)
+    pairs = nouns.select(key, F.explode(runs).alias("candidate")).distinct()
+    return known.join(pairs, key, "left").select(key, F.coalesce("candidate", F.lit(NO_KEYWORD)).alias("candidate"))
+
+
 def signature(word: F.Column) -> list[F.Column]:
     """The word's fixed vector: 1 or -1 for each bit of its hash.
 

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from newsdesk import config
 from newsdesk.functions.codes import OTHER_INDUSTRY
-from newsdesk.functions.dates import day_lit, parse_dotted_day, to_date_value
+from newsdesk.functions.dates import day_lit, parse_compact_day, parse_dotted_day, to_date_value
 from newsdesk.functions.text import (cut_at, flatten_text, query_param, remove_contacts,
                                      slice_publisher, url_section)
 from newsdesk.operators import html
@@ -102,6 +102,42 @@ def cleanse_articles(articles: DataFrame, title_patterns: Sequence[str] = config
                        F.col("b.press").alias("press"), F.col("b.issue_date").alias("issue_date"))
 
 
+AUDITED_COLUMNS = [*ARTICLE_COLUMNS, "src_file", "scraped_at"]
+
+
+def audit_cleansing(news_articles: DataFrame, title_patterns: Sequence[str] = config.EXCLUDED_TITLE_PATTERNS,
+                    publishers: Sequence[str] = config.EXCLUDED_PUBLISHERS) -> DataFrame:
+    """Every scraped row with what :func:`cleanse_articles` does to it.
+
+    ``outcome`` is ``title``, ``press``, ``incomplete``, ``duplicate`` or ``kept``, the
+    first that applies, and ``rule`` the title pattern or publisher that dropped the row.
+    Equal rows are counted before they are compared with the row that stays for
+    their title and text, so many copies of one article are no hot group.
+    """
+    rows = type_articles(news_articles, ["src_file"]).select(*AUDITED_COLUMNS)
+    pattern = F.coalesce(*[F.when(F.col("article_title").like(p), F.lit(p)) for p in title_patterns], F.lit(None).cast("string"))
+    banned = F.col("press").isin(list(publishers))
+    incomplete = F.lit(False)
+    for c in ARTICLE_COLUMNS:
+        incomplete = incomplete | F.col(c).isNull()
+    ruled = rows.withColumn("_pattern", pattern).select(
+        *AUDITED_COLUMNS, F.when(F.col("_pattern").isNotNull(), "title").when(banned, "press").when(incomplete, "incomplete").alias("outcome"),
+        F.coalesce("_pattern", F.when(banned, F.col("press")), F.lit("")).alias("rule"))
+    usable = ruled.where("outcome is null").groupBy(*AUDITED_COLUMNS).agg(F.count("*").alias("copies"))
+    text = ["article_title", "article_text"]
+    order = F.struct("issue_date", "url", "press", "scraped_at", "src_file")
+    judged = usable.join(usable.groupBy(*text).agg(F.min(order).alias("best")), text).withColumn("stays", order == F.col("best"))
+    outcomes = F.transform(F.sequence(F.lit(1), F.col("copies")),
+                           lambda i: F.when(F.col("stays") & (i == 1), "kept").otherwise("duplicate"))
+    return ruled.where("outcome is not null").union(judged.select(*AUDITED_COLUMNS, F.explode(outcomes), F.lit("")))
+
+
+def count_outcomes(audited: DataFrame) -> DataFrame:
+    """Rows per file day, outcome and rule; files whose name holds no real day come under null."""
+    return audited.groupBy(parse_compact_day(F.substring("src_file", 1, 8)).alias("file_day"), "outcome", "rule").agg(
+        F.count("*").alias("n_rows"))
+
+
 def cleansed_from_raw(news_articles: DataFrame) -> DataFrame:
     return cleanse_articles(type_articles(news_articles))
 

@@ -9,10 +9,10 @@ WITH typed AS (
     SELECT * FROM typed
     WHERE article_title IS NOT NULL
       AND NOT (article_title LIKE '%[부고]%' OR article_title LIKE '%[인사]%'
-               OR article_title LIKE '%[포토]%' OR article_title LIKE '%[날씨]%'
-               OR article_title LIKE '%[내일 날씨]%' OR article_title LIKE '%[칼럼]%'
-               OR article_title LIKE '%[사설]%' OR article_title LIKE '%[마감시황]%'
-               OR article_title LIKE '%【속보】%' OR article_title LIKE '%[오늘의 운세]%'
+               OR article_title LIKE '%[포토]%' OR article_title LIKE '%[%날씨%]%'
+               OR article_title LIKE '%[%시황%]%' OR article_title LIKE '%[%칼럼%]%'
+               OR article_title LIKE '%[사설]%' OR article_title LIKE '%[%마감%]%'
+               OR article_title LIKE '%【속보】%' OR article_title LIKE '%오늘의 운세%'
                OR article_title LIKE '%[게시판]%')
       AND press IS NOT NULL AND press NOT IN ('건강누리신문', '바른의학일보')
       AND url IS NOT NULL AND article_text IS NOT NULL AND issue_date IS NOT NULL

@@ -11,15 +11,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk import config
 from newsdesk.functions.codes import code_prefix, industry_class, industry_name, pad_code
-from newsdesk.functions.dates import (add_months, day_lit, month_key, month_start,
-                                      month_of_text, month_start_of_key, month_text, to_date_value)
+from newsdesk.functions.dates import (add_months, day_lit, month_key, month_start, month_of_text,
+                                      month_start_of_key, month_text, parse_compact_day, parse_dotted_day,
+                                      to_date_value)
 from newsdesk.functions.json import json_object
 from newsdesk.functions.numeric import growth_rate
+from newsdesk.operators.entities import named_companies
 from newsdesk.operators.filters import exclude_other
 from newsdesk.operators.joins import bounded_broadcast, latest_on_or_before
 from newsdesk.operators.ranking import top_k_per_group
@@ -28,6 +30,7 @@ from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
 CORP_CODE_WIDTH = 8
+IS_LISTED = "trim(stock_code) != ''"  # false for null too
 MASTER_COLUMNS = ["corp_code", "stock_name", "stock_code", "induty_code_short", "main_indus_code",
                   "main_indus_name"]
 SNAPSHOT_COLUMNS = ["stock_code", "corp_name", "industry_name", "market_cap", "reg_month"]
@@ -39,9 +42,20 @@ GROWTH_COLUMNS = ["industry_name", "reg_month", "corp_name", "growth_rate", "cor
 
 def listed_only(registry: DataFrame) -> DataFrame:
     """Registry rows with a stock code; blank, a single space or null means unlisted."""
-    code = F.col("stock_code")
-    return registry.where(code.isNotNull() & (F.trim(code) != "")).select(
-        "corp_code", "corp_name", "stock_code")
+    return registry.where(IS_LISTED).select("corp_code", "corp_name", "stock_code")
+
+
+def profile_requests(registry: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Listed companies whose profile must be fetched.
+
+    A profile is missing if no response for the company was usable, and outdated if
+    the registry changed on a later day than the last usable one was fetched.
+    """
+    fetched = parse_profiles(profiles).groupBy("corp_code").agg(F.max("fetched_at").alias("last_fetched_at"))
+    reason = (F.when(F.col("last_fetched_at").isNull(), "missing")
+              .when(parse_compact_day("modify_date") > F.to_date("last_fetched_at"), "outdated"))
+    return (registry.where(IS_LISTED).join(fetched, "corp_code", "left").withColumn("reason", reason)
+            .where(F.col("reason").isNotNull()).select("corp_code", "corp_name", "stock_code", "reason", "last_fetched_at"))
 
 
 def parse_profiles(profiles: DataFrame) -> DataFrame:
@@ -141,8 +155,8 @@ def unique_master(master: DataFrame) -> DataFrame:
                        F.col("m.main_indus_name").alias("industry_name"))
 
 
-def _snapshots(master: DataFrame, quotes: DataFrame, session_by_month: DataFrame) -> DataFrame:
-    """Caps of master companies on each month's filing session.
+def _month_end_caps(quotes: DataFrame, session_by_month: DataFrame) -> DataFrame:
+    """``(reg_month, stock_code, market_cap)`` of every stock on each month's filing session.
 
     ``session_by_month`` has ``reg_month`` and ``last_session`` with at most
     one row per month of the requested span (callers build it from a month
@@ -153,12 +167,17 @@ def _snapshots(master: DataFrame, quotes: DataFrame, session_by_month: DataFrame
     filing = quotes.sparkSession.range(1).select(F.inline(F.array(*[
         F.struct(F.lit(m["reg_month"]), F.lit(m["last_session"])) for m in months
     ]).cast("array<struct<reg_month:string,last_session:date>>")))
-    day_quotes = (quotes.where(F.col("trade_date").isin([m["last_session"] for m in months]))
-                  .select("trade_date", pad_code("stock_code").alias("stock_code"), "market_cap")
-                  .distinct()
-                  .join(F.broadcast(filing), F.col("trade_date") == F.col("last_session"), "inner"))
-    return (day_quotes.join(bounded_broadcast(unique_master(master)), "stock_code", "inner")
-            .select(*SNAPSHOT_COLUMNS))
+    return (quotes.where(F.col("trade_date").isin([m["last_session"] for m in months]))
+            .select("trade_date", pad_code("stock_code").alias("stock_code"), "market_cap")
+            .distinct()
+            .join(F.broadcast(filing), F.col("trade_date") == F.col("last_session"), "inner")
+            .select("reg_month", "stock_code", "market_cap"))
+
+
+def _snapshots(master: DataFrame, quotes: DataFrame, session_by_month: DataFrame) -> DataFrame:
+    """Caps of master companies on each month's filing session."""
+    return (_month_end_caps(quotes, session_by_month)
+            .join(bounded_broadcast(unique_master(master)), "stock_code", "inner").select(*SNAPSHOT_COLUMNS))
 
 
 def market_cap_snapshot(master: DataFrame, quotes: DataFrame, sessions: DataFrame, as_of) -> DataFrame:
@@ -178,6 +197,62 @@ def market_cap_history(master: DataFrame, quotes: DataFrame, sessions: DataFrame
     return _snapshots(master, quotes, month_end_sessions(sessions, first, last))
 
 
+# ---------------------------------------------------------------- news coverage
+
+def company_news_coverage(master: DataFrame, news_articles: DataFrame, responses: DataFrame, quotes: DataFrame,
+                          sessions: DataFrame) -> DataFrame:
+    """Each company's number of articles a month beside its month-end cap and growth.
+
+    An article names every company whose stock name is among its company
+    entities, and counts in the month of its earliest valid date.  Months with
+    only articles or only a cap are kept.  Articles are counted by name before
+    the master is joined, so a company in every article is no hot key.
+    """
+    months = (news_articles.where(F.col("url").isNotNull()).groupBy("url")
+              .agg(month_key(F.min(parse_dotted_day("issue_date"))).alias("reg_month")).where(F.col("reg_month").isNotNull()))
+    mentions = (named_companies(responses).join(months, "url").groupBy(F.col("name").alias("stock_name"), "reg_month")
+                .agg(F.count("*").alias("n_articles")))
+    companies = bounded_broadcast(materialize(master.select(
+        "corp_code", "stock_name", "stock_code", F.col("main_indus_name").alias("industry_name"))))
+    key = ["corp_code", "stock_name", "industry_name"]
+    covered = mentions.join(companies, "stock_name").select(
+        *key, "reg_month", "n_articles", F.lit(None).cast("long").alias("market_cap"), F.lit(None).cast("long").alias("prev_cap"))
+    caps = _month_end_caps(quotes, month_end_sessions(sessions)).where(F.col("market_cap").isNotNull()).join(companies, "stock_code")
+    # Each cap also stands in the next month, as the one to compare with.
+    none = F.lit(None).cast("long")
+    quoted = caps.select(*key, F.inline(F.array(
+        F.struct(F.col("reg_month"), F.lit(0).cast("long").alias("n_articles"), F.col("market_cap"), none.alias("prev_cap")),
+        F.struct(_next_month_key("reg_month").alias("reg_month"), F.lit(0).cast("long").alias("n_articles"), none.alias("market_cap"),
+                 F.col("market_cap").alias("prev_cap")))))
+    merged = covered.union(quoted).groupBy(*key, "reg_month").agg(
+        *[F.max(c).alias(c) for c in ("n_articles", "market_cap", "prev_cap")])
+    return merged.where((F.col("n_articles") > 0) | F.col("market_cap").isNotNull()).select(
+        "corp_code", "reg_month", "stock_name", "industry_name", "n_articles", "market_cap",
+        growth_rate("market_cap", "prev_cap").alias("growth_rate"))
+
+
+def industry_cap_index(history: DataFrame) -> DataFrame:
+    """Each industry's stock-market value by month, with an index that starts at 100.
+
+    ``history`` holds month-end snapshots.  Growth compares only companies that
+    have a cap in both months, so companies that join or leave the
+    market move neither growth nor index.  A cap of 0 is a missing one.
+    """
+    caps = exclude_other(history).where("market_cap > 0").select("industry_name", "stock_code", "reg_month", "market_cap")
+    none = F.lit(None).cast("long")
+    # Each cap stands in its own month and, to compare with, in the next.
+    both = (caps.select("industry_name", "stock_code", "reg_month", "market_cap", none.alias("prev_cap"))
+            .union(caps.select("industry_name", "stock_code", _next_month_key("reg_month"), none, "market_cap"))
+            .groupBy("industry_name", "stock_code", "reg_month").agg(F.max("market_cap").alias("cap"), F.max("prev_cap").alias("prev")))
+    months = (both.where("cap is not null").groupBy("industry_name", "reg_month").agg(
+        F.count("*").alias("n_companies"), F.sum("cap").alias("total_cap"),
+        F.sum(F.when(F.col("prev").isNotNull(), F.col("cap"))).alias("stayed"), F.sum("prev").alias("before")))
+    so_far = Window.partitionBy("industry_name").orderBy("reg_month")  # one row a month
+    step = F.coalesce(F.col("stayed") / F.col("before"), F.lit(1.0))
+    return months.select("industry_name", "reg_month", "n_companies", "total_cap",
+                         growth_rate("stayed", "before", 0).alias("growth_rate"), (100 * F.product(step).over(so_far)).alias("cap_index"))
+
+
 # ---------------------------------------------------------------- rankings
 
 def _largest(caps: DataFrame, k: int, tiebreak: Sequence[str] = ("corp_name",)) -> DataFrame:
@@ -298,6 +373,19 @@ def _quote_inputs(spark, tables_dir):
     return company_master_job(spark, tables_dir), quotes, sessions
 
 
+def profile_requests_job(spark, tables_dir):
+    return profile_requests(*_tables(spark, tables_dir, "corp_registry", "company_profiles"))
+
+
+def industry_cap_index_job(spark, tables_dir):
+    return industry_cap_index(market_cap_history_job(spark, tables_dir))
+
+
+def company_news_coverage_job(spark, tables_dir):
+    return company_news_coverage(company_master_job(spark, tables_dir), *_tables(
+        spark, tables_dir, "news_articles", "entity_responses", "daily_quotes", "trading_sessions"))
+
+
 def listed_only_job(spark, tables_dir):
     return listed_only(read_table(spark, tables_dir, "corp_registry"))
 

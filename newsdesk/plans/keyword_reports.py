@@ -22,6 +22,7 @@ from newsdesk.functions.dates import (add_months, day_key, day_lit, month_end, m
                                       month_start, to_date_value)
 from newsdesk.operators.filters import trailing_month
 from newsdesk.operators.joins import bounded_broadcast
+from newsdesk.operators.keywords import NO_KEYWORD, noun_candidates
 from newsdesk.operators.periods import month_grid
 from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, top_k_per_group
 from newsdesk.session import materialize
@@ -72,6 +73,14 @@ def trending_keywords(keyword_articles: DataFrame, as_of, k: int = 20) -> DataFr
                       "keyword", "keyword_count", "trend_rank")
 
 
+def _spread_over_runs(daily: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each day's counts once for every run ``as_of`` whose trailing month holds the day."""
+    runs = F.sequence(F.date_add("issue_date", 1), F.date_add("issue_date", 31), F.expr("INTERVAL 1 DAY"))
+    return (daily.withColumn("as_of", F.explode(runs))
+            .where((F.add_months("as_of", -1) <= F.col("issue_date"))
+                   & F.col("as_of").between(day_lit(first), day_lit(last))))
+
+
 def _trending_runs(keyword_articles: DataFrame, first: dt.date, last: dt.date, k: int,
                    run_filter: Column | None = None) -> DataFrame:
     """Trending rows for every ``as_of`` in ``first..last`` (optionally only
@@ -83,10 +92,7 @@ def _trending_runs(keyword_articles: DataFrame, first: dt.date, last: dt.date, k
     """
     daily = _count(_in_days(_rows(keyword_articles), add_months(first, -1), last - dt.timedelta(days=1)),
                    *KEYS, "issue_date")
-    runs = F.sequence(F.date_add("issue_date", 1), F.date_add("issue_date", 31), F.expr("INTERVAL 1 DAY"))
-    spread = (daily.withColumn("as_of", F.explode(runs))
-              .where((F.add_months("as_of", -1) <= F.col("issue_date"))
-                     & F.col("as_of").between(day_lit(first), day_lit(last))))
+    spread = _spread_over_runs(daily, first, last)
     if run_filter is not None:
         spread = spread.where(run_filter)
     counts = spread.groupBy("as_of", *KEYS).agg(F.sum("keyword_count").alias("keyword_count"))
@@ -102,6 +108,56 @@ def trending_backfill(keyword_articles: DataFrame, first_as_of=dt.date(2021, 2,
                        "keyword", "keyword_count", "trend_rank")
 
 
+def trending_report_revisions(keyword_articles: DataFrame, first_as_of=dt.date(2021, 2, 1),
+                              last_as_of=dt.date(2023, 1, 1), k: int = 20) -> DataFrame:
+    """What late keyword rows changed in the trending reports of a range of days.
+
+    The published report of a day rests on the rows written by then, the
+    revised one on all rows.  A row comes back for each keyword that only one
+    of them lists or that differs in count or rank.  Each row of the input is read and
+    counted once, for both versions.
+    """
+    first, last = to_date_value(first_as_of), to_date_value(last_as_of)
+    rows = keyword_articles.select(*KEYS, "issue_date", F.to_date("written_at").alias("written"))
+    # Rows written before the first report that could hold them are never late.
+    known = F.when(F.col("written").isNotNull(), F.greatest(F.col("written"), F.date_add("issue_date", 1)))
+    daily = _count(_in_days(rows, add_months(first, -1), last - dt.timedelta(days=1)), *KEYS, "issue_date", known.alias("known"))
+    counts = _spread_over_runs(daily, first, last).groupBy("as_of", *KEYS).agg(
+        F.sum(F.when(F.col("known") <= F.col("as_of"), F.col("keyword_count"))).alias("published"),
+        F.sum("keyword_count").alias("revised"))
+    versions = counts.select("as_of", *KEYS, F.explode(F.array(*[
+        F.struct(F.lit(v).alias("version"), F.col(v).alias("n")) for v in ("published", "revised")])).alias("v"))
+    top = top_k_per_group(versions.select("as_of", *KEYS, "v.*").where(F.col("n").isNotNull()), ["version", "as_of", "industry_name"],
+                          count_desc_name_asc("n", "keyword"), k, "trend_rank")
+    of = lambda version, col: F.max(F.when(F.col("version") == version, F.col(col)))
+    both = top.groupBy("as_of", *KEYS).agg(
+        of("published", "n").alias("published_count"), of("revised", "n").alias("revised_count"),
+        of("published", "trend_rank").alias("published_rank"), of("revised", "trend_rank").alias("revised_rank"))
+    same = F.col("published_count").eqNullSafe(F.col("revised_count")) & F.col("published_rank").eqNullSafe(F.col("revised_rank"))
+    return both.where(~same).select(day_key(F.date_sub("as_of", 1)).alias("from_date"), *KEYS, "published_count", "revised_count",
+                                    "published_rank", "revised_rank")
+
+
+def related_keywords(keyword_articles: DataFrame, classified: DataFrame, tagged: DataFrame, as_of, k: int = 10,
+                     stop_words=config.KEYWORD_STOP_WORDS) -> DataFrame:
+    """For each trending keyword the ``k`` nouns that share most of its industry's articles.
+
+    Only pairs with a trending keyword on one side are counted, at most 20 for each
+    noun of an article, and articles are joined by URL, so a noun that
+    occurs everywhere is spread over all tasks.
+    """
+    day = to_date_value(as_of)
+    trending = trending_keywords(keyword_articles, day).select(*KEYS).dropna().withColumn("word", F.lower("keyword"))
+    articles = trailing_month(classified, day).where(F.col("industry_name").isNotNull()).select("industry_name", "url").distinct()
+    nouns = noun_candidates(classified, tagged, stop_words).where(F.col("candidate") != NO_KEYWORD)
+    held = articles.join(nouns, "url")
+    holders = held.join(F.broadcast(trending), (held["industry_name"] == trending["industry_name"])  # 20 rows an industry
+                        & (held["candidate"] == trending["word"])).select("url", trending["industry_name"], "keyword", "word")
+    pairs = holders.join(held, ["industry_name", "url"]).where(F.col("candidate") != F.col("word"))
+    counts = pairs.groupBy(*KEYS, F.col("candidate").alias("related")).agg(F.count("*").alias("n_articles"))
+    return top_k_per_group(counts, KEYS, count_desc_name_asc("n_articles", "related"), k, "related_rank")
+
+
 def _history(keyword_articles: DataFrame, pairs: DataFrame, months: int, first_as_of: dt.date,
              last_as_of: dt.date) -> DataFrame:
     """Zero-filled monthly counts of each run's pairs over its ``months``
@@ -239,6 +295,15 @@ def trending_backfill_job(spark, tables_dir):
     return trending_backfill(_keyword_articles(spark, tables_dir))
 
 
+def trending_report_revisions_job(spark, tables_dir):
+    return trending_report_revisions(_keyword_articles(spark, tables_dir))
+
+
+def related_keywords_job(spark, tables_dir, as_of=config.KEYWORD_REPORT_DAY):
+    return related_keywords(_keyword_articles(spark, tables_dir), read_table(spark, tables_dir, "classified_articles"),
+                            read_table(spark, tables_dir, "article_tokens"), as_of)
+
+
 def keyword_history_backfill_job(spark, tables_dir):
     return keyword_history_backfill(_keyword_articles(spark, tables_dir))
 

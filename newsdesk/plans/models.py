@@ -136,6 +136,12 @@ def keyword_candidates_job(spark, tables_dir):
                                  config.KEYWORD_STOP_WORDS)
 
 
+def keyword_noun_filter_job(spark, tables_dir):
+    """Candidate keywords that a morphological tagger calls nouns."""
+    return kw.noun_candidates(read_table(spark, tables_dir, "classified_articles"),
+                              read_table(spark, tables_dir, "article_tokens"), config.KEYWORD_STOP_WORDS)
+
+
 def embed_text(articles: DataFrame) -> DataFrame:
     """Vectors of every article body (``kind`` 'article', key = URL) and of
     every distinct candidate keyword (``kind`` 'candidate')."""

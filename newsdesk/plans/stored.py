@@ -17,8 +17,8 @@ from newsdesk.functions.text import url_section
 from newsdesk.plans import articles, companies, keyword_reports, models
 from newsdesk.schemas import CLASSIFIED_ARTICLES
 from newsdesk.session import fresh_dir
-from newsdesk.sources.files import (read_daily_csv, read_period, replace_period, replace_table,
-                                    write_daily_csv)
+from newsdesk.sources.files import (read_daily_csv, read_period, read_registry_xml, replace_period,
+                                    replace_table, write_daily_csv, write_registry_xml)
 from newsdesk.sources.tables import read_table
 
 
@@ -39,6 +39,12 @@ def store_cleansed_articles(spark, tables_dir, root: str | None = None) -> DataF
                          _path(spark, root, "cleansed_articles"), ["issue_date"])
 
 
+def store_cleansing_audit(spark, tables_dir, root: str | None = None) -> DataFrame:
+    """Store all scraped rows by what cleansing does to them, dropped ones apart from kept ones, and count them."""
+    audited = articles.audit_cleansing(read_table(spark, tables_dir, "news_articles"))
+    return articles.count_outcomes(replace_table(audited, _path(spark, root, "audited_articles"), ["outcome"]))
+
+
 def store_article_feeds(spark, tables_dir, root: str | None = None) -> DataFrame:
     return replace_table(articles.industry_articles_backfill_job(spark, tables_dir),
                          _path(spark, root, "industry_articles"), ["issue_date"])
@@ -107,6 +113,13 @@ def store_keyword_changes(spark, tables_dir, root: str | None = None) -> DataFra
                          _path(spark, root, "keyword_change"), ["reg_month"])
 
 
+def export_registry_xml(spark, tables_dir, root: str | None = None) -> DataFrame:
+    """The company registry as XML, the form in which it is delivered, read back unchanged."""
+    path = _path(spark, root, "corp_registry_xml")
+    write_registry_xml(read_table(spark, tables_dir, "corp_registry"), path)
+    return read_registry_xml(spark, path)
+
+
 def export_classified_articles(spark, tables_dir, root: str | None = None) -> DataFrame:
     """Classified articles as daily CSV files for other tools, read back unchanged."""
     path = _path(spark, root, "classified_articles_csv")

@@ -23,6 +23,9 @@ ARTICLES = _schema(("article_title", S), ("url", S), ("article_text", S), ("pres
 CLASSIFIED_ARTICLES = _schema(("article_title", S), ("url", S), ("article_text", S),
                               ("press", S), ("issue_date", D), ("industry_name", S))
 
+# Words of the classified articles as a morphological tagger split them.
+ARTICLE_TOKENS = _schema(("url", S), ("token_no", L), ("token", S), ("part_of_speech", S))
+
 KEYWORD_ARTICLES = _schema(("article_title", S), ("url", S), ("article_text", S), ("press", S),
                            ("issue_date", D), ("industry_name", S), ("keyword", S),
                            ("written_at", TS))
@@ -48,6 +51,7 @@ TABLES = {
     "news_pages": NEWS_PAGES,
     "news_articles": NEWS_ARTICLES,
     "classified_articles": CLASSIFIED_ARTICLES,
+    "article_tokens": ARTICLE_TOKENS,
     "keyword_articles": KEYWORD_ARTICLES,
     "entity_responses": ENTITY_RESPONSES,
     "training_texts": TRAINING_TEXTS,
@@ -62,15 +66,11 @@ TABLES = {
 PROFILE_PAYLOAD = _schema(("status", S), ("message", S), ("corp_name", S), ("stock_name", S),
                           ("stock_code", S), ("induty_code", S))
 
-# Entity-recognition response: sentences holding named entities.  Sentences
-# stay text at first, so that each is decoded on its own.
+# Entity-recognition response: sentences holding named entities.  Sentences and
+# entities stay text at first, so that each is decoded on its own.
 ENTITY_PAYLOAD = T.StructType([
     T.StructField("result", T.LongType(), True),
     T.StructField("return_object", T.StructType([T.StructField("sentence", T.ArrayType(S), True)]), True),
 ])
-ENTITY_SENTENCE = T.StructType([
-    T.StructField("NE", T.ArrayType(T.StructType([
-        T.StructField("type", S, True),
-        T.StructField("text", S, True),
-    ])), True),
-])
+ENTITY_SENTENCE = T.StructType([T.StructField("NE", T.ArrayType(S), True)])
+ENTITY = _schema(("type", S), ("text", S))

@@ -30,10 +30,25 @@ def read_registry_xml(spark: SparkSession, path: str, row_tag: str = "list",
     """One row per ``row_tag`` child element of an XML registry file; codes stay text."""
     from newsdesk.schemas import CORP_REGISTRY
 
-    return (spark.read.format("xml").option("rowTag", row_tag)
+    return (spark.read.format("xml").option("rowTag", row_tag).option("ignoreSurroundingSpaces", False)
             .schema(schema or CORP_REGISTRY).load(path))
 
 
+# Everything but the characters that XML 1.0 can hold.
+NOT_XML = r"[^\t\n\r\x{20}-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
+
+
+def write_registry_xml(df: DataFrame, path: str, root_tag: str = "result", row_tag: str = "list") -> None:
+    """UTF-8 XML files with one ``row_tag`` element per row and a child element per text column.
+
+    A null is a missing child and empty text an empty one.  Characters that XML
+    can't hold are removed.  Writing again replaces the files.
+    """
+    clean = df.select(*[F.regexp_replace(c, NOT_XML, "").alias(c) for c in df.columns])
+    (clean.write.mode("overwrite").format("xml").option("rootTag", root_tag).option("rowTag", row_tag)
+     .option("declaration", 'version="1.0" encoding="UTF-8"').save(path))
+
+
 # Quotes are doubled inside quoted fields; white space, line breaks and empty text survive.
 CSV_FORMAT = {"escape": '"', "emptyValue": "", "lineSep": "\n", "dateFormat": "yyyy-MM-dd",
               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
