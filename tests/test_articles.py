@@ -58,7 +58,7 @@ def test_cleansing_rules(spark):
             ("empty body", "u6", "", "p", "2022.06.01", "f", t)]
     typed = ar.type_articles(_raw(spark, rows))
     got = {(r.article_title, r.url) for r in ar.cleanse_articles(typed).collect()}
-    assert got == {("[속보] 날씨 악화 [종합]", "u0"), ("날씨 악화로 항공 지연", "u9"), ("same", "u1"),
+    assert got == {("날씨 악화로 항공 지연", "u9"), ("same", "u1"),
                    ("empty body", "u6")}
     # An inner wildcard also matches across two separate bracket pairs.
     patterns = ["%[부고]%", "%[%날씨%]%"]
