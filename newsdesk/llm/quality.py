@@ -29,6 +29,11 @@ from newsdesk.sources.tables import table_path
 PIECES = "piece_bpe_32k.model"
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
             "chars_per_token double, byte_share double, token_entropy double, script string, family long")
+# The script that the first byte of a UTF-8 character beyond ASCII points to.
+SCRIPTS = ("latin", "greek", "cyrillic", "armenian", "hebrew", "arabic", "indic", "georgian", "kana", "han", "hangul", "other")
+FIRST_BYTES = {"latin": (0xC3, 0xCA), "greek": (0xCD, 0xCF), "cyrillic": (0xD0, 0xD3), "armenian": (0xD4, 0xD5), "hebrew": (0xD6, 0xD7),
+               "arabic": (0xD8, 0xDB), "indic": (0xE0, 0xE0), "georgian": (0xE1, 0xE1), "kana": (0xE3, 0xE3), "han": (0xE4, 0xE9),
+               "hangul": (0xEA, 0xED), "other": (0xF0, 0xF4)}
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -55,6 +60,25 @@ def piece_model(name_or_path: str = PIECES) -> str:
         return base64.b64encode(fh.read()).decode()
 
 
+def _script_of_bytes() -> np.ndarray:
+    out = np.full(256, -1)
+    out[[*range(65, 91), *range(97, 123)]] = 0
+    for name, (first, last) in FIRST_BYTES.items():
+        out[first:last + 1] = SCRIPTS.index(name)
+    return out
+
+
+SCRIPT_OF_BYTE = _script_of_bytes()
+
+
+def scripts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The script that most letters of each text belong to; Latin for texts without letters."""
+    script = SCRIPT_OF_BYTE[data]
+    counts = np.stack([W.count_by_text(at, script == s) if (script == s).any() else np.zeros(len(at) - 1, np.int64)
+                       for s in range(len(SCRIPTS))])
+    return np.array(SCRIPTS)[counts.argmax(axis=0)]
+
+
 def _per_text(at: np.ndarray, weights: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(weights)])
     return total[at[1:]] - total[at[:-1]]
@@ -107,12 +131,11 @@ def measure(texts: pa.Array, fert: Fertility) -> dict[str, np.ndarray]:
     entropy = np.bincount(of, -share * np.log2(share), len(texts))
 
     chars = W.count_by_text(at, word & ((data & 0xC0) != 0x80))
-    high = W.count_by_text(at, data >= 0xE0) * 3  # bytes of characters beyond Latin, Greek, Cyrillic and Hebrew
     return {"n_words": n_words, "word_chars": chars, "n_symbols": W.count_by_text(at, SYMBOLS[data]),
             "n_dup_lines": np.bincount(line_text, again, len(texts)).astype(np.int64),
             "n_repeat_words": _per_text(first, repeated.astype(np.int64)), "n_tokens": n_tokens,
             "chars_per_token": chars / some, "byte_share": _per_text(token_at, fert.is_byte[ids].astype(np.int64)) / some,
-            "token_entropy": entropy, "script": np.where(high > chars, "other", "latin"),
+            "token_entropy": entropy, "script": scripts(data, at),
             "family": family.view(np.int64)}
 
 

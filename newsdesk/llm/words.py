@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2_000_000
+BLOCK_BYTES = 1 << 20  # as much is hashed at once
 
 # Bytes that end a word: space, and tab to carriage return.
 WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -41,6 +42,8 @@ def slices(batches, text_col: str = "text", max_bytes: int = SLICE_BYTES) -> Ite
     """Cut Arrow batches into runs of rows with about ``max_bytes`` of text.
 
     Every row is kept; a text longer than the limit forms a run of its own.
+    After the last run the worker gives back what hashing has kept, as it may
+    wait idle beside others from then on.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(text_col))), 0)
@@ -50,6 +53,8 @@ def slices(batches, text_col: str = "text", max_bytes: int = SLICE_BYTES) -> Ite
             stop = max(row + 1, int(np.searchsorted(ends, done + max_bytes, side="right")))
             yield batch.slice(row, stop - row)
             row, done = stop, int(ends[stop - 1])
+    _powers.cache_clear()
+    pa.default_memory_pool().release_unused()
 
 
 def joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,7 +92,7 @@ def numbered(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 @lru_cache(maxsize=1)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(n: int = 2 * BLOCK_BYTES + 1) -> tuple[np.ndarray, np.ndarray]:
     """``_STEP ** i`` and its inverse modulo ``2 ** 64`` for ``i < n``."""
     out = []
     for base in (_STEP, pow(_STEP, -1, 1 << 64)):
@@ -104,12 +109,36 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, equal for equal bytes wherever they stand."""
-    up, down = _powers(1 << max(21, int(len(data) + 1).bit_length()))
+def _span_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The sum of each span's byte codes, each times ``_STEP`` to the power of its place in the span."""
+    up, down = _powers()
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(codes[data] * up[: len(data)], out=total[1:])
-    return mixed((total[ends] - total[starts]) * down[starts])
+    return (total[ends] - total[starts]) * down[starts]
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, equal for equal bytes wherever they stand.
+
+    The bytes are hashed in blocks, so texts of any length take the same memory
+    beyond their own.
+    """
+    if len(data) <= 2 * BLOCK_BYTES:
+        return mixed(_span_sums(data, starts, ends, codes))
+    sums, block = np.zeros(len(starts), np.uint64), starts // BLOCK_BYTES
+    long = ends - starts > BLOCK_BYTES
+    order = np.argsort(np.where(long, -1, block), kind="stable")
+    cuts = np.searchsorted(np.where(long, -1, block)[order], np.arange(len(data) // BLOCK_BYTES + 2))
+    for b in np.flatnonzero(np.diff(cuts)).tolist():
+        own, begin = order[cuts[b]:cuts[b + 1]], b * BLOCK_BYTES
+        sums[own] = _span_sums(data[begin:begin + 2 * BLOCK_BYTES], starts[own] - begin, ends[own] - begin, codes)
+    for i in np.flatnonzero(long).tolist():
+        total, a = 0, int(starts[i])
+        for begin in range(a, int(ends[i]), BLOCK_BYTES):
+            part = data[begin:min(begin + BLOCK_BYTES, int(ends[i]))]
+            total += int(_span_sums(part, np.array([0]), np.array([len(part)]), codes)[0]) * pow(_STEP, begin - a, 1 << 64)
+        sums[i] = total % (1 << 64)
+    return mixed(sums)
 
 
 def owners(starts: np.ndarray, places: np.ndarray) -> np.ndarray:

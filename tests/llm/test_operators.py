@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from newsdesk.llm import (bpe, chat, language_model, licences, near_duplicates, packing, quality, token_files, top_k,
                           toxicity)
+from newsdesk.llm import words as words_module
 from newsdesk.llm.selection import only_kept
 from newsdesk.llm.tokens import vocabulary
 from tests.llm.texts import documents, no_documents, sample_rows
@@ -294,3 +295,33 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     assert top_k.top_k(vectors, vectors, place("f")).count() == 0
     talks = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert chat.format_conversations(talks).count() == 0
+
+
+def test_blocks_hash_like_whole_texts(monkeypatch):
+    rng = np.random.default_rng(3)
+    data = rng.integers(97, 100, 5000).astype(np.uint8)
+    starts = rng.integers(0, 4000, 300)
+    ends = starts + rng.integers(0, 1000, 300)
+    whole = words_module.span_hashes(data, starts, ends)
+    monkeypatch.setattr(words_module, "BLOCK_BYTES", 64)
+    assert (words_module.span_hashes(data, starts, ends) == whole).all()
+
+
+def test_texts_of_a_small_language_are_kept(spark, folder):
+    """Made-up prose; the few Cyrillic texts are the same kind of prose in other letters."""
+    rng = np.random.default_rng(11)
+    vocabulary = ["".join(rng.choice(list("bdklmnrst")) + rng.choice(list("aeiou")) for _ in range(rng.integers(1, 4))) for _ in range(400)]
+    cyrillic = str.maketrans("bdklmnrstaeiou", "бдклмнрстаеиоу")
+    rows = []
+    for i in range(420):
+        text = " ".join(rng.choice(vocabulary, 120))
+        rows.append((i, text.translate(cyrillic) if i < 20 else text, "ru" if i < 20 else "en", 1))
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    found = rows_of(quality.quality_verdicts(table, table, folder).select("doc_id", "kept", "script"))
+    assert all(found[i] == (i, True, "cyrillic") for i in range(20)) and sum(r[1] for r in found.values()) >= 415
+
+
+def test_script_of_most_letters():
+    texts = ["abc été", "привет мир ok", "αβγ", "שלום", "سلام", "안녕하세요 hi", "漢字かな漢字", "12 !?", ""]
+    data, at = words_module.joined(pa.array(texts))
+    assert quality.scripts(data, at).tolist() == ["latin", "cyrillic", "greek", "hebrew", "arabic", "hangul", "han", "latin", "latin"]
