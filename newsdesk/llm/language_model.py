@@ -1,19 +1,23 @@
 """Log-probabilities of whole texts under a smoothed word model of the corpus.
 
-The model is a weighted automaton.  Its states are the contexts seen in
-training: the word before, or the start of a text.  A state has an arc for
-every word that followed it, and a failure arc to the root, which has an arc
-for every known word and one for all unknown ones:
-
-    arc      (1 - b) * count(context, word) / count(context) + b * root(word)
-    failure  b, then the root's arc
+The model is a weighted back-off automaton over runs of up to three words.  Its
+states are the contexts seen in training: the two words before, the word
+before, or the start of a text.  A state has an arc for every word that followed it and a
+failure arc to the state of the shorter context; the root has an arc for every
+known word and one for all unknown ones:
+
+    arc      (count(context, word) + k * shorter(word)) / (count(context) + k)
+    failure  k / (count(context) + k), then the shorter context's arc
     root     (count(word) - d) / tokens, or d * distinct words / tokens if unknown
 
+A context seen often is trusted more than one seen once.
+
 The model grows with the corpus, so no task holds it whole.  Texts are indexed
-in blocks.  Each block asks for the counts of its own words and word pairs;
-the questions meet in shards by hash, where they are added up and answered,
-and each block walks its own part of the automaton.  A block asks once
-for each distinct pair, however often it occurs.
+in blocks.  Each block asks for the counts of its own words and word pairs, and then
+for those runs of three words that other blocks may have too; the questions meet
+in shards by hash, where they are added up and answered, and each block walks its
+own part of the automaton.  A block asks once for each distinct run, however
+often it occurs.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ from newsdesk.llm import words as W
 from newsdesk.session import fresh_dir
 from newsdesk.sources.tables import table_path
 
-BACKOFF = 0.5
+# How many unseen words a state's failure arc stands for, after one and after two words.
+PRIORS = (1000.0, 10.0)
 DISCOUNT = 0.5
 BLOCK_TOKENS = 1_500_000
 SHARD_COUNTS = 3_000_000
@@ -37,7 +42,7 @@ SHARD_COUNTS = 3_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 INDEX = ("block string, doc_ids array<long>, learns array<boolean>, lengths array<long>, n_tokens long, n_learned long, "
          "words binary, tokens binary")
-ANSWERS = "block string, shard int, totals binary, new_words long"
+ANSWERS = "block string, round int, shard int, totals binary, new_words long"
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
@@ -86,27 +91,66 @@ def index_texts(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, INDEX)
 
 
-def block_counts(words: np.ndarray, tokens: np.ndarray, learns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys of a block's words and word pairs, their counts in training texts, and the pairs.
+class Block:
+    """A block's texts as numbered words, word pairs and runs of three words, with their counts in training texts.
 
-    A pair is ``context * len(words) + word``.  Keys of words are odd, those of pairs even.
+    ``pairs`` are ``context * len(words) + word`` and ``runs`` are ``pair * len(pairs) + next pair``;
+    ``pair`` and ``run`` give the place among them that each token ends.  The first
+    word of a text has the end of a text as its context and ends no run.
     """
-    before = np.concatenate([[np.searchsorted(words, END)], tokens[:-1]])
-    marked = (before * len(words) + tokens) * 2 + learns
-    marked.sort()
-    pairs = marked >> 1
-    first = np.flatnonzero(np.diff(pairs, prepend=-1))
-    pairs, pair_counts = pairs[first], np.add.reduceat(marked & 1, first)
-    keys = W.mixed(words[pairs // len(words)] * np.uint64(3) + W.mixed(words[pairs % len(words)]))
-    counts = np.bincount(tokens[learns], minlength=len(words))
-    one = np.uint64(1)
-    return np.concatenate([words | one, keys & ~one]), np.concatenate([counts, pair_counts]), pairs
-
 
-def _block(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    words, tokens = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64), unpack(row["tokens"], np.int32).astype(np.int64)
-    lengths = np.array(row["lengths"], np.int64)
-    return words, tokens, lengths, np.repeat(np.array(row["learns"], bool), lengths)
+    def __init__(self, row: dict):
+        self.words = np.cumsum(unpack(row["words"], np.uint64), dtype=np.uint64)
+        self.tokens = unpack(row["tokens"], np.int32).astype(np.int64)
+        self.lengths = np.array(row["lengths"], np.int64)
+        self.learns = np.repeat(np.array(row["learns"], bool), self.lengths)
+        self.end = int(np.searchsorted(self.words, END))
+        before = np.concatenate([[self.end], self.tokens[:-1]])
+        self.pairs, self.pair = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
+        self.inner = np.flatnonzero(before != self.end)
+        self.runs, self.run = np.unique(self.pair[self.inner - 1] * len(self.pairs) + self.pair[self.inner], return_inverse=True)
+        count = lambda places, learns, n: np.bincount(places[learns], minlength=n)
+        self.word_counts = count(self.tokens, self.learns, len(self.words))
+        self.pair_counts = count(self.pair, self.learns, len(self.pairs))
+        self.run_counts = count(self.run, self.learns[self.inner], len(self.runs))
+
+    def pair_keys(self) -> np.ndarray:
+        context, word = self.pairs // len(self.words), self.pairs % len(self.words)
+        return W.mixed(self.words[context] * np.uint64(3) + W.mixed(self.words[word]))
+
+    def short_questions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of words (odd) and pairs (even), and their counts."""
+        one = np.uint64(1)
+        return np.concatenate([self.words | one, self.pair_keys() & ~one]), np.concatenate([self.word_counts, self.pair_counts])
+
+    def learn(self, answers: np.ndarray) -> None:
+        """Take the answers to :meth:`short_questions`: twice the corpus count, and one more if other blocks asked too."""
+        self.word_totals = answers[:len(self.words)] >> 1
+        self.pair_totals = answers[len(self.words):] >> 1
+        shared = (answers[len(self.words):] & 1).astype(bool)
+        # A run is in other blocks only if both of its pairs are.
+        self.open = shared[self.runs // len(self.pairs)] & shared[self.runs % len(self.pairs)]
+
+    def long_questions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts of the runs of three words that other blocks may have."""
+        keys, runs = self.pair_keys(), self.runs[self.open]
+        return W.mixed(keys[runs // len(self.pairs)] * np.uint64(5) + keys[runs % len(self.pairs)]), self.run_counts[self.open]
+
+    def walk(self, answers: np.ndarray, train_tokens: int, distinct: int, priors: tuple[float, float] = PRIORS) -> np.ndarray:
+        """Log-probability of each token as the automaton reads the texts from left to right.
+
+        The state before a token is the longest known context, which the two tokens before
+        it decide, so the arcs of all steps are looked up at once, from the root up.
+        """
+        run_totals = self.run_counts.copy()
+        run_totals[self.open] = answers >> 1
+        root = np.where(self.word_totals > 0, self.word_totals - DISCOUNT, DISCOUNT * max(distinct, 1)) / max(train_tokens, 1)
+        context = self.pairs // len(self.words)
+        pair_arcs = ((self.pair_totals + priors[0] * root[self.pairs % len(self.words)]) / (self.word_totals[context] + priors[0]))
+        arcs = pair_arcs[self.pair]
+        arcs[self.inner] = ((run_totals[self.run] + priors[1] * arcs[self.inner])
+                            / (self.pair_totals[self.pair[self.inner - 1]] + priors[1]))
+        return np.log10(arcs)
 
 
 def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -114,55 +158,46 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
-def count_words(index: DataFrame, shards: int) -> DataFrame:
-    """For each block and shard the corpus counts of the block's keys, in key order (:data:`ANSWERS`)."""
+QUESTIONS = "block string, shard int, keys binary, counts binary"
 
-    def ask(batches):
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, tokens, _, learns = _block(row)
-                keys, counts, _ = block_counts(words, tokens, learns)
-                order = np.argsort(keys)
-                keys, counts = keys[order], counts[order].astype(np.uint32)
-                cuts = np.searchsorted(_shard(keys, shards), np.arange(shards + 1))
-                filled = np.flatnonzero(np.diff(cuts)).tolist()
-                yield pa.RecordBatch.from_pydict({
-                    "block": [row["block"]] * len(filled), "shard": pa.array(filled, pa.int32()),
-                    "keys": pa.array([pack(np.diff(keys[cuts[s]:cuts[s + 1]], prepend=np.uint64(0))) for s in filled], pa.binary()),
-                    "counts": pa.array([pack(counts[cuts[s]:cuts[s + 1]]) for s in filled], pa.binary())})
+
+def questions(block: str, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
+    """One row of keys, in ascending order, for each shard (:data:`QUESTIONS`)."""
+    order = np.argsort(keys)
+    keys, counts = keys[order], counts[order].astype(np.uint32)
+    cuts = np.searchsorted(_shard(keys, shards), np.arange(shards + 1))
+    filled = np.flatnonzero(np.diff(cuts)).tolist()
+    return pa.table({
+        "block": pa.array([block] * len(filled), pa.string()), "shard": pa.array(filled, pa.int32()),
+        "keys": pa.array([pack(np.diff(keys[cuts[s]:cuts[s + 1]], prepend=np.uint64(0))) for s in filled], pa.binary()),
+        "counts": pa.array([pack(counts[cuts[s]:cuts[s + 1]]) for s in filled], pa.binary())})
+
+
+def in_order_asked(keys: np.ndarray, answers: pa.Table, number: int) -> np.ndarray:
+    """The answers of one round, each at the place of its key."""
+    own = answers.filter(pa.array(np.asarray(answers.column("round")) == number)).sort_by("shard")
+    out = np.empty(len(keys), np.int64)
+    out[np.argsort(keys)] = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), np.int64) for x in own.column("totals"))])
+    return out
+
+
+def answered(asked: DataFrame, number: int) -> DataFrame:
+    """For each question row the corpus counts of its keys (:data:`ANSWERS`), doubled, plus one where several blocks asked."""
 
     def answer(table: pa.Table) -> pa.Table:
-        asked = [np.cumsum(unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
-        keys, back = np.unique(np.concatenate(asked), return_inverse=True)
+        own = [np.cumsum(unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
+        keys, back, askers = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
         counts = np.concatenate([unpack(x.as_py(), np.uint32) for x in table.column("counts")])
         totals = np.bincount(back, counts, len(keys)).astype(np.int64)
-        parts = np.split(totals[back], np.cumsum([len(x) for x in asked])[:-1])
+        parts = np.split((totals * 2 + (askers > 1))[back], np.cumsum([len(x) for x in own])[:-1])
         new = [int(np.count_nonzero((totals > 0) & (keys & np.uint64(1) > 0)))] + [0] * (len(parts) - 1)
-        return pa.table({"block": table.column("block"), "shard": table.column("shard"),
+        return pa.table({"block": table.column("block"), "round": pa.array([number] * len(parts), pa.int32()), "shard": table.column("shard"),
                          "totals": pa.array([pack(x) for x in parts], pa.binary()), "new_words": new})
 
-    return (index.select("block", "lengths", "learns", "words", "tokens")
-            .mapInArrow(ask, "block string, shard int, keys binary, counts binary")
-            .groupBy("shard").applyInArrow(answer, ANSWERS))
-
+    return asked.groupBy("shard").applyInArrow(answer, ANSWERS)
 
-def walk(tokens: np.ndarray, pairs: np.ndarray, words: np.ndarray, pair_totals: np.ndarray, word_totals: np.ndarray,
-         train_tokens: int, distinct: int) -> np.ndarray:
-    """Log-probability of each token as the automaton reads the texts from left to right.
 
-    With one word of context the state before a token is the token before it,
-    so all steps are looked up at once.
-    """
-    end = np.searchsorted(words, END)
-    state = np.concatenate([[end], tokens[:-1]])
-    root = np.where(word_totals > 0, word_totals - DISCOUNT, DISCOUNT * max(distinct, 1)) / max(train_tokens, 1)
-    context, word = pairs // len(words), pairs % len(words)
-    seen = word_totals[context]
-    arc = np.where(seen > 0, (1 - BACKOFF) * pair_totals / np.maximum(seen, 1) + BACKOFF * root[word], root[word])
-    return np.log10(arc)[np.searchsorted(pairs, state * len(words) + tokens)]
-
-
-def score_texts(docs: DataFrame, learns: Column, folder: str) -> DataFrame:
+def score_texts(docs: DataFrame, learns: Column, folder: str, priors: tuple[float, float] = PRIORS) -> DataFrame:
     """Score every row of ``docs(doc_id, text)`` with a model of the rows where ``learns`` is true.
 
     Tokens are the words of a text, A-Z as a-z, and its end; a null text is
@@ -177,28 +212,48 @@ def score_texts(docs: DataFrame, learns: Column, folder: str) -> DataFrame:
                             F.coalesce(learns, F.lit(False)).alias("learns"))).write.option("compression", "zstd").parquet(index)
     blocks = spark.read.schema(INDEX).parquet(index)
     n_tokens, train_tokens = (x or 0 for x in blocks.agg(F.sum("n_tokens"), F.sum("n_learned")).first())
-    count_words(blocks, n_tokens // SHARD_COUNTS + 1).write.option("compression", "zstd").parquet(answers)
-    counted = spark.read.schema(ANSWERS).parquet(answers)
-    distinct = counted.agg(F.sum("new_words")).first()[0] or 0
+    shards = n_tokens // SHARD_COUNTS + 1
+    texts = blocks.select("block", "doc_ids", "learns", "lengths", "words", "tokens")
 
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+    def store(asked: DataFrame, number: int) -> DataFrame:
+        path = os.path.join(answers, str(number))
+        answered(asked, number).write.option("compression", "zstd").parquet(path)
+        return spark.read.schema(ANSWERS).parquet(path)
+
+    def ask_short(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                yield from questions(row["block"], *Block(row).short_questions(), shards).to_batches()
+
+    def block_of(left: pa.Table, right: pa.Table) -> tuple[dict, Block]:
         row = left.to_pylist()[0]
-        words, tokens, lengths, learned = _block(row)
-        keys, _, pairs = block_counts(words, tokens, learned)
-        totals = np.empty(len(keys), np.int64)
-        totals[np.argsort(keys)] = np.concatenate([unpack(x.as_py(), np.int64) for x in right.sort_by("shard").column("totals")])
-        word_totals, pair_totals = totals[:len(words)], totals[len(words):]
-        each = walk(tokens, pairs, words, pair_totals, word_totals, train_tokens, distinct)
-        base = np.log10((word_totals + 0.5) / (train_tokens + 0.5 * (distinct + 1)))[tokens]
-        starts = np.cumsum(lengths) - lengths
+        block = Block(row)
+        block.learn(in_order_asked(block.short_questions()[0], right, 1))
+        return row, block
+
+    def ask_long(left: pa.Table, right: pa.Table) -> pa.Table:
+        row, block = block_of(left, right)
+        return questions(row["block"], *block.long_questions(), shards)
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        row, block = block_of(left, right)
+        each = block.walk(in_order_asked(block.long_questions()[0], right, 2), train_tokens, distinct, priors)
+        base = np.log10((block.word_totals + 0.5) / (train_tokens + 0.5 * (distinct + 1)))[block.tokens]
+        starts = np.cumsum(block.lengths) - block.lengths
         return pa.table({
-            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": ~np.array(row["learns"], bool), "n_tokens": lengths,
-            "n_known": np.add.reduceat((word_totals > 0).astype(np.int64)[tokens], starts),
-            "train_tokens": np.full(len(lengths), train_tokens), "base_score": np.add.reduceat(base, starts),
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": ~np.array(row["learns"], bool), "n_tokens": block.lengths,
+            "n_known": np.add.reduceat((block.word_totals > 0).astype(np.int64)[block.tokens], starts),
+            "train_tokens": np.full(len(block.lengths), train_tokens), "base_score": np.add.reduceat(base, starts),
             "score": np.add.reduceat(each, starts)})
 
-    return (blocks.select("block", "doc_ids", "learns", "lengths", "words", "tokens").groupBy("block")
-            .cogroup(counted.select("block", "shard", "totals").groupBy("block")).applyInArrow(score, SCORES))
+    def with_blocks(answers: DataFrame, run, schema: str) -> DataFrame:
+        told = answers.select("block", "round", "shard", "totals")
+        return texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(run, schema)
+
+    short = store(texts.mapInArrow(ask_short, QUESTIONS), 1)
+    distinct = short.agg(F.sum("new_words")).first()[0] or 0
+    long = store(with_blocks(short, ask_long, QUESTIONS), 2)
+    return with_blocks(short.union(long), score, SCORES)
 
 
 def score_texts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

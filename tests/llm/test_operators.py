@@ -44,36 +44,47 @@ def rows_of(df):
     return {r[0]: tuple(r) for r in df.collect()}
 
 
-def test_language_model_equals_plain_counts(docs, folder):
+def plain_model(texts):
+    """The back-off model of the given token lists, from plain counts."""
+    runs = [collections.Counter() for _ in range(4)]
+    for t in texts:
+        padded = [None, *t]
+        for n in (1, 2, 3):
+            runs[n].update(tuple(padded[i - n + 1:i + 1]) for i in range(max(1, n - 1), len(padded)))
+    one, two, three = runs[1:]
+    n, v, less = sum(one.values()), len(one), language_model.DISCOUNT
+    seen = lambda u: one[u,]
+
+    def chance(before, w):
+        p = (one[w,] - less if one[w,] else less * v) / n
+        p = (two[before[-1], w] + language_model.PRIORS[0] * p) / (seen(before[-1]) + language_model.PRIORS[0])
+        if before[-1] is None:
+            return p
+        return (three[(*before[-2:], w)] + language_model.PRIORS[1] * p) / (two[tuple(before[-2:])] + language_model.PRIORS[1])
+
+    return one, n, v, chance
+
+
+@pytest.mark.parametrize("block_tokens", [1, 2000, 10**9])
+def test_language_model_equals_plain_counts(docs, folder, monkeypatch, block_tokens):
+    """Small blocks make runs of words meet in the shards."""
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", block_tokens)
+    monkeypatch.setattr(language_model, "SHARD_COUNTS", 3000)
     held = lambda d: d % 4 == 1
     found = rows_of(language_model.score_texts(docs, F.col("doc_id") % 4 != 1, folder))
     texts = {d: words(folded(t)) + [None] for d, t in TEXTS.items()}
-    one, two = collections.Counter(), collections.Counter()
+    one, n, v, chance = plain_model([t for d, t in texts.items() if not held(d)])
     for d, t in texts.items():
-        if not held(d):
-            one.update(t)
-            two.update(zip([None, *t], t))
-    n, v, b, less = sum(one.values()), len(one), language_model.BACKOFF, language_model.DISCOUNT
-    root = lambda w: (one[w] - less if one[w] else less * v) / n
-    arc = lambda u, w: (1 - b) * two[u, w] / one[u] + b * root(w) if one[u] else root(w)
-    for d, t in texts.items():
-        assert found[d][:5] == (d, held(d), len(t), sum(one[w] > 0 for w in t), n)
-        assert found[d][5] == pytest.approx(sum(math.log10((one[w] + 0.5) / (n + 0.5 * (v + 1))) for w in t))
-        assert found[d][6] == pytest.approx(sum(math.log10(arc(u, w)) for u, w in zip([None, *t], t)))
-
-
-def test_root_arcs_and_failure_sum_to_one():
-    """From a state, the arcs to all known words and the unknown one are a distribution."""
-    tokens = np.array([0, 1, 0, 2, 1])  # two words and the end, in the order of their hashes
-    hashes = np.sort(np.array([5, 9, int(language_model.END)], np.uint64))
-    end = int(np.searchsorted(hashes, language_model.END))
-    totals, pairs = np.bincount(tokens, minlength=3), np.arange(9)
-    before = np.concatenate([[end], tokens[:-1]])
-    counts = np.bincount(before * 3 + tokens, minlength=9)
-    each = [10 ** language_model.walk(np.array([1, w]), pairs, hashes, counts, totals, 5, 3)[1] for w in range(3)]
-    unknown = language_model.BACKOFF * language_model.DISCOUNT * 3 / 5
-    followed = counts[3:6].sum() / totals[1]
-    assert sum(each) + unknown == pytest.approx(language_model.BACKOFF + (1 - language_model.BACKOFF) * followed)
+        assert found[d][:5] == (d, held(d), len(t), sum(one[w,] > 0 for w in t), n)
+        assert found[d][5] == pytest.approx(sum(math.log10((one[w,] + 0.5) / (n + 0.5 * (v + 1))) for w in t))
+        assert found[d][6] == pytest.approx(sum(math.log10(chance([None, *t[:i]], w)) for i, w in enumerate(t)))
+
+
+def test_arcs_of_each_state_sum_to_one():
+    texts = [["a", "b", "a", None], ["a", "b", "c", None], ["b", None]]
+    one, n, v, chance = plain_model(texts)
+    for before in ([None], [None, "a"], ["a", "b"], ["c", "a"], ["x", "y"]):
+        assert sum(chance(before, w) for w in ("a", "b", "c", None, "unknown")) == pytest.approx(1)
 
 
 def test_token_files_read_back(spark, docs, folder):
