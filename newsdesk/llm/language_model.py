@@ -108,11 +108,8 @@ class Block:
         before = np.concatenate([[self.end], self.tokens[:-1]])
         self.pairs, self.pair = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
         self.inner = np.flatnonzero(before != self.end)
-        self.runs, self.run = np.unique(self.pair[self.inner - 1] * len(self.pairs) + self.pair[self.inner], return_inverse=True)
-        count = lambda places, learns, n: np.bincount(places[learns], minlength=n)
-        self.word_counts = count(self.tokens, self.learns, len(self.words))
-        self.pair_counts = count(self.pair, self.learns, len(self.pairs))
-        self.run_counts = count(self.run, self.learns[self.inner], len(self.runs))
+        self.word_counts = np.bincount(self.tokens[self.learns], minlength=len(self.words))
+        self.pair_counts = np.bincount(self.pair[self.learns], minlength=len(self.pairs))
 
     def pair_keys(self) -> np.ndarray:
         context, word = self.pairs // len(self.words), self.pairs % len(self.words)
@@ -125,6 +122,8 @@ class Block:
 
     def learn(self, answers: np.ndarray) -> None:
         """Take the answers to :meth:`short_questions`: twice the corpus count, and one more if other blocks asked too."""
+        self.runs, self.run = np.unique(self.pair[self.inner - 1] * len(self.pairs) + self.pair[self.inner], return_inverse=True)
+        self.run_counts = np.bincount(self.run[self.learns[self.inner]], minlength=len(self.runs))
         self.word_totals = answers[:len(self.words)] >> 1
         self.pair_totals = answers[len(self.words):] >> 1
         shared = (answers[len(self.words):] & 1).astype(bool)
@@ -175,9 +174,11 @@ def questions(block: str, keys: np.ndarray, counts: np.ndarray, shards: int) ->
 
 def in_order_asked(keys: np.ndarray, answers: pa.Table, number: int) -> np.ndarray:
     """The answers of one round, each at the place of its key."""
-    own = answers.filter(pa.array(np.asarray(answers.column("round")) == number)).sort_by("shard")
+    rounds, shard = (np.asarray(answers.column(c)) for c in ("round", "shard"))
+    own = np.flatnonzero(rounds == number)
+    parts = [unpack(answers.column("totals")[i].as_py(), np.int64) for i in own[np.argsort(shard[own])].tolist()]
     out = np.empty(len(keys), np.int64)
-    out[np.argsort(keys)] = np.concatenate([np.zeros(0, np.int64), *(unpack(x.as_py(), np.int64) for x in own.column("totals"))])
+    out[np.argsort(keys)] = np.concatenate([np.zeros(0, np.int64), *parts])
     return out
 
 

@@ -43,11 +43,12 @@ class UnitCache:
     changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], most: int = 500_000):
         self.encode, self.most = encode, most
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all units, so that the worker's memory is free for other tasks."""
         self.keys = np.zeros(0, np.uint64)
         self.slots = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
@@ -66,7 +67,7 @@ class UnitCache:
         unique, first, back = np.unique(hashes, return_index=True, return_inverse=True)
         at, known = self._find(unique)
         if len(self.keys) + np.count_nonzero(~known) > self.most:
-            self._clear()
+            self.clear()
             at, known = self._find(unique)
         if not known.all():
             new = ~known

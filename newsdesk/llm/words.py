@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2_000_000
-BLOCK_BYTES = 1 << 20  # as much is hashed at once
+SLICE_BYTES = 1_000_000
+BLOCK_BYTES = 1 << 19  # as much is hashed at once
 
 # Bytes that end a word: space, and tab to carriage return.
 WHITE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
