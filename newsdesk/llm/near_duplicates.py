@@ -254,11 +254,15 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     to_hubs = near_pairs(shared.where("doc_id != hub").select(*pair).distinct(), classes)
     links = materialize(confirmed(materialize(to_hubs), docs))
     labels = components(links)
+    found = classes.join(labels, "doc_id", "left").select("doc_id", *same, F.coalesce("component_id", "doc_id").alias("class_component"))
     more = materialize(links_between(shared, labels, docs))
     if not more.isEmpty():
-        labels = components(links.union(more))
-
-    found = classes.join(labels, "doc_id", "left").select(*same, F.coalesce("component_id", "doc_id").alias("class_component"))
+        # Of all links between two components one is enough, and the components are few.
+        side = lambda name: found.select(F.col("doc_id").alias(name), F.col("class_component").alias(f"part_{name}"))
+        parts = more.join(side("a"), "a").join(side("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
+        joined = components(parts).select(F.col("doc_id").alias("class_component"), "component_id")
+        found = found.join(joined, "class_component", "left").withColumn("class_component", F.coalesce("component_id", "class_component"))
+    found = found.select(*same, "class_component")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_component", "doc_id"))
     return (rows.join(found, same, "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept")))
