@@ -15,12 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsdesk.functions.numeric import cosine
+from newsdesk.operators.joins import bounded_broadcast
 from newsdesk.operators.ranking import top_k_per_group
+from newsdesk.session import materialize
 
 # Maximal runs of Unicode letters, digits and underscore.
 WORD_PATTERN = r"[\p{L}\p{Nd}_]+"
 NO_KEYWORD = "none"
 VECTOR_SIZE = 64
+FREQUENT_SHARE = 1000
 
 
 def tokens(text_col: str) -> F.Column:
@@ -85,16 +88,23 @@ def embed_bodies(articles: DataFrame, key: str = "url", text_col: str = "article
 
     A word counts as often as the article's distinct bodies hold it, times the
     logarithm of how rare it is among all articles.  Articles without words
-    have no vector.
+    have no vector.  Texts are split once; words that more than one article in
+    a thousand has are joined by broadcast, so no task gets all rows of one word.
     """
     bodies = articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull()).distinct()
-    words = (bodies.select(key, F.explode(F.transform(tokens(text_col), lambda t: F.lower(t))).alias("word"))
+    words = materialize(bodies.select(key, F.explode(F.transform(tokens(text_col), lambda t: F.lower(t))).alias("word"))
              .groupBy(key, "word").agg(F.count("*").alias("times")))
     total = bodies.select(key).distinct().count()
-    rarity = words.groupBy("word").agg(F.log((F.lit(total) + 1) / F.count("*")).alias("rarity"))
+    rarity = materialize(words.groupBy("word").agg(F.count("*").alias("articles"))
+                         .withColumn("rarity", F.log((F.lit(total) + 1) / F.col("articles"))))
+    # An article has a bounded number of words, so few words can be in so many articles.
+    frequent = F.col("articles") > total / FREQUENT_SHARE
+    common = bounded_broadcast(rarity.where(frequent).select("word", "rarity"))
+    rated = words.join(common, "word").unionByName(
+        words.join(common, "word", "left_anti").join(rarity.where(~frequent).select("word", "rarity"), "word"))
     weight = F.col("times") * F.col("rarity")
     sums = [F.sum(weight * bit) for bit in signature(F.col("word"))]
-    return words.join(rarity, "word").groupBy(key).agg(F.array(*sums).cast("array<float>").alias("vector"))
+    return rated.groupBy(key).agg(F.array(*sums).cast("array<float>").alias("vector"))
 
 
 def embed_words(candidates: DataFrame) -> DataFrame:
@@ -103,11 +113,17 @@ def embed_words(candidates: DataFrame) -> DataFrame:
         "candidate", F.array(*signature(F.col("candidate"))).cast("array<float>").alias("vector"))
 
 
-def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors: DataFrame,
+def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors: DataFrame | None = None,
                      key: str = "url", top_n: int = 1) -> DataFrame:
     """The ``top_n`` candidates of each key closest to its body by cosine
-    (ties: candidate ascending).  A candidate without a vector scores 0."""
-    scored = (candidates.join(word_vectors.withColumnRenamed("vector", "cand_vector"), "candidate", "left")
+    (ties: candidate ascending).  A candidate without a vector scores 0.
+
+    Without ``word_vectors`` each candidate's signature is computed in place."""
+    if word_vectors is None:
+        placed = candidates.withColumn("cand_vector", F.array(*signature(F.col("candidate"))).cast("array<float>"))
+    else:
+        placed = candidates.join(word_vectors.withColumnRenamed("vector", "cand_vector"), "candidate", "left")
+    scored = (placed
               .join(doc_vectors.withColumnRenamed("vector", "doc_vector"), key, "left")
               .withColumn("score", F.when(F.col("cand_vector").isNotNull() & F.col("doc_vector").isNotNull(),
                                           cosine("doc_vector", "cand_vector")).otherwise(F.lit(0.0))))

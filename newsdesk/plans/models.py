@@ -158,7 +158,7 @@ def embed_text_job(spark, tables_dir):
 def extract_keywords(articles: DataFrame, stop_words=config.KEYWORD_STOP_WORDS, top_n: int = 1) -> DataFrame:
     """Per article URL the candidate closest to its body."""
     candidates = kw.keyword_candidates(articles, stop_words)
-    return kw.extract_keywords(kw.embed_bodies(articles), candidates, kw.embed_words(candidates), top_n=top_n)
+    return kw.extract_keywords(kw.embed_bodies(articles), candidates, top_n=top_n)
 
 
 def extract_keywords_job(spark, tables_dir):
