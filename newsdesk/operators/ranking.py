@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from newsdesk.session import materialize
+
 
 def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                 rank_col: str = "rank") -> DataFrame:
@@ -15,6 +17,26 @@ def rank_within(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
+def rank_whole_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column], parts: int,
+                      rank_col: str = "rank") -> DataFrame:
+    """Number every row of each group as :func:`rank_within` does, also groups too large for one task.
+
+    The rows are cut into ``parts`` ranges of groups and ``order``, each range
+    is numbered by itself, and a group that began in earlier ranges goes on
+    from there.  ``order`` must tell the rows of a group apart.
+    """
+    cut = materialize(df.repartitionByRange(parts, *groups, *order).withColumn("_part", F.spark_partition_id()))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = cut.groupBy(*groups, "_part").agg(F.count("*").alias("_size"))
+    # Only the first group of a range can have begun before it, so this has a row per range at most.
+    ahead = (sizes.withColumn("_ahead", F.sum("_size").over(before)).where("_ahead IS NOT NULL")
+             .select(F.struct("_part", *groups).alias("_place"), "_ahead"))
+    numbered = rank_within(cut, [*groups, "_part"], order, rank_col)
+    return (numbered.join(F.broadcast(ahead), F.struct("_part", *groups).eqNullSafe(F.col("_place")), "left")
+            .withColumn(rank_col, F.col(rank_col) + F.coalesce("_ahead", F.lit(0)))
+            .drop("_part", "_place", "_ahead"))
+
+
 def top_k_per_group(df: DataFrame, groups: Sequence[str], order: Sequence[Column], k: int,
                     rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``<= k`` in each group.

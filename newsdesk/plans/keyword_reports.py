@@ -24,7 +24,7 @@ from newsdesk.operators.filters import trailing_month
 from newsdesk.operators.joins import bounded_broadcast
 from newsdesk.operators.keywords import NO_KEYWORD, noun_candidates
 from newsdesk.operators.periods import month_grid
-from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, top_k_per_group
+from newsdesk.operators.ranking import count_desc_name_asc, rank_of_selected, rank_whole_groups, top_k_per_group
 from newsdesk.session import materialize
 from newsdesk.sources.tables import read_table
 
@@ -63,6 +63,13 @@ def monthly_keyword_counts(keyword_articles: DataFrame) -> DataFrame:
         "industry_name", "keyword", month_key("month").alias("reg_month"), "keyword_count")
 
 
+def keyword_positions(keyword_articles: DataFrame, parts: int = 200) -> DataFrame:
+    """The place of every keyword, not only the top ones, in its industry and month."""
+    ranked = rank_whole_groups(monthly_keyword_counts(keyword_articles), ["industry_name", "reg_month"],
+                               count_desc_name_asc("keyword_count", "keyword"), parts, "month_rank")
+    return ranked.select(*MONTH_RANK_COLUMNS)
+
+
 def trending_keywords(keyword_articles: DataFrame, as_of, k: int = 20) -> DataFrame:
     """Top ``k`` keywords per industry over the trailing month before ``as_of``."""
     day = to_date_value(as_of)
@@ -291,6 +298,10 @@ def monthly_keyword_counts_job(spark, tables_dir):
     return monthly_keyword_counts(_keyword_articles(spark, tables_dir))
 
 
+def keyword_positions_job(spark, tables_dir):
+    return keyword_positions(_keyword_articles(spark, tables_dir))
+
+
 def trending_backfill_job(spark, tables_dir):
     return trending_backfill(_keyword_articles(spark, tables_dir))
 

@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from newsdesk.operators.ranking import rank_whole_groups, rank_within
 from newsdesk.plans import keyword_reports as kr
 from newsdesk.plans import sql_statement
 from tests.conftest import table_sets
@@ -16,6 +17,7 @@ CASES = [
     ("monthly_keyword_rank", kr.monthly_keyword_rank_job, KEYWORD_DAY),
     ("keyword_change", kr.keyword_change_job, KEYWORD_DAY),
     ("monthly_keyword_counts", kr.monthly_keyword_counts_job, {}),
+    ("keyword_positions", kr.keyword_positions_job, {}),
     ("trending_backfill", kr.trending_backfill_job, {}),
     ("keyword_history_backfill", kr.keyword_history_backfill_job, {}),
     ("monthly_rank_backfill", kr.monthly_rank_backfill_job, {}),
@@ -151,3 +153,12 @@ def test_monthly_backfills_equal_single_runs(spark, sf001, as_of):
         back = back.where(F.col("reg_month") == month)
         assert single.count() > 0
         assert single.exceptAll(back).count() == 0 and back.exceptAll(single).count() == 0
+
+
+def test_positions_in_a_group_with_half_of_all_rows(spark):
+    rows = [("hot", i % 97, i) for i in range(3000)] + [(None if i % 5 == 0 else f"g{i % 5}", i % 11, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, n int, id int")
+    order = [F.col("n").desc(), F.col("id").asc()]
+    got = rank_whole_groups(df, ["grp"], order, 8)
+    assert sorted(got.collect(), key=str) == sorted(rank_within(df, ["grp"], order).collect(), key=str)
+    assert rank_whole_groups(df.limit(0), ["grp"], order, 8).count() == 0
