@@ -14,11 +14,11 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from newsdesk.plans import articles, chains, companies, keyword_reports, models, publishing
+from newsdesk.plans import articles, chains, companies, keyword_reports, models, publishing, related
 from newsdesk.session import build_session
 from newsdesk.sources.files import write_partitioned
 
-MODULES = (keyword_reports, companies, articles, models, publishing, chains)
+MODULES = (keyword_reports, companies, articles, models, publishing, related, chains)
 
 
 def available_jobs() -> dict:

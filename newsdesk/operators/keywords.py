@@ -1,10 +1,10 @@
 """Keyword extraction: candidates, embeddings and the closest candidate.
 
 Candidates are an article's distinct word tokens after stop-word removal.
-Each word has a fixed vector made from its hash; a body's vector is the
-sum of its words' vectors, rare words counting more.  Each article keeps the
-candidate closest to its body by cosine similarity.  Everything runs as joins
-and aggregates; each distinct candidate is embedded once.
+A word's vector comes from the words that stand near it in all articles; a
+body's vector is the sum of its words' vectors, rare words counting more.
+Each article keeps the candidate closest to its body by cosine similarity.
+Everything runs as joins and aggregates.
 """
 
 from __future__ import annotations
@@ -24,6 +24,9 @@ WORD_PATTERN = r"[\p{L}\p{Nd}_]+"
 NO_KEYWORD = "none"
 VECTOR_SIZE = 64
 FREQUENT_SHARE = 1000
+FREQUENT_WORDS = 200_000
+NEAR_WORDS = 2
+OWN_WEIGHT = 0.5
 
 
 def tokens(text_col: str) -> F.Column:
@@ -73,44 +76,95 @@ def noun_candidates(articles: DataFrame, tagged: DataFrame, stop_words: Sequence
     return known.join(pairs, key, "left").select(key, F.coalesce("candidate", F.lit(NO_KEYWORD)).alias("candidate"))
 
 
+def count_articles(pairs: DataFrame, articles: int) -> DataFrame:
+    """``(word, articles, frequent)`` from distinct ``pairs(key, word)`` of so many ``articles``.
+
+    A word is frequent if more than one article in a thousand has it; an
+    article has a bounded number of words, so few words can be.
+    """
+    return (pairs.groupBy("word").agg(F.count("*").alias("articles"))
+            .withColumn("frequent", F.col("articles") > articles / FREQUENT_SHARE))
+
+
+def join_words(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``vocabulary(word, frequent, ...)`` has for their ``word``, null if it has none.
+
+    Frequent words are joined by broadcast, so no task gets all rows of one word.
+    """
+    common = bounded_broadcast(vocabulary.where("frequent"), FREQUENT_WORDS)
+    return rows.join(common, "word").unionByName(
+        rows.join(common, "word", "left_anti").join(vocabulary.where("NOT frequent"), "word", "left"))
+
+
 def signature(word: F.Column) -> list[F.Column]:
     """The word's fixed vector: 1 or -1 for each bit of its hash.
 
-    Vectors of different words are nearly at right angles, so no vocabulary
-    has to be trained or kept.
+    Signatures of different words are nearly at right angles.
     """
     code = F.xxhash64(word)
     return [F.shiftright(code, i).bitwiseAND(F.lit(1)) * 2 - 1 for i in range(VECTOR_SIZE)]
 
 
-def embed_bodies(articles: DataFrame, key: str = "url", text_col: str = "article_text") -> DataFrame:
-    """``(key, vector)``: the sum of the signatures of an article's words.
+def _unit(vector: F.Column) -> F.Column:
+    length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
+    # Repeated as an array, the length is computed once and not for every element.
+    return F.zip_with(vector, F.array_repeat(length, VECTOR_SIZE), lambda x, n: F.coalesce(F.try_divide(x, n), F.lit(0.0)))
+
+
+def learn_vocabulary(bodies: DataFrame, key: str = "url") -> DataFrame:
+    """``(word, articles, frequent, rarity, vector)`` of every word in ``bodies(key, words)``.
+
+    A word's vector is the sum of the signatures of the words that stand near
+    it, less what any word would have there, so words used alike lie close
+    together.  Its own signature is added with a smaller weight; it tells
+    apart words with the same neighbours and stands alone for a word without any.
+    """
+    total = bodies.select(key).distinct().count()
+
+    def words_at(distance: int) -> F.Column:
+        return F.transform("words", lambda w, i: F.struct(w.alias("word"), F.get("words", i + distance).alias("near")))
+
+    near = F.flatten(F.array(*[words_at(d) for d in range(-NEAR_WORDS, NEAR_WORDS + 1) if d]))
+    neighbours = bodies.select(F.explode(near).alias("pair")).select("pair.*")
+    sums = materialize(neighbours.groupBy("word").agg(
+        F.count("near").alias("near"),
+        F.array(*[F.coalesce(F.sum(F.when(F.col("near").isNotNull(), bit)), F.lit(0)) for bit in signature(F.col("near"))])
+        .alias("around")))
+    usual = sums.agg(F.sum("near").alias("near"), *[F.sum(F.col("around")[i]).alias(f"b{i}") for i in range(VECTOR_SIZE)]).first()
+    share = F.array(*[F.lit((usual[i + 1] or 0) / (usual[0] or 1)) for i in range(VECTOR_SIZE)])
+    context = _unit(F.zip_with("around", share, lambda x, s: x - F.col("near") * s))
+    own = _unit(F.array(*signature(F.col("word"))).cast("array<double>"))
+    vectors = sums.select("word", F.zip_with(context, own, lambda c, o: c + OWN_WEIGHT * o).cast("array<float>").alias("vector"))
+    counts = (count_articles(bodies.select(key, F.explode(F.array_distinct("words")).alias("word")).distinct(), total)
+              .withColumn("rarity", F.log((F.lit(total) + 1) / F.col("articles"))))
+    return materialize(counts.join(vectors, "word"))
+
+
+def article_words(articles: DataFrame, key: str = "url", text_col: str = "article_text") -> DataFrame:
+    """``(key, words)``: the lower-case words of each distinct body, in order; texts are read once."""
+    bodies = articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull()).distinct()
+    return materialize(bodies.select(key, F.transform(tokens(text_col), lambda t: F.lower(t)).alias("words")))
+
+
+def embed_bodies(bodies: DataFrame, vocabulary: DataFrame, key: str = "url") -> DataFrame:
+    """``(key, vector)``: the sum of the vectors of an article's words.
 
     A word counts as often as the article's distinct bodies hold it, times the
     logarithm of how rare it is among all articles.  Articles without words
-    have no vector.  Texts are split once; words that more than one article in
-    a thousand has are joined by broadcast, so no task gets all rows of one word.
+    have no vector.
     """
-    bodies = articles.select(key, text_col).where(F.col(key).isNotNull() & F.col(text_col).isNotNull()).distinct()
-    words = materialize(bodies.select(key, F.explode(F.transform(tokens(text_col), lambda t: F.lower(t))).alias("word"))
-             .groupBy(key, "word").agg(F.count("*").alias("times")))
-    total = bodies.select(key).distinct().count()
-    rarity = materialize(words.groupBy("word").agg(F.count("*").alias("articles"))
-                         .withColumn("rarity", F.log((F.lit(total) + 1) / F.col("articles"))))
-    # An article has a bounded number of words, so few words can be in so many articles.
-    frequent = F.col("articles") > total / FREQUENT_SHARE
-    common = bounded_broadcast(rarity.where(frequent).select("word", "rarity"))
-    rated = words.join(common, "word").unionByName(
-        words.join(common, "word", "left_anti").join(rarity.where(~frequent).select("word", "rarity"), "word"))
+    words = bodies.select(key, F.explode("words").alias("word")).groupBy(key, "word").agg(F.count("*").alias("times"))
     weight = F.col("times") * F.col("rarity")
-    sums = [F.sum(weight * bit) for bit in signature(F.col("word"))]
-    return rated.groupBy(key).agg(F.array(*sums).cast("array<float>").alias("vector"))
+    sums = [F.sum(weight * F.col("vector")[i]) for i in range(VECTOR_SIZE)]
+    return (join_words(materialize(words), vocabulary)
+            .groupBy(key).agg(F.array(*sums).cast("array<float>").alias("vector")))
 
 
-def embed_words(candidates: DataFrame) -> DataFrame:
-    """The vector of every distinct ``candidate``."""
-    return candidates.select("candidate").distinct().select(
-        "candidate", F.array(*signature(F.col("candidate"))).cast("array<float>").alias("vector"))
+def embed_candidates(candidates: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """``candidates`` with the ``vector`` of each; one that no body holds has its signature only."""
+    known = join_words(candidates.withColumnRenamed("candidate", "word"), vocabulary).withColumnRenamed("word", "candidate")
+    alone = F.array(*signature(F.col("candidate"))).cast("array<float>")
+    return known.select(*candidates.columns, F.coalesce("vector", alone).alias("vector"))
 
 
 def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors: DataFrame | None = None,
@@ -118,12 +172,9 @@ def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors
     """The ``top_n`` candidates of each key closest to its body by cosine
     (ties: candidate ascending).  A candidate without a vector scores 0.
 
-    Without ``word_vectors`` each candidate's signature is computed in place."""
-    if word_vectors is None:
-        placed = candidates.withColumn("cand_vector", F.array(*signature(F.col("candidate"))).cast("array<float>"))
-    else:
-        placed = candidates.join(word_vectors.withColumnRenamed("vector", "cand_vector"), "candidate", "left")
-    scored = (placed
+    Without ``word_vectors`` the candidates themselves hold a ``vector``."""
+    placed = candidates if word_vectors is None else candidates.join(word_vectors, "candidate", "left")
+    scored = (placed.withColumnRenamed("vector", "cand_vector")
               .join(doc_vectors.withColumnRenamed("vector", "doc_vector"), key, "left")
               .withColumn("score", F.when(F.col("cand_vector").isNotNull() & F.col("doc_vector").isNotNull(),
                                           cosine("doc_vector", "cand_vector")).otherwise(F.lit(0.0))))
@@ -133,7 +184,7 @@ def extract_keywords(doc_vectors: DataFrame, candidates: DataFrame, word_vectors
 
 
 def embed_with(df: DataFrame, make_encode_fn, key: str, text_col: str, batch_size: int = 64) -> DataFrame:
-    """Vectors from a caller's encoder instead of word signatures: ``(key, vector)``.
+    """Vectors from a caller's encoder instead of vectors learned from the articles: ``(key, vector)``.
 
     ``make_encode_fn`` runs once per Python worker (load the encoder there)
     and returns a function from a NumPy array of texts to an array of shape

@@ -145,10 +145,12 @@ def keyword_noun_filter_job(spark, tables_dir):
 def embed_text(articles: DataFrame) -> DataFrame:
     """Vectors of every article body (``kind`` 'article', key = URL) and of
     every distinct candidate keyword (``kind`` 'candidate')."""
-    bodies = kw.embed_bodies(articles).select(F.lit("article").alias("kind"), F.col("url").alias("key"), "vector")
-    words = kw.embed_words(kw.keyword_candidates(articles, config.KEYWORD_STOP_WORDS)).select(
-        F.lit("candidate").alias("kind"), F.col("candidate").alias("key"), "vector")
-    return bodies.unionByName(words)
+    bodies = kw.article_words(articles)
+    vocabulary = kw.learn_vocabulary(bodies)
+    candidates = kw.keyword_candidates(articles, config.KEYWORD_STOP_WORDS).select("candidate").distinct()
+    return (kw.embed_bodies(bodies, vocabulary).select(F.lit("article").alias("kind"), F.col("url").alias("key"), "vector")
+            .unionByName(kw.embed_candidates(candidates, vocabulary)
+                         .select(F.lit("candidate").alias("kind"), F.col("candidate").alias("key"), "vector")))
 
 
 def embed_text_job(spark, tables_dir):
@@ -157,8 +159,10 @@ def embed_text_job(spark, tables_dir):
 
 def extract_keywords(articles: DataFrame, stop_words=config.KEYWORD_STOP_WORDS, top_n: int = 1) -> DataFrame:
     """Per article URL the candidate closest to its body."""
-    candidates = kw.keyword_candidates(articles, stop_words)
-    return kw.extract_keywords(kw.embed_bodies(articles), candidates, top_n=top_n)
+    bodies = kw.article_words(articles)
+    vocabulary = kw.learn_vocabulary(bodies)
+    candidates = kw.embed_candidates(kw.keyword_candidates(articles, stop_words), vocabulary)
+    return kw.extract_keywords(kw.embed_bodies(bodies, vocabulary), candidates, top_n=top_n)
 
 
 def extract_keywords_job(spark, tables_dir):

@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 import json
+import math
 import os
 import re
 from decimal import ROUND_HALF_UP, Decimal
@@ -15,6 +16,7 @@ from newsdesk.plans import companies as co
 from newsdesk.plans import keyword_reports as kr
 from newsdesk.plans import models as mo
 from newsdesk.plans import stored
+from newsdesk.plans.related import related_articles
 from newsdesk.schemas import COMPANY_PROFILES, CORP_REGISTRY, KEYWORD_ARTICLES, NEWS_ARTICLES
 from newsdesk.sources import files
 from newsdesk.sources.tables import read_table
@@ -71,6 +73,34 @@ def test_related_keywords_share_most_articles(spark, tables):
     assert expected and collected(kr.related_keywords_job(spark, tables, "2022-07-01")) == expected
 
 
+@SETS
+def test_related_articles_share_most_of_their_nouns(spark, tables):
+    nouns, articles = plain_nouns(spark, tables), {}
+    for url, text, day, industry in rows(spark, tables, "classified_articles", "url", "article_text", "issue_date",
+                                         "industry_name"):
+        if None not in (url, text, day, industry) and industry != "기타":
+            articles[url] = min(articles.get(url, (day, industry)), (day, industry))
+    having = collections.Counter(w for url in articles for w in nouns[url] - {"none"})
+    weight = {w: math.log(len(articles) / n) for w, n in having.items()}
+    expected = {}
+    for url, (day, industry) in articles.items():
+        found = []
+        for other, (other_day, other_industry) in articles.items():
+            shared = nouns[url] & nouns[other] - {"none"}
+            if industry == other_industry and 1 <= (day - other_day).days <= 30 and shared:
+                either = sum(weight[w] for w in (nouns[url] | nouns[other]) - {"none"})
+                if either:
+                    found.append((-round(sum(weight[w] for w in shared) / either, 6), -other_day.toordinal(), other))
+        expected |= {(url, rank): (other, -score) for rank, (score, _, other) in enumerate(sorted(found)[:5], 1)}
+    classified, tagged = (read_table(spark, tables, name) for name in ("classified_articles", "article_tokens"))
+    for size in (1000, 7):
+        got = {(r.url, r.related_rank): (r.related_url, r.similarity)
+               for r in related_articles(classified, tagged, block_articles=size).collect()}
+        assert got.keys() == expected.keys() and expected
+        for place, (other, score) in got.items():
+            assert other == expected[place][0] and score == pytest.approx(expected[place][1], abs=2e-6)
+
+
 def test_noun_in_every_article_is_counted_once_an_article(spark):
     """Made-up articles: ``bank`` is everywhere, ``Rate`` trends and ``loan`` goes with it twice."""
     day = dt.date(2022, 6, 5)

@@ -127,6 +127,24 @@ def test_each_pick_is_the_closest_candidate(spark):
     assert picks["u1"] == "rate" and picks["u4"] == "none"
 
 
+def test_words_used_alike_lie_close_together(spark):
+    # Made-up sentences: "bank" and "lender" stand among the same words, "chip" among others.
+    rng = np.random.default_rng(5)
+    money, parts = (["loan", "rate", "credit", "deposit"], ["wafer", "fab", "silicon", "circuit"])
+    rows = []
+    for i in range(120):
+        word, near = [("bank", money), ("lender", money), ("chip", parts)][i % 3]
+        a, b, c, d = rng.permutation(near)
+        rows.append((f"u{i}", f"{a} {b} {word} {c} {d}"))
+    docs = spark.createDataFrame(rows, "url string, article_text string")
+    vector = {r.word: np.array(r.vector) for r in kw.learn_vocabulary(kw.article_words(docs)).collect()}
+
+    def closeness(a, b):
+        return vector[a] @ vector[b] / np.linalg.norm(vector[a]) / np.linalg.norm(vector[b])
+
+    assert closeness("bank", "lender") > 0.6 > 0.3 > closeness("bank", "chip")
+
+
 def test_split_with_hot_copies(spark):
     # One text copied onto a third of all rows of its class, plus distinct texts.
     rows = [("hot", 0)] * 300 + [(f"t{i}", 0) for i in range(600)] + [(f"u{i}", 1) for i in range(7)]
