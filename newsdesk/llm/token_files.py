@@ -20,6 +20,7 @@ import struct
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from newsdesk.session import fresh_dir
 from newsdesk.sources.tables import table_path
 
 FILE_BYTES = 16_000_000
+RANGE_FILES = 64  # files whose texts' sizes are sorted by one task
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 INDEX = "file string, offset long, doc_id long, start_in_file long, n_tokens long, ids_crc32 long"
@@ -66,6 +68,33 @@ def record_at(content: bytes, offset: int) -> tuple[int | None, np.ndarray, int]
     return (None if flags & 128 else doc_id), ids, begin + size + 5
 
 
+def _order_key():
+    """The document number, or the smallest of all where there is none."""
+    return F.coalesce("doc_id", F.lit(-(1 << 63)))
+
+
+def file_cuts(docs: DataFrame, file_bytes: int) -> np.ndarray:
+    """The first document number of each file, one for every ``file_bytes`` of text or so.
+
+    Only the texts' sizes are sorted.  Each range of them begins a file of its own.
+    """
+    sizes = docs.select(_order_key().alias("doc_id"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"))
+    ranges = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // (RANGE_FILES * file_bytes) + 1
+
+    def cut(batches):
+        before, last = 0, -1
+        for batch in batches:
+            if batch.num_rows:
+                size = np.asarray(batch.column(1))
+                ends = before + np.cumsum(size)
+                file = (ends - size) // file_bytes
+                yield batch.select(["doc_id"]).filter(pa.array(np.diff(file, prepend=last) > 0))
+                before, last = ends[-1], file[-1]
+
+    found = sizes.repartitionByRange(ranges, "doc_id").sortWithinPartitions("doc_id").mapInArrow(cut, "doc_id long")
+    return np.unique(np.array([r[0] for r in found.collect()], np.int64))
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str = TOKENIZER, end_id: int | None = END_ID,
                       file_bytes: int = FILE_BYTES) -> None:
     """Encode ``docs(doc_id, text)`` and write the records below ``folder``.
@@ -73,10 +102,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str = TOKENIZER,
     A null text is empty and gives a record with the end id alone; a null
     document number stays null and comes first.  Repeated rows give repeated
     records and an empty table gives no records.  ``file_bytes`` of text go
-    to a file, so one file fits into a task's memory.
+    to a file, and at most one text more, so one file fits into a task's memory.
     """
     content = vocabulary(tokenizer)
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    firsts = file_cuts(docs, file_bytes)
+
+    @F.pandas_udf("int")
+    def file_of(number: pd.Series) -> pd.Series:
+        return pd.Series(np.maximum(np.searchsorted(firsts, number, side="right") - 1, 0))
 
     def records(batches):
         encoder = word_encoder(content)
@@ -89,8 +123,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str = TOKENIZER,
                 frame(doc, width, ids[a:b].tobytes() + last)
                 for doc, a, b in zip(part.column(0).to_pylist(), at[:-1].tolist(), at[1:].tolist())], pa.binary())})
 
-    (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-     .repartitionByRange(total // file_bytes + 1, "doc_id").sortWithinPartitions("doc_id")
+    (docs.repartitionById(max(len(firsts), 1), file_of(_order_key())).sortWithinPartitions("doc_id")
      .mapInArrow(records, "value binary")
      .select(F.col("value").cast("string"))
      .write.mode("errorifexists").option("compression", "none").option("lineSep", "\n").text(folder))
@@ -140,25 +173,35 @@ def read_records(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFra
             .mapInArrow(pick, "doc_id long, ids array<long>"))
 
 
-def token_files(docs: DataFrame, folder: str, tokenizer: str = TOKENIZER, end_id: int | None = END_ID) -> DataFrame:
-    """Write ``docs`` to ``folder/records`` and an index to ``folder/index``; return the index.
+def with_starts(entries: DataFrame) -> DataFrame:
+    """Add ``start``, the ids of all records before one, over all files of an index.
 
-    ``start`` counts the ids of all documents before one, over all files.
+    Files follow one another by part number, which Spark pads to five digits
+    only; their names as text would put part 100000 before part 99999.
     """
-    spark = docs.sparkSession
-    records, index = os.path.join(folder, "records"), os.path.join(folder, "index")
-    write_token_files(docs, records, tokenizer, end_id)
-    build_index(spark, records).write.parquet(index)
-    entries = spark.read.schema(INDEX).parquet(index)
-    # One row per file, in file order.
+    part = F.regexp_extract("file", r"part-(\d+)", 1).cast("long")
     files = entries.groupBy("file").agg(F.sum("n_tokens").alias("file_tokens"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file, in file order.
+    before = Window.orderBy(part, "file").rowsBetween(Window.unboundedPreceding, -1)
     files = files.select("file", F.coalesce(F.sum("file_tokens").over(before), F.lit(0)).alias("file_start"))
     return (entries.join(files, "file")
             .select("doc_id", (F.col("file_start") + F.col("start_in_file")).alias("start"), "n_tokens", "ids_crc32",
                     "file", "offset"))
 
 
+def token_files(docs: DataFrame, folder: str, tokenizer: str = TOKENIZER, end_id: int | None = END_ID,
+                file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Write ``docs`` to ``folder/records`` and an index to ``folder/index``; return the index.
+
+    ``start`` counts the ids of all documents before one, over all files.
+    """
+    spark = docs.sparkSession
+    records, index = os.path.join(folder, "records"), os.path.join(folder, "index")
+    write_token_files(docs, records, tokenizer, end_id, file_bytes)
+    build_index(spark, records).write.parquet(index)
+    return with_starts(spark.read.schema(INDEX).parquet(index))
+
+
 def token_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token files of all documents, described from the files as read back."""
     return token_files(spark.read.parquet(table_path(tables_dir, "documents")), fresh_dir(spark, "token-files"))
