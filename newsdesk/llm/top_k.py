@@ -5,9 +5,10 @@ slice.  The search takes three phases.  First, every task takes the best
 entries of each of its lists, and the ``k``-th best of the scores gathered
 from all tasks becomes a query's cutoff.  The cutoff then goes to all tasks:
 an entry can only reach it if one of its partial scores reaches the cutoff
-divided by the number of lists, so each task collects those entries.  Last,
-the remaining partial scores are added for entries whose upper bound still
-reaches the cutoff, which makes their scores exact.
+divided by the number of lists.  Each task goes through its lists one by one
+and collects the entries that did so or still may; the lengths of the slices to
+come bound what these can add.  Last, once few entries are left, the remaining
+partial scores are computed for them alone, which makes their scores exact.
 
 Queries are taken in blocks of bounded size, each against all vectors.  A
 block's result is written before the next block is read, so only one block is
@@ -26,9 +27,10 @@ from newsdesk.sources.tables import table_path
 
 K = 10
 SCALE = 1024
-LISTS = 4
+LISTS = 8
 QUERY_BLOCK = 4096
 CELLS = 1 << 21  # scores held at once by a task
+FEW = 4  # one entry in so many is left: they are resolved one by one
 RESULT = "query_id long, vec_id long, score long"
 
 
@@ -68,6 +70,37 @@ def _slices(n: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(cuts[:-1], cuts[1:])]
 
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    """Length of each vector, rounded up."""
+    return np.sqrt(np.square(vectors.astype(np.float64)).sum(axis=1)) * (1 + 1e-9)
+
+
+def reaching(queries: np.ndarray, vectors: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """``(query, vector, score)`` of all pairs that reach their query's cutoff, and how many partial scores that took."""
+    lists = _slices(queries.shape[1])
+    least = -(-cutoffs // len(lists))[:, None]  # the uniform threshold, rounded up
+    known, seen, computed = np.zeros((len(queries), len(vectors)), np.int64), False, 0
+    while lists:
+        s = lists.pop(0)
+        one = _products(queries[:, s], vectors[:, s])
+        known, seen, computed = known + one, seen | (one >= least), computed + one.size
+        more = np.outer(_lengths(queries[:, s.stop:]), _lengths(vectors[:, s.stop:]))
+        collected = (seen | (more >= least)) & (known - cutoffs[:, None] >= -more)
+        if np.count_nonzero(collected) * FEW <= collected.size:
+            break
+    q, v = np.nonzero(collected)
+    score = known[q, v]
+    for s in lists:
+        rows = max(1, CELLS // (s.stop - s.start))
+        for i in range(0, len(q), rows):
+            part = slice(i, i + rows)
+            score[part] += np.einsum("ij,ij->i", queries[q[part], s], vectors[v[part], s])
+        computed += len(q)
+        may = score - cutoffs[q] >= -_lengths(queries[:, s.stop:])[q] * _lengths(vectors[:, s.stop:])[v]
+        q, v, score = q[may], v[may], score[may]
+    return q, v, score, computed
+
+
 class Best:
     """The ``k`` best ``(score, vec_id)`` of each query so far, ties to the smaller id."""
 
@@ -93,9 +126,9 @@ def _search(vectors: DataFrame, ids: np.ndarray, groups: dict, k: int, cutoffs:
             where, queries = groups.get(matrix.shape[1], (ids[:0], None))
             if not len(where):
                 continue
-            lists = [_products(queries[:, s], matrix[:, s]) for s in _slices(matrix.shape[1])]
             other = ids[where][:, None] != own[None, :]
             if cutoffs is None:
+                lists = [_products(queries[:, s], matrix[:, s]) for s in _slices(matrix.shape[1])]
                 chosen = np.zeros(other.shape, bool)
                 for one in lists:
                     # One more than k, since the query itself may be among them.
@@ -104,17 +137,9 @@ def _search(vectors: DataFrame, ids: np.ndarray, groups: dict, k: int, cutoffs:
                 q, v = np.nonzero(chosen & other)
                 score = sum(one[q, v] for one in lists)
             else:
-                cutoff = cutoffs[where][:, None]
-                least = -(-cutoff // len(lists))  # the uniform threshold, rounded up
-                seen = [one >= least for one in lists]
-                q, v = np.nonzero(np.logical_or.reduce(seen) & other)
-                known = sum(np.where(s[q, v], one[q, v], 0) for s, one in zip(seen, lists))
-                missing = sum(~s[q, v] for s in seen)
-                open_ = known + missing * (least[q, 0] - 1) >= cutoff[q, 0]
-                q, v = q[open_], v[open_]
-                score = known[open_] + sum(np.where(s[q, v], 0, one[q, v]) for s, one in zip(seen, lists))
-                reached = score >= cutoff[q, 0]
-                q, v, score = q[reached], v[reached], score[reached]
+                q, v, score, _ = reaching(queries, matrix, cutoffs[where])
+                apart = other[q, v]
+                q, v, score = q[apart], v[apart], score[apart]
             best.add(where[q], score, own[v])
         yield pa.RecordBatch.from_pydict({"query_id": ids[best.query], "vec_id": best.id, "score": best.score})
 
@@ -126,11 +151,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, folder: str, k: int = K, query
 
     Both tables are ``(vec_id, v)`` as :func:`scaled` gives them.  A query is
     compared with all vectors of its length but its own; ties go to the smaller
-    ``vec_id``, and a query with fewer than ``k`` others gets them all.  Scores
-    must fit a 64-bit integer.  No query gives no rows.  The blocks' results are
+    ``vec_id``, and a query with fewer than ``k`` others gets them all.  Queries
+    that share a ``vec_id`` are one query, with the smallest of their vectors;
+    other vectors that share one count as rows of their own.  Scores must fit a
+    64-bit integer.  No query gives no rows.  The blocks' results are
     written to ``folder``.
     """
     spark, last = vectors.sparkSession, None
+    queries = queries.groupBy("vec_id").agg(F.min("v").alias("v"))
     while True:
         rest = queries if last is None else queries.where(F.col("vec_id") > last)
         block = rest.orderBy("vec_id").limit(query_block).collect()
