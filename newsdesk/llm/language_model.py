@@ -65,10 +65,11 @@ def index_texts(docs: DataFrame) -> DataFrame:
         held, size, number = [], 0, 0
 
         def block():
-            ids, learns, lengths, hashes = (np.concatenate(x) for x in zip(*held))
+            ids, *rest = zip(*held)
+            ids, (learns, lengths, hashes) = pa.concat_arrays(ids), map(np.concatenate, rest)
             words, tokens = np.unique(hashes, return_inverse=True)
             return pa.RecordBatch.from_pydict({
-                "block": [f"{TaskContext.get().partitionId()}-{number}"], "doc_ids": pa.array([ids], pa.list_(pa.int64())),
+                "block": [f"{TaskContext.get().partitionId()}-{number}"], "doc_ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
                 "learns": pa.array([learns], pa.list_(pa.bool_())), "lengths": pa.array([lengths], pa.list_(pa.int64())),
                 "n_tokens": [len(tokens)], "n_learned": [int(lengths[learns].sum())],
                 "words": pa.array([pack(np.diff(words, prepend=np.uint64(0)))], pa.binary()),
@@ -80,7 +81,7 @@ def index_texts(docs: DataFrame) -> DataFrame:
             last = np.searchsorted(starts, at)[1:]
             hashes = np.insert(W.span_hashes(data, starts, ends, W.FOLDED_CODES), last, END)
             lengths = np.diff(last + np.arange(1, len(last) + 1), prepend=0)
-            held.append((np.asarray(part.column(0)), np.asarray(part.column(2)), lengths, hashes))
+            held.append((part.column(0), np.asarray(part.column(2)), lengths, hashes))
             size += len(hashes)
             if size >= BLOCK_TOKENS:
                 yield block()

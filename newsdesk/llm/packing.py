@@ -160,15 +160,18 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, district_pieces: in
         found = found.groupBy("district", "island").applyInPandas(epoch(number), state)
     best = found.groupBy("district").agg(F.min(F.struct(F.array_max("bins"), "island", "bins"))["bins"].alias("bins"))
 
-    def lay(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+    def lay(group: pa.Table) -> pa.Table:
         """Pieces of a sequence follow one another in document order."""
-        bins = np.asarray(rows["bins"].iloc[0], dtype=np.int64)
-        out = pd.DataFrame(list(rows["rows"].iloc[0]))
-        out["sequence_id"] = int(key[0]) * (1 << 24) + bins
-        out["offset"] = out.groupby("sequence_id")["length"].cumsum() - out["length"]
-        return out
-
-    return districts.join(best, "district").groupBy("district").applyInPandas(
+        rows = group.column("rows").combine_chunks().flatten()
+        bins = np.asarray(group.column("bins").combine_chunks().flatten()).astype(np.int64)
+        length, order = np.asarray(rows.field("length")).astype(np.int64), np.argsort(bins, kind="stable")
+        before = np.cumsum(length[order]) - length[order]
+        offset = np.empty_like(before)
+        offset[order] = before - before[np.searchsorted(bins[order], bins[order])]
+        return pa.table({**{c: rows.field(c) for c in columns}, "offset": offset,
+                         "sequence_id": group.column("district")[0].as_py() * (1 << 24) + bins})
+
+    return districts.join(best, "district").groupBy("district").applyInArrow(
         lay, ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema), "sequence_id long", "offset long"]))
 
 

@@ -130,16 +130,22 @@ def fit_chain(features: np.ndarray, row: np.ndarray, column: np.ndarray, labels:
     return chain
 
 
-def train_chain(docs: DataFrame, labels: DataFrame, categories=CATEGORIES, sample: int = SAMPLE) -> Chain:
+def train_chain(docs: DataFrame, labels: DataFrame, categories=CATEGORIES, sample: int = SAMPLE,
+                most_features: int = FEATURES, least_texts: int = 3) -> Chain:
     """Fit a chain on labelled documents.
 
     ``labels`` has ``doc_id`` and the columns that ``categories`` names; rows
-    with a null among them are left out.  Without labelled texts the chain
-    knows no feature and finds nothing.
+    with a null among them are left out, and of several rows for one document
+    each category takes its highest mark.  At most ``sample`` texts with and as
+    many without the last category are read, and each category brings the
+    ``most_features`` features that tell it best, of those in at least
+    ``least_texts`` texts.  Without labelled texts the chain knows no feature and
+    finds nothing.
     """
     names = [name for name, _, _ in categories]
     marks = [(F.col(column) == value).cast("int").alias(name) for name, column, value in categories]
-    marked = labels.select(F.col("doc_id").cast("long"), *marks).dropna().dropDuplicates(["doc_id"])
+    marked = labels.select(F.col("doc_id").cast("long"), *marks).dropna()
+    marked = marked.groupBy("doc_id").agg(*[F.max(n).alias(n) for n in names])
     sizes = dict(marked.groupBy(names[-1]).count().collect())
     order = F.xxhash64("doc_id")
     chosen = [marked.where(F.col(names[-1]) == v).orderBy(order, "doc_id").limit(sample) for v in (0, 1)]
@@ -159,13 +165,13 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories=CATEGORIES, sampl
     if not all(totals):
         return fit_chain(np.zeros(0, np.uint64), *np.zeros((2, 0), int), np.zeros((1, len(names))), np.ones(1))
     counts = materialize(texts.select(*names, F.explode("features").alias("feature")).groupBy("feature")
-                         .agg(F.count("*").alias("n"), *[F.sum(x).alias(x) for x in names]).where("n > 2"))
+                         .agg(F.count("*").alias("n"), *[F.sum(x).alias(x) for x in names]).where(F.col("n") >= least_texts))
     features: set[int] = set()
     for name, marked_texts in zip(names, totals[1:]):
         # Texts of the category that have the feature, beyond what chance gives, in standard deviations.
         share = marked_texts / totals[0]
         best = (F.col(name) - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share) + F.lit(1e-9))
-        features.update(r[0] for r in counts.orderBy(best.desc(), "feature").select("feature").limit(FEATURES).collect())
+        features.update(r[0] for r in counts.orderBy(best.desc(), "feature").select("feature").limit(most_features).collect())
     known = np.sort(np.array(sorted(features), np.int64).view(np.uint64))
     shell = Chain(known, np.zeros((0, len(known))), np.zeros(0), [])
 

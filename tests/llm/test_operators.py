@@ -101,6 +101,30 @@ def test_token_files_read_back(spark, docs, folder):
     assert rows_of(read) == {d: (d, ids) for d, ids in expected.items() if d % 7 == 3}
 
 
+def test_files_are_cut_by_bytes(spark, folder):
+    """Long texts stand together; repeated and missing numbers as well."""
+    sizes = [10] * 300 + [4000] * 20 + [0] * 5
+    rows = [(2 * i, "a " * (n // 2)) for i, n in enumerate(sizes)] + [(None, "b " * 50)] * 3 + [(8, "c")] * 4
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = token_files.token_files(table, folder, file_bytes=10_000).collect()
+    assert len(found) == len(rows)
+    before = 0
+    for r in sorted(found, key=lambda r: r.start):
+        assert r.start == before
+        before += r.n_tokens
+    assert [r.doc_id for r in sorted(found, key=lambda r: r.start)] == sorted((d for d, _ in rows), key=lambda d: -1 if d is None else d)
+    held = collections.Counter()
+    for r in found:
+        held[r.file] += sizes[r.doc_id // 2] if r.doc_id else 100
+    assert len(held) > 5 and max(held.values()) <= 14_000
+
+
+def test_files_follow_one_another_by_number(spark):
+    entries = spark.createDataFrame([(f"part-{n}-x.txt", 0, i, 0, 10**i, 0) for i, n in enumerate(["00002", "10001", "99999", "100000"])],
+                                    token_files.INDEX)
+    assert {r.doc_id: r.start for r in token_files.with_starts(entries).collect()} == {0: 0, 1: 1, 2: 11, 3: 111}
+
+
 def test_damaged_record_is_refused():
     record = bytearray(token_files.frame(4, 2, b"\1\0\2\0") + b"\n")
     assert token_files.record_at(bytes(record), 0)[0] == 4
@@ -197,6 +221,24 @@ def test_top_k_equals_brute_force(spark, folder):
     assert "MapInArrow" not in plan and "Union" not in plan
 
 
+def test_cutoff_saves_partial_scores():
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(2000, 64))
+    vectors = np.floor(1024 * vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.int64)
+    scores = vectors[:20] @ vectors.T
+    for cutoffs in (np.sort(scores, axis=1)[:, -11], np.full(20, -(1 << 62)), np.full(20, 1 << 40)):
+        q, v, score, computed = top_k.reaching(vectors[:20], vectors, cutoffs)
+        assert sorted(zip(q, v, score)) == [(i, j, scores[i, j]) for i, j in np.argwhere(scores >= cutoffs[:, None])]
+        # The first phase computes every partial score.
+        assert computed <= top_k.LISTS * scores.size * (0.85 if cutoffs[0] > 0 else 1)
+
+
+def test_queries_that_share_a_number_are_one(spark, folder):
+    table = spark.createDataFrame([(1, [3, 0]), (1, [2, 0]), (1, [2, 0]), (2, [5, 1]), (2, [5, 1]), (3, [7, 7])], "vec_id long, v array<long>")
+    found = top_k.top_k(table, table.where("vec_id < 3"), folder, k=3, query_block=1).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 3, 14), (1, 2, 2, 10), (1, 3, 2, 10), (2, 1, 3, 42), (2, 2, 1, 15), (2, 3, 1, 10)]
+
+
 def test_byte_pairs_equal_the_tokeniser(docs):
     from tokenizers import Tokenizer
 
@@ -287,6 +329,25 @@ def test_packing_keeps_every_token(docs, folder):
     assert len(ends) <= 1.02 * sum(lengths.values()) / 256 + 1
 
 
+def test_packed_ids_equal_the_tokeniser(docs, folder):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(vocabulary(packing.TOKENIZER))
+    ids = {d: tokenizer.encode(t, add_special_tokens=False).ids + [0] for d, t in TEXTS.items()}
+    for r in packing.pack_documents(docs, folder, capacity=100).collect():
+        assert r.ids_crc32 == zlib.crc32(np.array(ids[r.doc_id][r.start:r.start + r.length], "<u4").tobytes())
+
+
+def test_search_needs_fewer_sequences_than_best_fit():
+    """Three or four pieces fill a sequence, so the order of placing matters."""
+    for seed in range(3):
+        rng = np.random.default_rng(seed)
+        lengths = rng.integers(500, 800, 300)
+        plain = packing.best_fit(np.full(300, -1), np.argsort(-lengths, kind="stable"), lengths, 2048)
+        found = packing.evolve(lengths, [], 2048, rng)
+        assert np.bincount(found, lengths).max() <= 2048 and found.max() < plain.max()
+
+
 def test_crossover_places_each_piece_once():
     rng = np.random.default_rng(1)
     lengths = rng.integers(1, 100, 200)
@@ -295,6 +356,29 @@ def test_crossover_places_each_piece_once():
     assert (child >= 0).all() and np.bincount(child, lengths).max() <= 128
 
 
+def test_rows_without_number_are_kept(spark, tmp_path):
+    """Other numbers stay exact beside them, also those that no float holds."""
+    big, place = (1 << 53) + 1, lambda name: str(tmp_path / name)
+    text = "some words that make a text of more than five words"
+    table = spark.createDataFrame([(None, text), (None, None), (big, text), (big + 2, "other")], "doc_id long, text string").coalesce(1)
+    results = [language_model.score_texts(table, F.lit(True), place("a")), token_files.token_files(table, place("b")),
+               licences.scan_licences(table), bpe.round_trip_digests(table), near_duplicates.near_duplicates(table, place("c")),
+               packing.pack_documents(table, place("d")), toxicity.score_toxicity(table, toxicity.train_chain(table, table.selectExpr("doc_id", "1 toxic", "0 quality")))]
+    for found in results:
+        assert sorted((r.doc_id for r in found.select("doc_id").collect()), key=lambda d: d or 0) == [None, None, big, big + 2]
+
+
+def test_marks_that_disagree(spark):
+    """Each category takes the highest mark of a document, in whatever order the rows come. The insult is made up."""
+    texts = spark.createDataFrame([(i, f"word{i % 9} text" + " grumblehead" * (i % 2)) for i in range(60)], "doc_id long, text string")
+    marks = [(i, j * (i % 2), 1) for i in range(60) for j in (0, 1)]
+    chains = [toxicity.train_chain(texts, spark.createDataFrame(rows, "doc_id long, toxic int, quality int"),
+                                   categories=(("toxic", "toxic", 1),)) for rows in (marks, marks[::-1])]
+    for chain in chains:
+        found = toxicity.score_toxicity(texts, chain, categories=(("toxic", "toxic", 1),)).collect()
+        assert all(r.toxic == bool(r.doc_id % 2) for r in found)
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     none, place = no_documents(spark), lambda name: str(tmp_path / name)
     results = [language_model.score_texts(none, F.lit(True), place("a")), token_files.token_files(none, place("b")),
