@@ -85,7 +85,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 "doc_id": part.column(0), "n_shingles": pa.array(n, pa.int64()), "sum_a": sums[0].view(np.int64),
                 "sum_b": sums[1].view(np.int64), "signature": pa.array([x.tobytes() for x in signature], pa.binary())})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, SKETCH)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(W.tidy(run), SKETCH)
 
 
 def _signatures(column) -> np.ndarray:
@@ -113,7 +113,7 @@ def lookups(classes: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64), "doc_id": np.tile(ids, len(keys)),
                                               "place": np.concatenate(places).view(np.int64)})
 
-    return classes.select("doc_id", "signature").mapInArrow(run, "key long, doc_id long, place long")
+    return classes.select("doc_id", "signature").mapInArrow(W.tidy(run), "key long, doc_id long, place long")
 
 
 def near_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -125,26 +125,18 @@ def near_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
     side = lambda name: classes.select(F.col("doc_id").alias(name), F.col("signature").alias(f"signature_{name}"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "signature_a", "signature_b")
-            .mapInArrow(run, "a long, b long"))
+            .mapInArrow(W.tidy(run), "a long, b long"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity."""
-    def test(batches):
-        for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                both = np.concatenate([a.values, b.values])
-                both.sort(kind="stable")
-                shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * shared >= SIMILARITY * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     found = text_sets(docs, ids)
     side = lambda name: found.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"set_{name}"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
-            .mapInArrow(test, "a long, b long"))
+    size = lambda values: F.size(values).cast("long")
+    shared = size(F.array_intersect("set_a", "set_b"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
+            .where(100 * shared >= SIMILARITY * (size("set_a") + size("set_b") - shared)).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -175,7 +167,7 @@ def text_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
                 at.astype(np.int32), shingles.view(np.int64))})
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
-            .mapInArrow(run, "doc_id long, shingles array<long>"))
+            .mapInArrow(W.tidy(run), "doc_id long, shingles array<long>"))
 
 
 def linked(group: pa.Table) -> pa.Table:

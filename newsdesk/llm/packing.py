@@ -58,9 +58,9 @@ def token_pieces(docs: DataFrame, tokenizer: str = TOKENIZER, end_id: int = END_
             kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
                                              names=[x.split()[0] for x in PIECES.split(", ")])
-        encoder.cache.clear()
+        word_encoder.cache_clear()  # an idle worker keeps no encoder
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(W.tidy(cut), PIECES)
 
 
 def best_fit(bins: np.ndarray, items: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:

@@ -151,10 +151,10 @@ def measured(docs: DataFrame, pieces: str = PIECES) -> DataFrame:
         for part in W.slices(batches):
             found = {k: pa.array(v) for k, v in measure(part.column(1), fert).items()}
             yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "lang": part.column(2), **found})
-        fert.cache.clear()
+        fertility.cache_clear()  # an idle worker keeps no vocabulary
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.col("lang").cast("string"))
-            .mapInArrow(run, f"doc_id long, lang string, {MEASURES}"))
+            .mapInArrow(W.tidy(run), f"doc_id long, lang string, {MEASURES}"))
 
 
 # A text is out of its band if a measure lies this many half interquartile

@@ -160,7 +160,7 @@ def train_chain(docs: DataFrame, labels: DataFrame, categories=CATEGORIES, sampl
 
     texts = materialize(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                         .join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")  # twice ``sample`` rows at most
-                        .mapInArrow(extract, ", ".join(f"{n} int" for n in names) + ", features array<long>"))
+                        .mapInArrow(W.tidy(extract), ", ".join(f"{n} int" for n in names) + ", features array<long>"))
     totals = texts.agg(F.count("*"), *[F.sum(n) for n in names]).first()
     if not all(totals):
         return fit_chain(np.zeros(0, np.uint64), *np.zeros((2, 0), int), np.zeros((1, len(names))), np.ones(1))
@@ -212,7 +212,7 @@ def score_toxicity(docs: DataFrame, chain: Chain, categories=CATEGORIES) -> Data
                                               **{n: p[:, k] for k, n in enumerate(names)}})
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, toxic boolean, kept boolean, " + ", ".join(f"{n} double" for n in names))
+        W.tidy(run), "doc_id long, toxic boolean, kept boolean, " + ", ".join(f"{n} double" for n in names))
 
 
 def without_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
@@ -223,7 +223,7 @@ def without_toxic(docs: DataFrame, chain: Chain) -> DataFrame:
         for part in W.slices(batches):
             yield part.filter(pa.array(_scores(part, text, chain)[:, -1] < 0.5))
 
-    return docs.mapInArrow(run, docs.schema)
+    return docs.mapInArrow(W.tidy(run), docs.schema)
 
 
 def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:

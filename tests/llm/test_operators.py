@@ -5,6 +5,7 @@ import hashlib
 import math
 import os
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -420,3 +421,19 @@ def test_script_of_most_letters():
     texts = ["abc été", "привет мир ok", "αβγ", "שלום", "سلام", "안녕하세요 hi", "漢字かな漢字", "12 !?", ""]
     data, at = words_module.joined(pa.array(texts))
     assert quality.scripts(data, at).tolist() == ["latin", "cyrillic", "greek", "hebrew", "arabic", "hangul", "han", "latin", "latin"]
+
+
+def test_ended_task_holds_nothing_when_memory_is_given_back(monkeypatch):
+    class Vocabulary:
+        pass
+
+    loaded, held = [], []
+
+    def run(batches):
+        vocabulary = Vocabulary()
+        loaded.append(weakref.ref(vocabulary))
+        yield from batches
+
+    monkeypatch.setattr(words_module, "give_back", lambda: held.append(loaded[0]() is not None))
+    assert list(words_module.tidy(run)(iter([1, 2]))) == [1, 2]
+    assert held == [False]
