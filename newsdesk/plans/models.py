@@ -190,13 +190,14 @@ def train_from_labels_job(spark, tables_dir, model_path: str | None = None):
     """Sample cleansed articles, tag their companies, label the text with the
     companies' industries and fit the classifier on those labels."""
     from newsdesk.operators.entities import tag_company
-    from newsdesk.plans.articles import entity_sample, label_articles
+    from newsdesk.plans.articles import label_articles, sample_articles, type_articles
     from newsdesk.plans.companies import company_master_job
 
     news = read_table(spark, tables_dir, "news_articles")
-    sample = entity_sample(cleanse_articles_job(spark, tables_dir))
+    sample = materialize(sample_articles(type_articles(news)))
     tags = tag_company(sample, read_table(spark, tables_dir, "entity_responses"))
-    labelled = label_articles(news, tags, company_master_job(spark, tables_dir))
+    # Training reads the labelled texts, no more than the sample has URLs, many times.
+    labelled = materialize(label_articles(news, tags, company_master_job(spark, tables_dir)))
     model_path = model_path or fresh_dir(spark, "label-classifier")
     _, metrics = train_and_evaluate(labelled.select(*TRAINING_COLUMNS), model_path)
     return metrics

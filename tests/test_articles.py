@@ -321,3 +321,19 @@ def test_a_bad_sentence_leaves_the_others(spark):
     df = spark.createDataFrame([("u", response)], "article_url string, response string").selectExpr(
         "article_url", "current_timestamp() AS requested_at", "response")
     assert [(r.sentence_pos, r.entity_text) for r in flatten_entities(df).orderBy("sentence_pos").collect()] == [(0, "A"), (2, "B")]
+
+
+def test_articles_are_sampled_without_moving_their_texts(spark, tmp_path):
+    """Made-up articles: some texts come under several URLs, and one URL has many texts."""
+    rows = [(f"title {i % 70}", f"https://x/{i % 9 if i % 3 else 0}", f"text {i % 50} " + "long " * (i % 4), "p", dt.date(2022, 6, 1 + i % 5))
+            for i in range(400)]
+    columns = "article_title string, url string, article_text string, press string, issue_date date"
+    articles = spark.createDataFrame(rows, columns)
+    for n in (1, 30, 10_000):
+        expected = ar.entity_sample(ar.cleanse_articles(articles), n=n, max_chars=20)
+        assert sorted(ar.sample_articles(articles, n=n, max_chars=20).collect()) == sorted(expected.collect())
+
+    articles.write.parquet(str(tmp_path / "articles"))
+    stored = spark.read.parquet(str(tmp_path / "articles"))
+    plan = ar.sample_articles(stored, n=5)._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi, BuildRight" in plan
