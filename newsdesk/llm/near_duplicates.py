@@ -18,10 +18,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsdesk.llm import words as W
+from newsdesk.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from newsdesk.session import fresh_dir, materialize
 from newsdesk.sources.tables import table_path
 
@@ -109,11 +110,19 @@ def lookups(classes: DataFrame) -> DataFrame:
                         if v != left_out:
                             key = (key << np.uint64(16)) + values[:, c * CHUNK + v]
                     keys.append(key)
-                    places.append(W.mixed(ids.view(np.uint64) * np.uint64(2 * c + 3)))
+                    places.append(W.mixed(ids.view(np.uint64) * np.uint64(2 * c + 3)) >> np.uint64(32))
             yield pa.RecordBatch.from_pydict({"key": np.concatenate(keys).view(np.int64), "doc_id": np.tile(ids, len(keys)),
-                                              "place": np.concatenate(places).view(np.int64)})
+                                              "place": np.concatenate(places).astype(np.uint32).view(np.int32)})
 
-    return classes.select("doc_id", "signature").mapInArrow(W.tidy(run), "key long, doc_id long, place long")
+    return classes.select("doc_id", "signature").mapInArrow(W.tidy(run), "key long, doc_id long, place int")
+
+
+def meetings(keys: DataFrame) -> DataFrame:
+    """``(key, doc_id, hub)`` of every key with several documents; the hub is the first of them."""
+    under = Window.partitionBy("key").orderBy("place", "doc_id")
+    return (keys.select("key", "doc_id", F.first("doc_id").over(under).alias("hub"),
+                        ((F.row_number().over(under) > 1) | F.lead("doc_id").over(under).isNotNull()).alias("met"))
+            .where("met").drop("met"))
 
 
 def near_pairs(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -143,30 +152,38 @@ def components(links: DataFrame) -> DataFrame:
     """``(doc_id, component_id)`` of every linked document: the smallest number it reaches.
 
     Each round takes the smallest label among the neighbours and then the
-    label's own label, so labels travel in doubling steps.
+    label's own label, so labels travel in doubling steps.  Labels are shuffled
+    only if there are more of them than fit a broadcast.
     """
-    both = materialize(links.union(links.select("b", "a")).distinct())
-    labels = materialize(both.groupBy(F.col("a").alias("doc_id")).agg(F.least("doc_id", F.min("b")).alias("label")))
+    ends = [F.struct(F.col(x).alias("a"), F.col(y).alias("b")) for x in "ab" for y in "ab"]
+    # Each document is its own neighbour too.
+    both = materialize(links.select(F.explode(F.array(*ends)).alias("link")).select("link.*").distinct())
+    labels = materialize(both.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label")))
+    sent = F.broadcast if labels.count() <= BROADCAST_ROW_LIMIT else lambda df: df
     while True:
-        seen = both.join(labels.select(F.col("doc_id").alias("b"), "label"), "b").groupBy("a").agg(F.min("label").alias("near"))
-        step = labels.join(seen.withColumnRenamed("a", "doc_id"), "doc_id").select("doc_id", "label", F.least("label", "near").alias("next"))
+        step = (both.join(sent(labels.select(F.col("doc_id").alias("b"), "label")), "b").groupBy("a")
+                .agg(F.min("label").alias("next"), F.max(F.when(F.col("a") == F.col("b"), F.col("label"))).alias("label")))
         onward = labels.select(F.col("doc_id").alias("next"), F.col("label").alias("onward"))
-        after = materialize(step.join(onward, "next").select("doc_id", F.least("next", "onward").alias("label"),
-                                                             (F.least("next", "onward") != F.col("label")).alias("changed")))
+        after = materialize(step.join(sent(onward), "next").select(F.col("a").alias("doc_id"), F.least("next", "onward").alias("label"),
+                                                                   (F.least("next", "onward") != F.col("label")).alias("changed")))
         labels = after.select("doc_id", "label")
         if after.where("changed").isEmpty():
             return labels.withColumnRenamed("label", "component_id")
 
 
 def text_sets(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(doc_id, shingles)`` of the documents that ``ids(doc_id)`` names."""
+    """``(doc_id, shingles)`` of the documents that ``ids(doc_id)`` names.
+
+    The texts are shuffled only if more documents are named than fit a broadcast.
+    """
     def run(batches):
         for part in W.slices(batches):
             shingles, at = shingle_sets(part.column(1))
             yield pa.RecordBatch.from_pydict({"doc_id": part.column(0), "shingles": pa.ListArray.from_arrays(
                 at.astype(np.int32), shingles.view(np.int64))})
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(ids, "doc_id", "left_semi")
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+            .join(bounded_broadcast(ids, BROADCAST_ROW_LIMIT), "doc_id", "left_semi")
             .mapInArrow(W.tidy(run), "doc_id long, shingles array<long>"))
 
 
@@ -198,23 +215,25 @@ def links_between(keys: DataFrame, labels: DataFrame, docs: DataFrame) -> DataFr
     compared there in blocks.  A group of ``n`` documents makes blocks of about
     ``4 * sqrt(n)``, so no task gets a whole group.
     """
-    sizes = labels.groupBy(F.col("component_id").alias("component")).agg(F.count("*").alias("members"))
-    nodes = labels.withColumnRenamed("component_id", "component").join(sizes, "component")
+    nodes = labels.select("doc_id", F.col("component_id").alias("component"),
+                          F.count("*").over(Window.partitionBy("component_id")).alias("members"))
     placed = (keys.select("key", "doc_id").join(nodes, "doc_id", "left")
               .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"), F.coalesce("members", F.lit(1)).alias("members")))
 
     def apart(rows: DataFrame) -> DataFrame:
-        met = rows.groupBy("key").agg(F.max(F.struct("members", "component"))["component"].alias("around"),
-                                      F.min("component").alias("low"), F.max("component").alias("high"))
-        return rows.join(met.where("low < high").select("key", "around"), "key")
+        under = Window.partitionBy("key")
+        return (rows.withColumns({"around": F.max(F.struct("members", "component")).over(under)["component"],
+                                  "low": F.min("component").over(under), "high": F.max("component").over(under)})
+                .where("low < high").drop("low", "high"))
 
-    sets = materialize(text_sets(docs, apart(placed).select("doc_id").distinct()))
+    met = materialize(apart(placed).drop("around"))
+    sets = materialize(text_sets(docs, met.select("doc_id").distinct()))
     shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     own = (shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("doc_id").alias("doc_id")).where("texts = 1")
            .groupBy("doc_id").agg(F.count("*").alias("own")))
-    able = (sets.join(own, "doc_id", "left").where(100 * F.coalesce("own", F.lit(0)) <= (100 - SIMILARITY) * F.size("shingles"))
-            .select("doc_id"))
-    rows = materialize(apart(placed.join(able, "doc_id", "left_semi")).select("around", "doc_id", "component").distinct())
+    able = (sets.select("doc_id", F.size("shingles").alias("size")).join(own, "doc_id", "left")
+            .where(100 * F.coalesce("own", F.lit(0)) <= (100 - SIMILARITY) * F.col("size")).select("doc_id"))
+    rows = materialize(apart(met.join(able, "doc_id", "left_semi")).select("around", "doc_id", "component").distinct())
     blocks = rows.groupBy("around").agg(F.ceil(F.sqrt(F.count("*")) / 4).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     dealt = (rows.join(blocks, "around").withColumn("block", block)
@@ -237,10 +256,7 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     same = ["sum_a", "sum_b", "n_shingles"]
     classes = materialize(rows.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
                           .agg(F.min(F.struct("doc_id", "signature")).alias("first")).select(*same, "first.*"))
-    keys = lookups(classes)
-    hubs = (keys.groupBy("key").agg(F.min(F.struct("place", "doc_id"))["doc_id"].alias("hub"), F.count("*").alias("n"))
-            .where("n > 1").select("key", "hub"))
-    shared = materialize(keys.join(hubs, "key").select("key", "doc_id", "hub"))
+    shared = materialize(meetings(lookups(classes)))
 
     pair = [F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")]
     to_hubs = near_pairs(shared.where("doc_id != hub").select(*pair).distinct(), classes)
@@ -250,8 +266,9 @@ def near_duplicates(docs: DataFrame, folder: str) -> DataFrame:
     more = materialize(links_between(shared, labels, docs))
     if not more.isEmpty():
         # Of all links between two components one is enough, and the components are few.
-        side = lambda name: found.select(F.col("doc_id").alias(name), F.col("class_component").alias(f"part_{name}"))
-        parts = more.join(side("a"), "a").join(side("b"), "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b")).distinct()
+        side = lambda name: labels.select(F.col("doc_id").alias(name), F.col("component_id").alias(f"part_{name}"))
+        parts = (more.join(side("a"), "a", "left").join(side("b"), "b", "left")
+                 .select(F.coalesce("part_a", "a").alias("a"), F.coalesce("part_b", "b").alias("b")).distinct())
         joined = components(parts).select(F.col("doc_id").alias("class_component"), "component_id")
         found = found.join(joined, "class_component", "left").withColumn("class_component", F.coalesce("component_id", "class_component"))
     found = found.select(*same, "class_component")

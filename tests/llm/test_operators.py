@@ -267,6 +267,29 @@ def test_near_duplicates_equal_all_pairs(docs, folder):
     assert only_kept(docs, found).count() == sum(component[d] == d for d in sets)
 
 
+def test_comparing_sets_leaves_the_texts_in_place(spark, tmp_path):
+    """Only the numbers of the documents to compare are sent around, and each meeting takes one shuffle."""
+    documents(spark).write.parquet(str(tmp_path / "docs"))
+    stored = spark.read.parquet(str(tmp_path / "docs"))
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    ids = spark.createDataFrame([(d,) for d in list(TEXTS)[:5]], "doc_id long")
+    assert "Exchange hashpartitioning" not in plan(near_duplicates.text_sets(stored, ids))
+
+    keys = [(7, 1, 5), (7, 2, 3), (7, 3, 3), (8, 1, 0), (9, 4, 1), (9, 1, 2)]
+    met = near_duplicates.meetings(spark.createDataFrame(keys, "key long, doc_id long, place int"))
+    assert plan(met).count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, met.collect())) == [(7, 1, 2), (7, 2, 2), (7, 3, 2), (9, 1, 4), (9, 4, 4)]
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_components_with_labels_broadcast_or_shuffled(spark, monkeypatch, most):
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROW_LIMIT", most)
+    chain = [(i, i + 1) for i in range(10, 40)]
+    links = spark.createDataFrame([*chain, (3, 90), (80, 90), (80, 85), (5, 6), (5, 6)], "a long, b long")
+    found = {r.doc_id: r.component_id for r in near_duplicates.components(links).collect()}
+    assert found == dict.fromkeys(range(10, 41), 10) | dict.fromkeys((3, 80, 85, 90), 3) | {5: 5, 6: 5}
+
+
 def test_row_without_number_stands_for_no_other(spark, folder):
     texts = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (2, "a b c d e f")], "doc_id long, text string")
     found = near_duplicates.near_duplicates(texts, folder)
